@@ -13,6 +13,7 @@ from rowtide.spec import TableSpec
 
 # Reasons a record is quarantined, in the order they are checked.
 REASONS = ("tombstone", "unparseable", "missing_id", "bad_field")
+QUARANTINE_COLUMNS = ("topic", "partition", "offset", "reason", "raw")
 
 
 def classify_order_records(records: DataFrame, spec: TableSpec, keep=("topic", "partition", "offset", "timestamp")) -> DataFrame:
@@ -48,7 +49,7 @@ def classify_order_records(records: DataFrame, spec: TableSpec, keep=("topic", "
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Bad records with their reason and raw text."""
-    return classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw")
+    return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def good_rows(classified: DataFrame, spec: TableSpec, extra=()) -> DataFrame:
