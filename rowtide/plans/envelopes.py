@@ -166,3 +166,207 @@ def purge_deleted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = warehouse.join(deleted_ids(spark, tables_dir), "id", "left_anti")
     write_version(kept, root, sort_key=("id", "created_at"))
     return read_current(spark, root)
+
+
+# Reference SQL (DuckDB, tables registered as views by name), stating each
+# result with DuckDB's own JSON functions and window functions.
+
+
+def _image_sql(side: str) -> str:
+    p = f"$.{side}"
+    return f"""CASE WHEN json_type(j, '{p}') = 'OBJECT' THEN struct_pack(
+      id := TRY_CAST(j->>'{p}.id' AS INTEGER),
+      customer_id := TRY_CAST(j->>'{p}.customer_id' AS INTEGER),
+      product_name := j->>'{p}.product_name',
+      price := TRY_CAST(TRY_CAST(j->>'{p}.price' AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)),
+      status := j->>'{p}.status',
+      created_at := timezone('UTC', make_timestamp(TRY_CAST(j->>'{p}.created_at' AS BIGINT))),
+      coupon_code := j->>'{p}.coupon_code') END"""
+
+
+# Envelope records of the order topic parsed into events with typed images.
+ENVELOPE_EVENTS_CTE = f"""
+env_raw AS (
+  SELECT key, value, topic, "partition", "offset", timestamp, timestampType, TRY(decode(value)) AS txt
+  FROM envelope_records WHERE topic = 'opsraw.storefront.orders' AND value IS NOT NULL
+),
+env_json AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt::JSON END AS j FROM env_raw
+),
+env_parsed AS (
+  SELECT key, value, topic, "partition", "offset", timestamp, timestampType, j,
+    {_image_sql("before")} AS before,
+    {_image_sql("after")} AS after,
+    j->>'$.op' AS op,
+    TRY_CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms,
+    TRY_CAST(j->>'$.source.ts_ms' AS BIGINT) AS source_ts_ms,
+    j->>'$.source.file' AS source_file,
+    TRY_CAST(j->>'$.source.pos' AS BIGINT) AS source_pos,
+    TRY_CAST(j->>'$.source.row' AS INTEGER) AS source_row
+  FROM env_json
+),
+env_events AS (
+  SELECT *, CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id FROM env_parsed
+),
+replayable AS (
+  SELECT * FROM env_events
+  WHERE op IN ('r', 'c', 'u', 'd') AND source_file IS NOT NULL AND source_pos IS NOT NULL AND id IS NOT NULL
+),
+deduped AS (
+  SELECT * EXCLUDE (first_copy) FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file, source_pos, source_row, op, id
+                                 ORDER BY "partition", "offset") AS first_copy
+    FROM env_events WHERE source_file IS NOT NULL AND source_pos IS NOT NULL)
+  WHERE first_copy = 1
+),
+last_event AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY source_file DESC, source_pos DESC, source_row DESC NULLS LAST,
+                                 "partition" DESC, "offset" DESC) AS rn
+    FROM replayable)
+  WHERE rn = 1
+),
+current_state AS (
+  SELECT after.id AS id, after.customer_id AS customer_id, after.product_name AS product_name, after.price AS price,
+         after.status AS status, after.created_at AS created_at, after.coupon_code AS coupon_code
+  FROM last_event WHERE op IN ('r', 'c', 'u')
+)
+"""
+
+DECODE_ENVELOPES_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE}
+SELECT "partition", "offset", before, after, op, ts_ms, source_file, source_pos FROM env_events
+"""
+
+DEDUPE_ENVELOPES_BY_SOURCE_POSITION_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE}
+SELECT key, value, topic, "partition", "offset", timestamp, timestampType FROM deduped
+"""
+
+CURRENT_ORDERS_FROM_ENVELOPES_SQL = f"WITH {ENVELOPE_EVENTS_CTE} SELECT * FROM current_state"
+
+CURRENT_STATUS_COUNTS_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE}
+SELECT upper(trim(status)) AS status, count(*) AS orders FROM current_state GROUP BY 1
+"""
+
+
+def _state_at_sql(ms: int) -> str:
+    return f"""
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, row_number() OVER (PARTITION BY id ORDER BY source_file DESC, source_pos DESC, source_row DESC NULLS LAST,
+                                   "partition" DESC, "offset" DESC) AS rn
+      FROM replayable WHERE source_ts_ms <= {ms})
+    WHERE rn = 1 AND op IN ('r', 'c', 'u')"""
+
+
+POINT_IN_TIME_ORDERS_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE}, at_t AS ({_state_at_sql(epoch_ms("2026-02-15T00:00:00Z"))})
+SELECT after.id AS id, after.customer_id AS customer_id, after.product_name AS product_name, after.price AS price,
+       after.status AS status, after.created_at AS created_at, after.coupon_code AS coupon_code FROM at_t
+"""
+
+NET_CHANGES_BETWEEN_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE},
+s1 AS ({_state_at_sql(epoch_ms("2026-02-10T00:00:00Z"))}),
+s2 AS ({_state_at_sql(epoch_ms("2026-02-20T00:00:00Z"))}),
+both_states AS (
+  SELECT coalesce(s1.id, s2.id) AS id, s1.after AS before, s2.after AS after
+  FROM s1 FULL OUTER JOIN s2 ON s1.id = s2.id
+)
+SELECT id, CASE WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd' ELSE 'u' END AS op, before, after
+FROM both_states WHERE before IS NULL OR after IS NULL OR before IS DISTINCT FROM after
+"""
+
+MERGE_CHANGES_INTO_SNAPSHOT_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE},
+last_change AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY source_file DESC, source_pos DESC, source_row DESC NULLS LAST,
+                                 "partition" DESC, "offset" DESC) AS rn
+    FROM replayable WHERE op IN ('c', 'u', 'd'))
+  WHERE rn = 1
+)
+SELECT id, customer_id, product_name, price, status, created_at, CAST(NULL AS VARCHAR) AS coupon_code FROM orders_t0
+WHERE id NOT IN (SELECT id FROM last_change)
+UNION ALL
+SELECT CAST(after.id AS BIGINT), after.customer_id, after.product_name, after.price, after.status, after.created_at, after.coupon_code
+FROM last_change WHERE op IN ('c', 'u')
+"""
+
+SCD2_ORDER_HISTORY_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE},
+events AS (SELECT * FROM deduped WHERE op IN ('r', 'c', 'u', 'd') AND id IS NOT NULL),
+chained AS (
+  SELECT *, lead(source_ts_ms) OVER (PARTITION BY id ORDER BY source_file, source_pos, source_row NULLS FIRST, "partition", "offset") AS next_ts
+  FROM events
+)
+SELECT after.id AS id, after.customer_id AS customer_id, after.product_name AS product_name, after.price AS price,
+       after.status AS status, after.created_at AS created_at, after.coupon_code AS coupon_code,
+       make_timestamptz(source_ts_ms * 1000) AS valid_from, make_timestamptz(next_ts * 1000) AS valid_to,
+       next_ts IS NULL AS is_current
+FROM chained WHERE op IN ('r', 'c', 'u')
+"""
+
+REPLICATION_LAG_STATS_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE},
+lagged AS (
+  SELECT date_trunc('hour', make_timestamptz(source_ts_ms * 1000)) AS hour, epoch_ms(timestamp) - source_ts_ms AS lag_ms
+  FROM deduped WHERE op IN ('c', 'u', 'd')
+)
+SELECT hour, count(*) AS events, avg(lag_ms) AS avg_lag_ms, max(lag_ms) AS max_lag_ms FROM lagged GROUP BY hour
+"""
+
+APPROX_DISTINCT_CHANGED_ORDERS_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE}
+SELECT CAST(timezone('UTC', make_timestamptz(source_ts_ms * 1000)) AS DATE) AS day, count(DISTINCT id) AS approx_orders
+FROM replayable WHERE op IN ('c', 'u', 'd') GROUP BY 1
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE},
+moves AS (SELECT upper(trim(before.status)) AS from_status, upper(trim(after.status)) AS to_status FROM deduped WHERE op = 'u')
+SELECT from_status, to_status, count(*) AS transitions FROM moves
+WHERE from_status IS DISTINCT FROM to_status GROUP BY ALL
+"""
+
+PRICE_CHANGE_AUDIT_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE}
+SELECT id, before.price AS old_price, after.price AS new_price, make_timestamptz(source_ts_ms * 1000) AS changed_at
+FROM deduped WHERE op = 'u' AND before.price IS DISTINCT FROM after.price
+"""
+
+TIME_TO_SHIP_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE},
+created AS (
+  SELECT * FROM (SELECT id, source_file, source_pos, source_row, source_ts_ms,
+                        row_number() OVER (PARTITION BY id ORDER BY source_file, source_pos, source_row) AS rn
+                 FROM replayable WHERE op = 'c') WHERE rn = 1
+),
+shipped AS (
+  SELECT c.id, c.source_ts_ms AS created_ms, e.source_ts_ms AS shipped_ms,
+         row_number() OVER (PARTITION BY c.id ORDER BY e.source_file, e.source_pos, e.source_row) AS rn
+  FROM created c JOIN replayable e ON e.id = c.id
+   AND (e.source_file, e.source_pos, e.source_row) > (c.source_file, c.source_pos, c.source_row)
+  WHERE upper(trim(e.after.status)) = 'SHIPPED'
+)
+SELECT id, make_timestamptz(created_ms * 1000) AS created_at_source, make_timestamptz(shipped_ms * 1000) AS shipped_at,
+       (shipped_ms - created_ms) / 1000.0 AS seconds
+FROM shipped WHERE rn = 1
+"""
+
+RECONCILE_FEED_WITH_SNAPSHOT_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE}
+SELECT coalesce(t.id, CAST(f.id AS BIGINT)) AS id,
+       CASE WHEN f.id IS NULL THEN 'missing_in_feed' WHEN t.id IS NULL THEN 'extra_in_feed' ELSE 'mismatch' END AS finding
+FROM orders_t1 t FULL OUTER JOIN current_state f ON t.id = f.id
+WHERE t.id IS NULL OR f.id IS NULL
+   OR t.customer_id IS DISTINCT FROM f.customer_id OR t.product_name IS DISTINCT FROM f.product_name
+   OR t.price IS DISTINCT FROM f.price OR t.status IS DISTINCT FROM f.status
+   OR t.created_at IS DISTINCT FROM f.created_at OR t.coupon_code IS DISTINCT FROM f.coupon_code
+"""
+
+PURGE_DELETED_ORDERS_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE}
+SELECT * FROM warehouse_orders WHERE id NOT IN (SELECT id FROM last_event WHERE op = 'd')
+"""

@@ -152,3 +152,189 @@ def current_orders_from_flat_feed(spark: SparkSession, tables_dir: str) -> DataF
     live = last.where(F.col("_l.value").isNotNull()).select("_kid", F.col("_l.value").alias("value"))
     rows = decode_rows(live, ORDERS, keep=("_kid",))
     return rows.select(F.col("_kid").alias("id"), *[n for n in ORDERS.names if n != "id"])
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the jobs
+# above.  Each states the result independently of the Spark code: JSON is
+# read with DuckDB's own functions, with JSON types checked the way the
+# decoders define them.
+
+# Flat order messages decoded: 32-bit JSON integers, text kept, JSON numbers
+# rounded half-up to decimal(10,2), ISO-8601 text with zone to an instant.
+FLAT_ORDERS_CTE = """
+flat_raw AS (
+  SELECT key, value, topic, "partition", "offset", timestamp, timestampType, TRY(decode(value)) AS txt
+  FROM change_records WHERE topic = 'opsdb.storefront.orders'
+),
+flat_json AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt::JSON END AS j
+  FROM flat_raw
+),
+flat_orders AS (
+  SELECT key, value, topic, "partition", "offset", timestamp, timestampType, txt, j,
+    CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.id' AS INTEGER) END AS id,
+    CASE WHEN json_type(j, '$.customer_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.customer_id' AS INTEGER) END AS customer_id,
+    CASE WHEN json_type(j, '$.product_name') <> 'NULL' THEN j->>'$.product_name' END AS product_name,
+    CASE WHEN json_type(j, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(j->>'$.price' AS DECIMAL(10,2)) END AS price,
+    CASE WHEN json_type(j, '$.status') <> 'NULL' THEN j->>'$.status' END AS status,
+    CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN TRY_CAST(j->>'$.created_at' AS TIMESTAMPTZ) END AS created_at
+  FROM flat_json
+)
+"""
+
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM change_records"
+
+FILTER_CAPTURED_TABLES_SQL = r"""
+SELECT key, value, topic, "partition", "offset", timestamp, timestampType FROM change_records
+WHERE (split_part(topic, '.', 1) = 'opsdb' AND len(string_split(topic, '.')) >= 3
+       AND regexp_full_match(split_part(topic, '.', 2), 'storefront')
+       AND regexp_full_match(substr(topic, length('opsdb.') + 1), 'storefront\.orders|storefront\.products'))
+   OR (topic = 'opsdb' AND json_valid(TRY(decode(value)))
+       AND regexp_full_match(TRY(decode(value))::JSON->>'$.databaseName', 'storefront'))
+"""
+
+DECODE_ORDER_RECORDS_SQL = f"""
+WITH {FLAT_ORDERS_CTE}
+SELECT "partition", "offset", id, customer_id, product_name, price, status, created_at FROM flat_orders
+"""
+
+REPLAY_FROM_OFFSET_SQL = f"""
+WITH {FLAT_ORDERS_CTE}
+SELECT "partition", "offset", id, customer_id, product_name, price, status, created_at FROM flat_orders
+WHERE "offset" >= 100
+"""
+
+CONFORM_WAREHOUSE_ROWS_SQL = f"""
+WITH {FLAT_ORDERS_CTE}
+SELECT coalesce(id, 0) AS id, coalesce(customer_id, 0) AS customer_id, coalesce(product_name, '') AS product_name,
+       coalesce(price, 0.00)::DECIMAL(10,2) AS price, coalesce(status, '') AS status,
+       coalesce(to_timestamp(floor(epoch_us(created_at) / 1000000)), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS created_at
+FROM flat_orders
+"""
+
+QUARANTINE_CTE = f"""
+{FLAT_ORDERS_CTE},
+classified AS (
+  SELECT *, CASE
+    WHEN value IS NULL THEN 'tombstone'
+    WHEN j IS NULL THEN 'unparseable'
+    WHEN id IS NULL THEN 'missing_id'
+    WHEN (json_type(j, '$.customer_id') NOT IN ('NULL') AND customer_id IS NULL)
+      OR (json_type(j, '$.product_name') NOT IN ('NULL') AND product_name IS NULL)
+      OR (json_type(j, '$.price') NOT IN ('NULL') AND price IS NULL)
+      OR (json_type(j, '$.status') NOT IN ('NULL') AND status IS NULL)
+      OR (json_type(j, '$.created_at') NOT IN ('NULL') AND created_at IS NULL) THEN 'bad_field'
+  END AS reason
+  FROM flat_orders
+)
+"""
+
+QUARANTINE_BAD_RECORDS_SQL = f"""
+WITH {QUARANTINE_CTE}
+SELECT topic, "partition", "offset", reason, txt AS raw FROM classified WHERE reason IS NOT NULL
+"""
+
+DECODE_ERROR_SUMMARY_SQL = f"""
+WITH {QUARANTINE_CTE},
+daily AS (SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, reason FROM classified)
+SELECT day, reason, count(*) AS bad_records,
+       count(*) / (SELECT count(*) FROM daily d2 WHERE d2.day = daily.day) AS share
+FROM daily WHERE reason IS NOT NULL GROUP BY day, reason
+"""
+
+CHANGES_PER_CUSTOMER_DAY_SQL = f"""
+WITH {FLAT_ORDERS_CTE},
+positions AS (SELECT DISTINCT "partition", "offset", timestamp, id, customer_id FROM flat_orders)
+SELECT customer_id, CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS records, count(DISTINCT id) AS orders
+FROM positions WHERE id IS NOT NULL GROUP BY ALL
+"""
+
+CURRENT_ORDERS_FROM_FLAT_FEED_SQL = f"""
+WITH {FLAT_ORDERS_CTE},
+keyed AS (
+  SELECT *, CASE WHEN json_valid(TRY(decode(key))) AND json_type(TRY(decode(key))::JSON, '$.id') IN ('BIGINT', 'UBIGINT')
+                 THEN TRY_CAST(TRY(decode(key))::JSON->>'$.id' AS INTEGER) END AS kid
+  FROM flat_orders WHERE key IS NOT NULL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY kid ORDER BY "partition" DESC, "offset" DESC) AS rn FROM keyed WHERE kid IS NOT NULL)
+SELECT kid AS id, customer_id, product_name, price, status, created_at FROM ranked WHERE rn = 1 AND value IS NOT NULL
+"""
+
+TOP_CHANGED_ORDERS_SQL = """
+WITH positions AS (SELECT DISTINCT "partition", "offset", key FROM change_records WHERE topic = 'opsdb.storefront.orders' AND key IS NOT NULL),
+ids AS (
+  SELECT CASE WHEN json_valid(TRY(decode(key))) AND json_type(TRY(decode(key))::JSON, '$.id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(TRY(decode(key))::JSON->>'$.id' AS BIGINT) END AS id
+  FROM positions
+),
+counts AS (SELECT id, count(*) AS changes FROM ids WHERE id IS NOT NULL GROUP BY id),
+ranked AS (SELECT id, changes, CAST(rank() OVER (ORDER BY changes DESC) AS INTEGER) AS rank FROM counts)
+SELECT * FROM ranked WHERE rank <= 100
+"""
+
+APPROX_HEAVY_HITTER_KEYS_SQL = """
+WITH keys AS (SELECT decode(key) AS key FROM change_records WHERE topic = 'opsdb.storefront.orders' AND key IS NOT NULL)
+SELECT key, count(*) AS approx_count FROM keys GROUP BY key
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM keys)
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH positions AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM (
+    SELECT topic, "partition", "offset" FROM change_records
+    UNION ALL SELECT topic, "partition", "offset" FROM envelope_records)
+),
+stepped AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM positions)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM stepped WHERE "offset" - prev > 1
+"""
+
+LATE_RECORD_REPORT_SQL = """
+WITH positions AS (SELECT DISTINCT topic, "partition", "offset", timestamp FROM change_records),
+scanned AS (
+  SELECT *, max(timestamp) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM positions
+)
+SELECT topic, "partition", "offset", timestamp, (epoch_us(prior_max) - epoch_us(timestamp)) / 1000000.0 AS lateness_seconds
+FROM scanned WHERE epoch_us(prior_max) - epoch_us(timestamp) > 60000000
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH recs AS (SELECT DISTINCT * FROM change_records WHERE value IS NOT NULL),
+numbered AS (
+  SELECT topic, "partition", CAST(timezone('UTC', timestamp) AS DATE) AS day,
+         row_number() OVER (PARTITION BY topic, "partition", key, value ORDER BY "offset") AS copy
+  FROM recs
+)
+SELECT topic, "partition", day, count(*) FILTER (WHERE copy > 1) AS repeated, count(*) AS records
+FROM numbered GROUP BY ALL HAVING count(*) FILTER (WHERE copy > 1) > 0
+"""
+
+SCHEMA_CHANGE_LOG_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", timestamp, value FROM (
+    SELECT topic, "partition", "offset", timestamp, value FROM change_records WHERE topic = 'opsdb'
+    UNION ALL SELECT topic, "partition", "offset", timestamp, value FROM envelope_records WHERE topic = 'opsraw')
+),
+parsed AS (SELECT *, CASE WHEN json_valid(TRY(decode(value))) AND json_type(TRY(decode(value))) = 'OBJECT'
+                          THEN TRY(decode(value))::JSON END AS j FROM recs)
+SELECT topic, "partition", "offset", timestamp, j->>'$.databaseName' AS database, j->>'$.ddl' AS statement FROM parsed
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH recs AS (SELECT DISTINCT "partition", "offset", timestamp, value FROM change_records WHERE topic = 'opsdb.storefront.orders'),
+objects AS (SELECT timestamp, TRY(decode(value)) AS txt FROM recs),
+fields AS (SELECT timestamp, unnest(list_distinct(json_keys(txt))) AS field FROM objects
+           WHERE json_valid(txt) AND json_type(txt) = 'OBJECT')
+SELECT field, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) AS records FROM fields
+WHERE field NOT IN ('id', 'customer_id', 'product_name', 'price', 'status', 'created_at') GROUP BY field
+"""
+
+COMPACT_CHANGE_LOG_SQL = """
+WITH recs AS (SELECT DISTINCT * FROM change_records WHERE key IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "partition" DESC, "offset" DESC) AS rn FROM recs)
+SELECT key, value, topic, "partition", "offset", timestamp, timestampType FROM ranked WHERE rn = 1 AND value IS NOT NULL
+"""
+
+SPLIT_FEED_BY_TABLE_SQL = "SELECT topic, count(*) AS records FROM change_records GROUP BY topic"

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.functions.decode import decode_rows
 from rowtide.plans.settings import BATCH_CAP, ENVELOPE_ORDERS_TOPIC, FLAT_PREFIX, ORDERS_TOPIC
 from rowtide.session import scratch_dir
-from rowtide.sinks.parquet import BatchTableSink
+from rowtide.functions.columns import stamp_ingestion
+from rowtide.sinks.jdbc import JdbcAppendSink
+from rowtide.sinks.parquet import BatchTableSink, write_batch
 from rowtide.sources.feed import LandedFeed, land_records, read_changes, read_records
 from rowtide.sources.tables import read_table
 from rowtide.sources.warehouse import read_warehouse
-from rowtide.spec import ORDERS, ORDERS_IMAGE
-from rowtide.streaming.replicate import replicate, replicate_envelopes, run_until_drained
+from rowtide.spec import AUDIT_EVENTS, INVOICES, ORDERS, ORDERS_IMAGE, PRODUCTS
+from rowtide.streaming.replicate import replicate, replicate_envelopes, replicate_validated, run_until_drained
 
 WAREHOUSE_COLUMNS = ORDERS.names + ["inserted_at"]
+# Tables the flat capture deployment publishes, each replicated to its own table.
+CAPTURED_SPECS = (ORDERS, PRODUCTS, AUDIT_EVENTS, INVOICES)
 
 
 def land_feed(spark: SparkSession, tables_dir: str, work: str, name: str = "change_records") -> str:
@@ -88,15 +92,152 @@ def replay_orders_from(spark: SparkSession, tables_dir: str, start=100) -> DataF
     return decode_rows(records, ORDERS, keep=("partition", "offset"))
 
 
-__all__ = [
-    "FLAT_PREFIX",
-    "decode_order_records",
-    "land_feed",
-    "read_warehouse_orders",
-    "replay_orders_from",
-    "replicate_envelope_orders",
-    "replicate_orders",
-    "replicate_orders_to",
-    "replication_batch_metrics",
-]
-_ = F
+
+
+class SimulatedCrash(RuntimeError):
+    """Raised by the recovery drill after a batch is written and before it is committed."""
+
+
+def resume_replication(spark: SparkSession, tables_dir: str, crash_after_batch: int = 1, records_per_file: int = 2000) -> DataFrame:
+    """Recovery drill: crash the live job mid-run, restart it on its checkpoint, and check the result.
+
+    The log is landed in files of ``records_per_file`` (within the batch
+    cap) so the run spans several batches.  The first run fails right after
+    batch ``crash_after_batch`` is written, before Spark commits it.  The
+    restart re-runs that batch, which replaces its own output and keeps its
+    batch time; a further restart with no new input adds nothing.  The
+    warehouse then holds each record exactly once.
+    """
+    work = scratch_dir(spark, "resume_replication")
+    log_path = f"{work}/log"
+    land_records(read_table(spark, tables_dir, "change_records"), log_path, records_per_file)
+
+    def crash(batch_id, rows):
+        if batch_id == crash_after_batch:
+            raise SimulatedCrash(f"stopped after writing batch {batch_id}")
+
+    first = replicate_orders_to(spark, log_path, work, after_write=crash)
+    try:
+        first.awaitTermination()
+    except StreamingQueryException as err:
+        if "SimulatedCrash" not in str(err):
+            raise
+    for _ in range(2):
+        run_until_drained(replicate_orders_to(spark, log_path, work))
+    return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)
+
+
+def capped_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the whole feed in micro-batches of at most 20000 records; each record's batch id."""
+    work = scratch_dir(spark, "capped_batches")
+    log_path = land_feed(spark, tables_dir, work)
+    records = read_changes(spark, LandedFeed(log_path)).select("topic", "partition", "offset")
+    sink = BatchTableSink(f"{work}/batches", f"{work}/checkpoint", sort_key=("topic", "partition", "offset"))
+    query = records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
+    run_until_drained(query.trigger(availableNow=True).start())
+    return spark.read.parquet(f"{work}/batches").select("topic", "partition", "offset", "batch_id")
+
+
+def replicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replicate the product table's flat feed into a product history table."""
+    work = scratch_dir(spark, "replicate_products")
+    log_path = land_feed(spark, tables_dir, work)
+    sink = BatchTableSink(f"{work}/products", f"{work}/checkpoint", PRODUCTS.sort_key, f"{work}/metrics")
+    records = read_changes(spark, LandedFeed(log_path))
+    run_until_drained(replicate(records, PRODUCTS, PRODUCTS.topic(FLAT_PREFIX), sink, f"{work}/checkpoint"))
+    return read_warehouse(spark, f"{work}/products", PRODUCTS.names + ["inserted_at"])
+
+
+class RoutingSink:
+    """``foreachBatch`` sink writing each topic of a batch to its own typed table.
+
+    The batch is cached once and each table's rows are decoded from it, so
+    the log is read once per batch however many tables it feeds.
+    """
+
+    def __init__(self, root: str, checkpoint: str, specs, prefix: str):
+        self.sinks = {
+            spec.topic(prefix): (spec, BatchTableSink(f"{root}/{spec.database}.{spec.table}", checkpoint, spec.sort_key))
+            for spec in specs
+        }
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        if df.isEmpty():
+            return
+        df.persist()
+        try:
+            for topic, (spec, sink) in self.sinks.items():
+                rows = decode_rows(df.where(df.topic == topic), spec, keep=("inserted_at",))
+                sink(rows.select(*spec.names, "inserted_at"), batch_id)
+        finally:
+            df.unpersist()
+
+
+def replicate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replicate every captured table of the flat feed in one stream, one typed table per topic.
+
+    Returns, per replicated table, the number of rows it holds.
+    """
+    work = scratch_dir(spark, "replicate_all")
+    log_path = land_feed(spark, tables_dir, work)
+    specs = CAPTURED_SPECS
+    records = stamp_ingestion(read_changes(spark, LandedFeed(log_path)))
+    sink = RoutingSink(f"{work}/tables", f"{work}/checkpoint", specs, FLAT_PREFIX)
+    query = records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
+    run_until_drained(query.trigger(availableNow=True).start())
+    counts = [
+        spark.read.parquet(f"{work}/tables/{s.database}.{s.table}").groupBy().count().selectExpr(
+            f"'{s.database}.{s.table}' AS table", "count AS rows"
+        )
+        for s in specs
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def replicate_orders_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "ORDERS_WAREHOUSE") -> DataFrame:
+    """The live job with a JDBC sink: each non-empty batch appended to a database table.
+
+    Without ``url``, an in-memory Derby database private to this Spark
+    process is used (local mode only).
+    """
+    import uuid
+
+    work = scratch_dir(spark, "replicate_jdbc")
+    url = url or f"jdbc:derby:memory:rowtide_{uuid.uuid4().hex[:8]};create=true"
+    log_path = land_feed(spark, tables_dir, work)
+    records = read_changes(spark, LandedFeed(log_path))
+    sink = JdbcAppendSink(url, table)
+    run_until_drained(replicate(records, ORDERS, ORDERS_TOPIC, sink, f"{work}/checkpoint"))
+    return read_warehouse(spark, None, WAREHOUSE_COLUMNS, fmt="jdbc", url=url, dbtable=table)
+
+
+class ValidatingSink:
+    """``foreachBatch`` sink: good rows to the sorted warehouse, bad records with a reason to quarantine."""
+
+    def __init__(self, work: str):
+        self.warehouse = BatchTableSink(f"{work}/warehouse", f"{work}/checkpoint", ORDERS.sort_key, f"{work}/metrics")
+        self.quarantine = f"{work}/quarantine"
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        if df.isEmpty():
+            return
+        df.persist()
+        try:
+            good = df.where(df.reason.isNull()).select(*WAREHOUSE_COLUMNS)
+            bad = df.where(df.reason.isNotNull()).select("topic", "partition", "offset", "raw", "reason")
+            self.warehouse(good, batch_id)
+            write_batch(bad, self.quarantine, batch_id, ("topic", "partition", "offset"))
+        finally:
+            df.unpersist()
+
+
+def replicate_orders_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live job with validation: good order rows appended, every bad record quarantined."""
+    work = scratch_dir(spark, "replicate_validated")
+    log_path = land_feed(spark, tables_dir, work)
+    records = read_changes(spark, LandedFeed(log_path))
+    run_until_drained(replicate_validated(records, ORDERS, ORDERS_TOPIC, ValidatingSink(work), f"{work}/checkpoint"))
+    return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)
