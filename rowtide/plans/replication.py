@@ -98,19 +98,17 @@ class SimulatedCrash(RuntimeError):
     """Raised by the recovery drill after a batch is written and before it is committed."""
 
 
-def resume_replication(spark: SparkSession, tables_dir: str, crash_after_batch: int = 1, records_per_file: int = 2000) -> DataFrame:
+def resume_replication(spark: SparkSession, tables_dir: str, crash_after_batch: int = 0) -> DataFrame:
     """Recovery drill: crash the live job mid-run, restart it on its checkpoint, and check the result.
 
-    The log is landed in files of ``records_per_file`` (within the batch
-    cap) so the run spans several batches.  The first run fails right after
-    batch ``crash_after_batch`` is written, before Spark commits it.  The
-    restart re-runs that batch, which replaces its own output and keeps its
-    batch time; a further restart with no new input adds nothing.  The
-    warehouse then holds each record exactly once.
+    The first run fails right after batch ``crash_after_batch`` is written,
+    before Spark commits it.  The restart re-runs that batch, which replaces
+    its own output and keeps its batch time, then drains the rest; a further
+    restart with no new input adds nothing.  The warehouse then holds each
+    record exactly once.
     """
     work = scratch_dir(spark, "resume_replication")
-    log_path = f"{work}/log"
-    land_records(read_table(spark, tables_dir, "change_records"), log_path, records_per_file)
+    log_path = land_feed(spark, tables_dir, work)
 
     def crash(batch_id, rows):
         if batch_id == crash_after_batch:
