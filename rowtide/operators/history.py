@@ -129,7 +129,7 @@ def merge_into(table: DataFrame, events: DataFrame, spec: TableSpec, key: str =
     return kept.unionByName(upserts)
 
 
-def version_history(events: DataFrame, spec: TableSpec) -> DataFrame:
+def version_history(events: DataFrame, spec: TableSpec, chunk_bytes: int = POSITION_CHUNK) -> DataFrame:
     """Versioned rows with validity intervals (type-2 history).
 
     One row per ``r``/``c``/``u`` event: its after image, ``valid_from`` the
@@ -138,7 +138,7 @@ def version_history(events: DataFrame, spec: TableSpec) -> DataFrame:
     found per (key, log chunk) with a bounded window; see ``sequence.py``.
     """
     ev = dedupe_source_events(events).withColumn(
-        "_chunk", F.floor(F.col("source_pos") / F.lit(POSITION_CHUNK)).cast("bigint")
+        "_chunk", F.floor(F.col("source_pos") / F.lit(chunk_bytes)).cast("bigint")
     )
     ev = with_neighbour(
         ev,
