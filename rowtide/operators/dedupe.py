@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame
 LOG_POSITION = ("topic", "partition", "offset")
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per log position.
+def distinct_records(records: DataFrame, columns=None) -> DataFrame:
+    """One row per log position, optionally keeping only ``columns``.
 
     Rows landed twice at one position are equal in every column, so a plain
-    ``distinct`` over all columns keeps exactly one per position.  It runs as
-    a hash aggregation with map-side combining, so even a record copied a
-    million times is collapsed before the shuffle.  Records with the same
-    content at different offsets (replays) all stay.
+    ``distinct`` keeps exactly one per position.  Projecting first (the
+    position columns are always kept) means only the needed columns are
+    shuffled, not the message bytes.  It runs as a hash aggregation with
+    map-side combining, so a record copied a million times is collapsed
+    before the shuffle.  Records with the same content at different offsets
+    (replays) all stay.
     """
+    if columns is not None:
+        keep = list(dict.fromkeys([*LOG_POSITION, *columns]))
+        records = records.select(*keep)
     return records.distinct()
 
 

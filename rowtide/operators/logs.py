@@ -32,7 +32,7 @@ def late_records(records: DataFrame, threshold_seconds: float = 60.0) -> DataFra
     ``prior_max`` is a running maximum over lower offsets, computed as a
     chunked prefix scan so one busy partition is spread over many tasks.
     """
-    positions = distinct_records(records).select("topic", "partition", "offset", "timestamp")
+    positions = distinct_records(records, ["timestamp"])
     positions = positions.withColumn("_chunk", offset_chunk())
     scanned = with_running_max_before(positions, PARTITION_KEY, ["_chunk"], ["offset"], "timestamp", "prior_max")
     lateness = (F.unix_micros("prior_max") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
@@ -50,7 +50,7 @@ def repeated_deliveries(records: DataFrame) -> DataFrame:
     first copy is not a repeat, so ``repeated = records - first copies`` for
     each day, and both counts are plain aggregations.
     """
-    recs = distinct_records(records.where(F.col("value").isNotNull())).select(
+    recs = distinct_records(records.where(F.col("value").isNotNull()), ["key", "value", "timestamp"]).select(
         "topic", "partition", "offset", "key", "value", F.to_date("timestamp").alias("day")
     )
     per_day = recs.groupBy("topic", "partition", "day").agg(F.count(F.lit(1)).alias("records"))
@@ -83,7 +83,7 @@ def schema_changes(records: DataFrame, topics) -> DataFrame:
 
 def unknown_fields(records: DataFrame, declared) -> DataFrame:
     """Top-level message fields outside ``declared``: first and last record time and record count."""
-    recs = distinct_records(records).select("timestamp", message_text("value").alias("_text"))
+    recs = distinct_records(records, ["timestamp", "value"]).select("timestamp", message_text("value").alias("_text"))
     recs = recs.where(is_json_object(F.col("_text")))
     fields = recs.select("timestamp", F.explode(F.array_distinct(F.json_object_keys("_text"))).alias("field"))
     return (

@@ -46,10 +46,12 @@ def with_neighbour(df: DataFrame, keys, chunk, order, values, direction: str = "
         F.struct(*[step(F.col(v)).over(w).alias(v) for v in values]).alias("_in"),
         step(F.lit(1)).over(w).isNull().alias("_edge"),
     )
-    # First row of each chunk (for 'next') or last row (for 'prev').
+    # First row of each chunk (for 'next') or last row (for 'prev'), taken
+    # from the windowed frame: it is already clustered by (key, chunk), so the
+    # summary needs no second shuffle of the rows.
     pick = F.min if direction == "next" else F.max
     packed = list(dict.fromkeys([*order, *values]))
-    bounds = df.groupBy(*keys, *chunk).agg(pick(F.struct(*packed)).alias("_b"))
+    bounds = inner.groupBy(*keys, *chunk).agg(pick(F.struct(*packed)).alias("_b"))
     w2 = Window.partitionBy(*keys).orderBy(*chunk)
     across = bounds.select(*keys, *chunk, step(F.col("_b")).over(w2).alias("_nb"))
     joined = inner.join(across, keys + chunk, "left")
@@ -69,7 +71,7 @@ def with_running_max_before(df: DataFrame, keys, chunk, order, value: str, name:
     keys, chunk, order = list(keys), list(chunk), list(order)
     earlier = Window.partitionBy(*keys, *chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inner = df.withColumn("_in", F.max(value).over(earlier))
-    per_chunk = df.groupBy(*keys, *chunk).agg(F.max(value).alias("_cm"))
+    per_chunk = inner.groupBy(*keys, *chunk).agg(F.max(value).alias("_cm"))
     earlier_chunks = Window.partitionBy(*keys).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
     prior = per_chunk.select(*keys, *chunk, F.max("_cm").over(earlier_chunks).alias("_pc"))
     joined = inner.join(prior, keys + chunk, "left")

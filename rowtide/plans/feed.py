@@ -99,7 +99,7 @@ def approx_heavy_hitter_keys(spark: SparkSession, tables_dir: str, share: float
 
 def changes_per_customer_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and distinct orders per customer and UTC day of the flat order feed."""
-    records = distinct_records(read_records(spark, tables_dir, topics=ORDERS_TOPIC))
+    records = distinct_records(read_records(spark, tables_dir, topics=ORDERS_TOPIC), ["timestamp", "value"])
     rows = decode_rows(records, ORDERS, keep=("timestamp",)).where(F.col("id").isNotNull())
     return metrics.activity_per_customer_day(rows)
 

@@ -17,7 +17,7 @@ from rowtide.spec import ORDERS
 
 def forecast_change_volume(spark: SparkSession, tables_dir: str, horizon_hours: int = 24) -> DataFrame:
     """Next-day hourly record volume per topic with a 95% upper bound, to size batch caps."""
-    records = distinct_records(read_table(spark, tables_dir, "change_records"))
+    records = distinct_records(read_table(spark, tables_dir, "change_records"), ["timestamp"])
     counts = hourly_counts(records, ["topic"], "timestamp")
     return forecast_hourly(counts, ["topic"], horizon_hours)
 
@@ -30,7 +30,7 @@ def detect_change_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     (entity, hour) is flagged when it exceeds the 99th percentile of its
     feed and entity kind and at least five changes.
     """
-    flat = distinct_records(read_records(spark, tables_dir, topics=ORDERS_TOPIC))
+    flat = distinct_records(read_records(spark, tables_dir, topics=ORDERS_TOPIC), ["timestamp", "value"])
     rows = decode_rows(flat, ORDERS, keep=("timestamp",)).where(F.col("id").isNotNull())
     env = order_events(spark, tables_dir).where(F.col("op").isin("c", "u", "d"))
     env_rows = env.select(
