@@ -24,6 +24,18 @@ def envelope_ddl(spec: TableSpec) -> str:
     return f"before {image}, after {image}, source {SOURCE_STRUCT}, op STRING, ts_ms BIGINT"
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add a parsed-message column that is computed once per row.
+
+    Filters on fields of a projected ``from_json`` are pushed below the
+    projection by the optimizer, and each pushed condition would parse the
+    message again.  Emitting the parsed struct from a one-element ``inline``
+    generator makes it a materialised column: later filters run on it and
+    the message is parsed exactly once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def decode_rows(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat messages to typed rows of ``spec``, one per record, keeping ``keep`` columns."""
     msg = F.from_json(message_text("value"), spec.wire_ddl())
@@ -48,7 +60,7 @@ def parse_envelopes(records: DataFrame, spec: TableSpec) -> DataFrame:
     """
     env = F.from_json(message_text("value"), envelope_ddl(spec))
     key = spec.key[0] if spec.key else spec.fields[0].name
-    parsed = records.withColumn("_env", env)
+    parsed = with_parsed(records, env, "_env")
     out = parsed.select(
         *records.columns,
         image_struct(F.col("_env.before"), spec).alias("before"),
