@@ -39,9 +39,8 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
 def decode_rows(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat messages to typed rows of ``spec``, one per record, keeping ``keep`` columns."""
     msg = F.from_json(message_text("value"), spec.wire_ddl())
-    return records.select(*keep, F.struct(msg.alias("m")).alias("_p")).select(
-        *keep, *[typed_value(F.col("_p.m")[f.name], f) for f in spec.fields]
-    )
+    parsed = with_parsed(records.select(*keep, "value"), msg, "_m")
+    return parsed.select(*keep, *[typed_value(F.col("_m")[f.name], f) for f in spec.fields])
 
 
 def image_struct(img: Column, spec: TableSpec) -> Column:

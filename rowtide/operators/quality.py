@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import is_json_object, message_text, typed_value
-from rowtide.functions.decode import present_fields
+from rowtide.functions.decode import present_fields, with_parsed
 from rowtide.spec import TableSpec
 
 # Reasons a record is quarantined, in the order they are checked.
@@ -26,13 +26,15 @@ def classify_order_records(records: DataFrame, spec: TableSpec, keep=("topic", "
     Adds ``raw`` (the value as text) and the typed columns.
     """
     text = message_text("value")
-    parsed = records.select(
-        *keep,
-        text.alias("raw"),
-        F.from_json(text, spec.wire_ddl()).alias("_typed"),
-        present_fields(text, spec).alias("_present"),
-        is_json_object(text).alias("_object"),
-    )
+    parsed = with_parsed(
+        records.select(*keep, text.alias("raw")),
+        F.struct(
+            F.from_json(F.col("raw"), spec.wire_ddl()).alias("typed"),
+            present_fields(F.col("raw"), spec).alias("present"),
+            is_json_object(F.col("raw")).alias("object"),
+        ),
+        "_msg",
+    ).select(*keep, "raw", F.col("_msg.typed").alias("_typed"), F.col("_msg.present").alias("_present"), F.col("_msg.object").alias("_object"))
     typed = parsed.select(
         *keep, "raw", "_present", "_object", *[typed_value(F.col("_typed")[f.name], f) for f in spec.fields]
     )

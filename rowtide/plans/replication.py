@@ -133,7 +133,8 @@ def capped_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = BatchTableSink(f"{work}/batches", f"{work}/checkpoint", sort_key=("topic", "partition", "offset"))
     query = records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
     run_until_drained(query.trigger(availableNow=True).start())
-    return spark.read.parquet(f"{work}/batches").select("topic", "partition", "offset", "batch_id")
+    batches = spark.read.parquet(f"{work}/batches")
+    return batches.select("topic", "partition", "offset", batches["batch_id"].cast("bigint").alias("batch_id"))
 
 
 def replicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
