@@ -10,6 +10,9 @@ from rowtide.functions.columns import (
     stamp_ingestion,
     to_decimal,
     typed_value,
+    utc_day,
+    utc_hour,
+    whole_second,
 )
 from rowtide.functions.decode import (
     decode_envelopes,
@@ -37,4 +40,7 @@ __all__ = [
     "stamp_ingestion",
     "to_decimal",
     "typed_value",
+    "utc_day",
+    "utc_hour",
+    "whole_second",
 ]

@@ -46,6 +46,28 @@ def micros_to_timestamp(c: Column) -> Column:
     return F.timestamp_micros(c)
 
 
+_MICROS_PER_SECOND = 1_000_000
+_SECONDS_PER_HOUR = 3600
+_SECONDS_PER_DAY = 86400
+
+
+def utc_day(c: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(_SECONDS_PER_DAY)).cast("int"))
+
+
+def utc_hour(c: Column) -> Column:
+    """The start of the UTC hour holding an instant, whatever the session time zone."""
+    secs = F.unix_seconds(c)
+    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(_SECONDS_PER_HOUR)))
+
+
+def whole_second(c: Column) -> Column:
+    """An instant cut to the whole second, toward the past (also before 1970)."""
+    micros = F.unix_micros(c)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_SECOND)))
+
+
 def normalise_status(c: Column) -> Column:
     """Status text trimmed of white space and upper-cased; NULL stays NULL."""
     return F.upper(F.trim(c))

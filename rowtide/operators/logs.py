@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import is_json_object, message_text
+from rowtide.functions.columns import is_json_object, message_text, utc_day
 from rowtide.operators.dedupe import distinct_records
 from rowtide.operators.sequence import offset_chunk, with_neighbour, with_running_max_before
 
@@ -51,7 +51,7 @@ def repeated_deliveries(records: DataFrame) -> DataFrame:
     each day, and both counts are plain aggregations.
     """
     recs = distinct_records(records.where(F.col("value").isNotNull()), ["key", "value", "timestamp"]).select(
-        "topic", "partition", "offset", "key", "value", F.to_date("timestamp").alias("day")
+        "topic", "partition", "offset", "key", "value", utc_day(F.col("timestamp")).alias("day")
     )
     per_day = recs.groupBy("topic", "partition", "day").agg(F.count(F.lit(1)).alias("records"))
     firsts = (

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import is_json_object, message_text, typed_value
+from rowtide.functions.columns import is_json_object, message_text, typed_value, utc_day
 from rowtide.functions.decode import present_fields, with_parsed
 from rowtide.spec import TableSpec
 
@@ -64,7 +64,7 @@ def decode_error_summary(classified: DataFrame) -> DataFrame:
     One aggregation pass: per day, the total and the count of every reason
     are computed together and then unpivoted, so no join is needed.
     """
-    day = F.to_date(F.col("timestamp"))
+    day = utc_day(F.col("timestamp"))
     per_day = classified.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("_all"),
         *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REASONS],

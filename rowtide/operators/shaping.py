@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import message_text
+from rowtide.functions.columns import message_text, whole_second
 from rowtide.spec import TableSpec
 
 
@@ -73,7 +73,7 @@ def conform(rows: DataFrame, spec: TableSpec, on_null: str = "default", truncate
     for f in spec.fields:
         c = F.col(f.name)
         if f.dtype == "timestamp" and truncate_seconds:
-            c = F.date_trunc("second", c)
+            c = whole_second(c)
         if on_null == "default" and f.default is not None:
             c = F.coalesce(c, F.lit(f.default).cast(f.dtype))
         elif on_null == "error":

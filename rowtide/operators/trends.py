@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import utc_hour
+
 HOUR_SECONDS = 3600
 
 
 def hourly_counts(rows: DataFrame, group, time_col: str) -> DataFrame:
     """Rows per group and UTC hour of ``time_col``."""
-    return rows.groupBy(*group, F.date_trunc("hour", F.col(time_col)).alias("hour")).agg(
+    return rows.groupBy(*group, utc_hour(F.col(time_col)).alias("hour")).agg(
         F.count(F.lit(1)).alias("records")
     )
 
@@ -39,7 +41,7 @@ def forecast_hourly(counts: DataFrame, group, horizon_hours: int = 24) -> DataFr
     group = list(group)
     filled = fill_hours(counts, group)
     t = (F.unix_seconds("hour") / F.lit(HOUR_SECONDS)).alias("t")
-    filled = filled.select(*group, "hour", t, F.hour("hour").alias("hod"), F.col("records").cast("double").alias("y"))
+    filled = filled.select(*group, "hour", t, (F.pmod(F.unix_seconds("hour"), F.lit(86400)) / F.lit(HOUR_SECONDS)).cast("int").alias("hod"), F.col("records").cast("double").alias("y"))
     fit = filled.groupBy(*group).agg(
         F.regr_slope("y", "t").alias("slope"),
         F.regr_intercept("y", "t").alias("intercept"),
@@ -66,7 +68,7 @@ def forecast_hourly(counts: DataFrame, group, horizon_hours: int = 24) -> DataFr
             )
         ).alias("hour"),
     )
-    future = future.withColumn("t", F.unix_seconds("hour") / F.lit(HOUR_SECONDS)).withColumn("hod", F.hour("hour"))
+    future = future.withColumn("t", F.unix_seconds("hour") / F.lit(HOUR_SECONDS)).withColumn("hod", (F.pmod(F.unix_seconds("hour"), F.lit(86400)) / F.lit(HOUR_SECONDS)).cast("int"))
     future = future.join(season, [*group, "hod"], "left").join(resid, group, "left")
     base = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_y"))
     point = F.greatest(F.lit(0.0), base * F.coalesce(F.col("factor"), F.lit(1.0)))

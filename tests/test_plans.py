@@ -48,3 +48,16 @@ def test_live_path_has_no_exchange(spark, data_root):
     text = plan_text(stream_rows(records, ORDERS, "opsdb.storefront.orders"))
     assert "Exchange" not in text
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,opsdb.storefront.orders)]" in text or "EqualTo(topic" in text
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    jobs = [feed.changes_per_customer_day, feed.decode_error_summary, feed.duplicate_delivery_report,
+            envelopes.replication_lag_stats, envelopes.approx_distinct_changed_orders, feed.conform_warehouse_rows]
+    utc = [sorted(map(tuple, j(spark, folder).collect()), key=repr) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = [sorted(map(tuple, j(spark, folder).collect()), key=repr) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
