@@ -11,7 +11,7 @@ from rowtide.functions.decode import decode_envelopes as decode_envelope_records
 from rowtide.operators import history, metrics
 from rowtide.operators.reconcile import compare_states
 from rowtide.plans.settings import ENVELOPE_ORDERS_TOPIC
-from rowtide.plans.feed import current_orders_from_flat_feed
+from rowtide.plans.feed import FLAT_ORDERS_CTE, current_orders_from_flat_feed
 from rowtide.session import scratch_dir
 from rowtide.sinks.parquet import read_current, write_version
 from rowtide.sources.feed import read_records
@@ -370,3 +370,20 @@ PURGE_DELETED_ORDERS_SQL = f"""
 WITH {ENVELOPE_EVENTS_CTE}
 SELECT * FROM warehouse_orders WHERE id NOT IN (SELECT id FROM last_event WHERE op = 'd')
 """
+
+COMPARE_FEEDS_CURRENT_STATE_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE}, {FLAT_ORDERS_CTE},
+keyed AS (
+  SELECT *, CASE WHEN json_valid(TRY(decode(key))) AND json_type(TRY(decode(key))::JSON, '$.id') IN ('BIGINT', 'UBIGINT')
+                 THEN TRY_CAST(TRY(decode(key))::JSON->>'$.id' AS INTEGER) END AS kid
+  FROM flat_orders WHERE key IS NOT NULL
+),
+flat_last AS (SELECT *, row_number() OVER (PARTITION BY kid ORDER BY "partition" DESC, "offset" DESC) AS rn FROM keyed WHERE kid IS NOT NULL),
+flat_state AS (SELECT kid AS id, customer_id, product_name, price, status, created_at FROM flat_last WHERE rn = 1 AND value IS NOT NULL)
+SELECT coalesce(f.id, e.id) AS id,
+       CASE WHEN e.id IS NULL THEN 'only_flat' WHEN f.id IS NULL THEN 'only_envelope' ELSE 'differs' END AS finding
+FROM flat_state f FULL OUTER JOIN current_state e ON f.id = e.id
+WHERE f.id IS NULL OR e.id IS NULL
+   OR f.customer_id IS DISTINCT FROM e.customer_id OR f.product_name IS DISTINCT FROM e.product_name
+   OR f.price IS DISTINCT FROM e.price OR f.status IS DISTINCT FROM e.status OR f.created_at IS DISTINCT FROM e.created_at
+"""

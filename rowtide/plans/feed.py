@@ -338,3 +338,14 @@ SELECT key, value, topic, "partition", "offset", timestamp, timestampType FROM r
 """
 
 SPLIT_FEED_BY_TABLE_SQL = "SELECT topic, count(*) AS records FROM change_records GROUP BY topic"
+
+GOOD_ORDER_ROWS_SQL = f"""
+WITH {QUARANTINE_CTE}
+SELECT id, customer_id, product_name, price, status, created_at FROM classified WHERE reason IS NULL
+"""
+
+CHANGE_VOLUME_BY_WINDOW_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", timestamp FROM change_records)
+SELECT to_timestamp(floor(epoch(timestamp) / 300) * 300) AS window_start, topic, count(*) AS records
+FROM recs GROUP BY ALL
+"""

@@ -240,3 +240,35 @@ def replicate_orders_validated(spark: SparkSession, tables_dir: str) -> DataFram
     records = read_changes(spark, LandedFeed(log_path))
     run_until_drained(replicate_validated(records, ORDERS, ORDERS_TOPIC, ValidatingSink(work), f"{work}/checkpoint"))
     return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the
+# replication jobs, without the batch time, which only the run knows.
+
+REPLICATE_PRODUCTS_SQL = """
+WITH raw AS (SELECT TRY(decode(value)) AS txt FROM change_records WHERE topic = 'opsdb.storefront.products'),
+msgs AS (SELECT CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt::JSON END AS j FROM raw)
+SELECT
+  CASE WHEN json_type(j, '$.product_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.product_id' AS BIGINT) END AS product_id,
+  CASE WHEN json_type(j, '$.sku') <> 'NULL' THEN j->>'$.sku' END AS sku,
+  CASE WHEN json_type(j, '$.title') <> 'NULL' THEN j->>'$.title' END AS title,
+  CASE WHEN json_type(j, '$.list_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(j->>'$.list_price' AS DECIMAL(10,2)) END AS list_price,
+  CASE WHEN json_type(j, '$.active') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.active' AS INTEGER) END AS active,
+  CASE WHEN json_type(j, '$.updated_at') = 'VARCHAR' THEN TRY_CAST(j->>'$.updated_at' AS TIMESTAMPTZ) END AS updated_at
+FROM msgs
+"""
+
+REPLICATE_ENVELOPES_SQL = """
+WITH raw AS (SELECT TRY(decode(value)) AS txt FROM envelope_records
+             WHERE topic = 'opsraw.storefront.orders' AND value IS NOT NULL),
+msgs AS (SELECT CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt::JSON END AS j FROM raw),
+events AS (SELECT j->>'$.op' AS op, CASE WHEN json_type(j, '$.after') = 'OBJECT' THEN j END AS a FROM msgs)
+SELECT TRY_CAST(a->>'$.after.id' AS INTEGER) AS id,
+       TRY_CAST(a->>'$.after.customer_id' AS INTEGER) AS customer_id,
+       a->>'$.after.product_name' AS product_name,
+       TRY_CAST(TRY_CAST(a->>'$.after.price' AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS price,
+       a->>'$.after.status' AS status,
+       timezone('UTC', make_timestamp(TRY_CAST(a->>'$.after.created_at' AS BIGINT))) AS created_at,
+       a->>'$.after.coupon_code' AS coupon_code
+FROM events WHERE op IS DISTINCT FROM 'd'
+"""
