@@ -23,11 +23,15 @@ def json_key(spec: TableSpec) -> Column:
     return F.to_json(F.struct(*[F.col(k) for k in spec.key]), JSON_OPTIONS).cast("binary")
 
 
-def encode_records(rows: DataFrame, spec: TableSpec, topic_prefix: str | None = None, columns=None) -> DataFrame:
-    """Rows to ``key, value`` (and ``topic`` when a prefix is given) message records."""
+def encode_records(rows: DataFrame, spec: TableSpec, topic_prefix: str | None = None, columns=None, keep=()) -> DataFrame:
+    """Rows to ``key, value`` message records.
+
+    With ``topic_prefix`` a ``topic`` column names the table's topic; ``keep``
+    passes other columns through (for example a topic chosen per row).
+    """
     names = list(columns) if columns is not None else [n for n in spec.names if n in rows.columns]
     value = F.to_json(F.struct(*[F.col(n) for n in names]), JSON_OPTIONS).cast("binary")
     cols = [json_key(spec).alias("key"), value.alias("value")]
     if topic_prefix is not None:
         cols.append(F.lit(spec.topic(topic_prefix)).alias("topic"))
-    return rows.select(*cols)
+    return rows.select(*cols, *keep)

@@ -11,7 +11,7 @@ from rowtide.session import scratch_dir
 from rowtide.functions.columns import stamp_ingestion
 from rowtide.sinks.jdbc import JdbcAppendSink
 from rowtide.sinks.parquet import BatchTableSink, write_batch
-from rowtide.sources.feed import LandedFeed, land_records, read_changes, read_records
+from rowtide.sources.feed import LandedFeed, land_records, read_changes, read_records, replay_from
 from rowtide.sources.tables import read_table
 from rowtide.sources.warehouse import read_warehouse
 from rowtide.spec import AUDIT_EVENTS, INVOICES, ORDERS, ORDERS_IMAGE, PRODUCTS
@@ -86,8 +86,6 @@ def decode_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_orders_from(spark: SparkSession, tables_dir: str, start=100) -> DataFrame:
     """Re-decode the order feed from offset ``start`` of every partition; missing offsets are fine."""
-    from rowtide.sources.feed import replay_from
-
     records = replay_from(read_records(spark, tables_dir, topics=ORDERS_TOPIC), start)
     return decode_rows(records, ORDERS, keep=("partition", "offset"))
 

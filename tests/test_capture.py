@@ -71,3 +71,33 @@ def test_flat_spec_decodes_published_snapshot(spark):
     enc = encode_records(df, ORDERS.with_types(id="bigint"), "opsdb")
     assert enc.first()["topic"] == "opsdb.storefront.orders"
     assert [tuple(r) for r in decode_rows(enc, ORDERS).collect()] == [(1, 7, "bolt", Decimal("19.99"), "ACTIVE", D)]
+
+
+def test_kafka_feed_options():
+    from rowtide.sources.feed import KafkaFeed
+
+    opts = KafkaFeed("b:9092", ("t1", "t2"), max_records=20000, starting={"t1": {"0": 100}}, fail_on_data_loss=False).options()
+    assert opts["subscribe"] == "t1,t2"
+    assert opts["maxOffsetsPerTrigger"] == "20000"
+    assert opts["startingOffsets"] == '{"t1": {"0": 100}}'
+    assert opts["failOnDataLoss"] == "false"
+
+
+def test_route_and_filter_topics(spark):
+    from rowtide.operators.shaping import filter_tables, route_topics
+    from tests.records import frame, record
+
+    ev = spark.createDataFrame([("storefront", "orders"), ("storefront", None)], "db string, tbl string")
+    assert sorted(r["topic"] for r in route_topics(ev, "p").collect()) == ["p", "p.storefront.orders"]
+    assert route_topics(ev, "p", schema_changes="drop").count() == 1
+    recs = frame(spark, [
+        record({}, 0, topic="p.storefront.orders"),
+        record({}, 1, topic="p.storefront.orders_archive"),
+        record({}, 2, topic="p.billing.invoices"),
+        record({"databaseName": "storefront"}, 3, topic="p"),
+        record({"databaseName": "billing"}, 4, topic="p"),
+        record("junk", 5, topic="p"),
+        record({}, 6, topic="q.storefront.orders"),
+    ])
+    kept = sorted(r["offset"] for r in filter_tables(recs, ["storefront"], [r"storefront\.orders"], "p").collect())
+    assert kept == [0, 3]

@@ -48,3 +48,17 @@ def test_published_messages_decode_to_source_rows(spark, data_root):
     got = Counter(tuple(norm(v) for v in r) for r in decode_rows(tables.publish_snapshot(spark, folder), spec).collect())
     want = Counter(tuple(norm(v) for v in r) for r in spark.read.parquet(f"{folder}/orders_t0.parquet").collect())
     assert got == want
+
+
+def test_published_changes_decode_to_new_rows(spark, data_root):
+    from rowtide.functions.decode import decode_rows
+    from rowtide.plans import tables
+
+    folder = f"{data_root}/odd"
+    spec = tables.ORDERS_V2.with_wire(id="long", price="number", created_at="iso_time")
+    out = tables.publish_changes(spark, folder)
+    assert {r["topic"] for r in out.select("topic").distinct().collect()} == {"opsdb.storefront.orders"}
+    got = Counter(tuple(norm(v) for v in r) for r in decode_rows(out, spec).collect())
+    sql = f"SELECT after.* FROM ({tables.CAPTURE_CHANGES_SQL}) WHERE op IN ('c', 'u')"
+    want = Counter(tuple(norm(v) for v in r) for r in duck(folder).sql(sql).fetchall())
+    assert got == want
