@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.operators.sequence import offset_chunk, with_running_max_before
 from rowtide.sources.tables import read_table
 from rowtide.spec import RECORD_COLUMNS, RECORD_SCHEMA
 
@@ -100,16 +101,25 @@ def replay_from(records: DataFrame, start) -> DataFrame:
 
 
 def land_records(records: DataFrame, path: str, max_records_per_file: int = 20000) -> None:
-    """Write records as a replayable log folder: files of at most N records in offset order.
-
-    A log partition is an ordered sequence, so each (topic, partition) is
-    written by one task in offset order; its files therefore appear in the
-    folder in offset order, which is the order a file stream consumes them.
+    """Write records as a replayable log folder: files of at most N records in consumption order.
+
+    A consumer of a multi-partition log advances all partitions together in
+    time.  Each record is therefore placed by its partition's running
+    maximum log time (the newest timestamp at or before its offset), which
+    never decreases along a partition, so every partition keeps its offset
+    order while all partitions progress through time side by side; a late
+    record stays exactly as late as it was in its partition.  The running
+    maximum is a chunked prefix scan, so a busy partition is spread over
+    many tasks.  The sort runs in parallel; one writer then emits the files
+    in that order, which is the order a file stream consumes them.
     """
+    base = records.select(*RECORD_COLUMNS).withColumn("_chunk", offset_chunk())
+    scanned = with_running_max_before(base, ["topic", "partition"], ["_chunk"], ["offset"], "timestamp", "_prior")
+    log_time = F.greatest(F.col("_prior"), F.col("timestamp"))
+    ordered = scanned.withColumn("_log_time", log_time).orderBy("_log_time", "topic", "partition", "offset")
     (
-        records.select(*RECORD_COLUMNS)
-        .repartition("topic", "partition")
-        .sortWithinPartitions("topic", "partition", "offset")
+        ordered.select(*RECORD_COLUMNS)
+        .coalesce(1)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .parquet(path)

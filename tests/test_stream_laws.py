@@ -62,3 +62,29 @@ def test_published_changes_decode_to_new_rows(spark, data_root):
     sql = f"SELECT after.* FROM ({tables.CAPTURE_CHANGES_SQL}) WHERE op IN ('c', 'u')"
     want = Counter(tuple(norm(v) for v in r) for r in duck(folder).sql(sql).fetchall())
     assert got == want
+
+
+def test_landed_log_keeps_monitors_complete(spark):
+    import datetime as dt
+    import tempfile
+
+    from rowtide.sources.feed import LandedFeed, land_records, read_changes
+    from rowtide.streaming.monitor import latest_values, start_dedup, start_volume_monitor
+    from rowtide.streaming.replicate import run_until_drained
+    from tests.records import T0, frame
+
+    rows = []
+    for topic in ("a", "b", "c"):
+        for i in range(60):
+            ts = T0 + dt.timedelta(hours=12 * i)
+            rows.append((None, b"{}", topic, 0, i, ts, 0))
+    # A record logged six hours behind its neighbour, and a landed copy.
+    rows.append((None, b"{}", "a", 0, 60, T0 + dt.timedelta(hours=12 * 59 - 6), 0))
+    rows.append(rows[5])
+    work = tempfile.mkdtemp(prefix="rowtide-land-")
+    land_records(frame(spark, rows), f"{work}/log", 10)
+    run_until_drained(start_volume_monitor(read_changes(spark, LandedFeed(f"{work}/log")), f"{work}/vol", f"{work}/ck1"))
+    run_until_drained(start_dedup(read_changes(spark, LandedFeed(f"{work}/log")), f"{work}/dd", f"{work}/ck2"))
+    total = latest_values(spark.read.parquet(f"{work}/vol"), ["window_start", "topic"]).groupBy().sum("records").first()[0]
+    assert total == 181
+    assert spark.read.parquet(f"{work}/dd").count() == 181
