@@ -71,3 +71,24 @@ def test_version_history_across_chunks(spark):
         two = h.where("id = 2").collect()
         assert len(two) == 1 and not two[0]["is_current"]
         assert two[0]["valid_to"] == dt.datetime(1970, 1, 1, 0, 0, 0, 300000)
+
+
+def test_upsert_sink_is_idempotent_and_ignores_older_events(spark, tmp_path):
+    from rowtide.streaming.upsert import UpsertSink, current_rows
+
+    sink = UpsertSink(str(tmp_path / "current"), str(tmp_path / "staging"), ORDERS_IMAGE, buckets=4)
+    all_events = events(spark)
+
+    def state():
+        return {r["id"]: r["status"] for r in current_rows(spark.read.parquet(str(tmp_path / "current")), ORDERS_IMAGE).collect()}
+
+    newer = all_events.where("offset >= 2")
+    older = all_events.where("offset < 2")
+    sink(newer, 0)
+    after_first = state()
+    sink(newer, 0)  # the same batch again, as after a crash
+    assert state() == after_first
+    sink(older, 1)  # snapshot reads older than the stored versions
+    assert state() == {1: "B", 3: "C", 4: "S39"}
+    sink(spark.createDataFrame([], all_events.schema), 2)
+    assert state() == {1: "B", 3: "C", 4: "S39"}
