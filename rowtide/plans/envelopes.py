@@ -168,7 +168,7 @@ def purge_deleted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, root)
 
 
-# Reference SQL (DuckDB, tables registered as views by name), stating each
+# Expected-result SQL (DuckDB, tables registered as views by name), stating each
 # result with DuckDB's own JSON functions and window functions.
 
 

@@ -154,7 +154,7 @@ def current_orders_from_flat_feed(spark: SparkSession, tables_dir: str) -> DataF
     return rows.select(F.col("_kid").alias("id"), *[n for n in ORDERS.names if n != "id"])
 
 
-# Reference SQL (DuckDB, tables registered as views by name) for the jobs
+# Expected-result SQL (DuckDB, tables registered as views by name) for the jobs
 # above.  Each states the result independently of the Spark code: JSON is
 # read with DuckDB's own functions, with JSON types checked the way the
 # decoders define them.

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.functions.columns import stamp_ingestion
 from rowtide.functions.decode import decode_rows
 from rowtide.plans.settings import BATCH_CAP, ENVELOPE_ORDERS_TOPIC, FLAT_PREFIX, ORDERS_TOPIC
 from rowtide.session import scratch_dir
-from rowtide.functions.columns import stamp_ingestion
 from rowtide.sinks.jdbc import JdbcAppendSink
 from rowtide.sinks.parquet import BatchTableSink, write_batch
 from rowtide.sources.feed import LandedFeed, land_records, read_changes, read_records, replay_from
-from rowtide.sources.tables import read_table
+from rowtide.sources.tables import read_table, table_path
 from rowtide.sources.warehouse import read_warehouse
 from rowtide.spec import AUDIT_EVENTS, INVOICES, ORDERS, ORDERS_IMAGE, PRODUCTS
 from rowtide.streaming.replicate import replicate, replicate_envelopes, replicate_validated, run_until_drained
@@ -75,7 +75,7 @@ def replicate_envelope_orders(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def read_warehouse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored row version of the warehouse order table, unfiltered."""
-    return read_warehouse(spark, f"{tables_dir.rstrip('/')}/warehouse_orders.parquet")
+    return read_warehouse(spark, table_path(tables_dir, "warehouse_orders"))
 
 
 def decode_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,8 +90,6 @@ def replay_orders_from(spark: SparkSession, tables_dir: str, start=100) -> DataF
     return decode_rows(records, ORDERS, keep=("partition", "offset"))
 
 
-
-
 class SimulatedCrash(RuntimeError):
     """Raised by the recovery drill after a batch is written and before it is committed."""
 
@@ -118,11 +116,18 @@ def resume_replication(spark: SparkSession, tables_dir: str, crash_after_batch:
     except StreamingQueryException as err:
         if "SimulatedCrash" not in str(err):
             raise
-    for _ in range(2):
-        run_until_drained(replicate_orders_to(spark, log_path, work))
+    run_until_drained(replicate_orders_to(spark, log_path, work))
+    batches = _committed_batches(spark, work)
+    run_until_drained(replicate_orders_to(spark, log_path, work))
+    if _committed_batches(spark, work) != batches:
+        raise RuntimeError("a restart without new input wrote a batch")
     return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)
 
 
+def _committed_batches(spark: SparkSession, work: str) -> int:
+    return spark.read.parquet(f"{work}/metrics").select("batch_id").distinct().count()
+
+
 def capped_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the whole feed in micro-batches of at most 20000 records; each record's batch id."""
     work = scratch_dir(spark, "capped_batches")
@@ -240,7 +245,7 @@ def replicate_orders_validated(spark: SparkSession, tables_dir: str) -> DataFram
     return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables registered as views by name) for the
+# Expected-result SQL (DuckDB, tables registered as views by name) for the
 # replication jobs, without the batch time, which only the run knows.
 
 REPLICATE_PRODUCTS_SQL = """
