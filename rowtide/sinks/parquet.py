@@ -40,8 +40,9 @@ def write_batch(df: DataFrame, target: str, batch_id: int, sort_key=()) -> None:
 
 
 def _read_first(spark: SparkSession, path: str, column: str):
+    """First value of one string column of a small JSON file, or None if it does not exist."""
     try:
-        row = spark.read.json(path).select(column).first()
+        row = spark.read.schema(f"`{column}` string").json(path).select(column).first()
     except AnalysisException:
         return None
     return None if row is None else row[0]
@@ -143,7 +144,7 @@ def write_version(df: DataFrame, root: str, sort_key=(), range_partition: bool =
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current (last committed) version of a table written by :func:`write_version`."""
-    latest = spark.read.json(f"{root}/_versions").orderBy(F.col("committed_ms").desc(), F.col("path").desc()).first()
+    latest = spark.read.schema("path string, committed_ms bigint").json(f"{root}/_versions").orderBy(F.col("committed_ms").desc(), F.col("path").desc()).first()
     if latest is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(latest["path"])
