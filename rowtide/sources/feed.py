@@ -110,8 +110,10 @@ def land_records(records: DataFrame, path: str, max_records_per_file: int = 2000
     order while all partitions progress through time side by side; a late
     record stays exactly as late as it was in its partition.  The running
     maximum is a chunked prefix scan, so a busy partition is spread over
-    many tasks.  The sort runs in parallel; one writer then emits the files
-    in that order, which is the order a file stream consumes them.
+    many tasks.  The range-partitioned sort runs in parallel and is
+    materialised with ``checkpoint()``; one writer then reads the sorted
+    partitions in order and emits the files in that order, which is the
+    order a file stream consumes them.
     """
     base = records.select(*RECORD_COLUMNS).withColumn("_chunk", offset_chunk())
     scanned = with_running_max_before(base, ["topic", "partition"], ["_chunk"], ["offset"], "timestamp", "_prior")
@@ -119,6 +121,7 @@ def land_records(records: DataFrame, path: str, max_records_per_file: int = 2000
     ordered = scanned.withColumn("_log_time", log_time).orderBy("_log_time", "topic", "partition", "offset")
     (
         ordered.select(*RECORD_COLUMNS)
+        .checkpoint(eager=True)
         .coalesce(1)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
