@@ -100,8 +100,9 @@ def resume_replication(spark: SparkSession, tables_dir: str, crash_after_batch:
     The first run fails right after batch ``crash_after_batch`` is written,
     before Spark commits it.  The restart re-runs that batch, which replaces
     its own output and keeps its batch time, then drains the rest; a further
-    restart with no new input adds nothing.  The warehouse then holds each
-    record exactly once.
+    restart with no new input adds nothing; a stream with another checkpoint
+    is refused the target.  Any broken promise raises.  The warehouse then
+    holds each record exactly once.
     """
     work = scratch_dir(spark, "resume_replication")
     log_path = land_feed(spark, tables_dir, work)
@@ -110,20 +111,37 @@ def resume_replication(spark: SparkSession, tables_dir: str, crash_after_batch:
         if batch_id == crash_after_batch:
             raise SimulatedCrash(f"stopped after writing batch {batch_id}")
 
-    first = replicate_orders_to(spark, log_path, work, after_write=crash)
-    try:
-        first.awaitTermination()
-    except StreamingQueryException as err:
-        if "SimulatedCrash" not in str(err):
-            raise
+    _expect_failure(replicate_orders_to(spark, log_path, work, after_write=crash), "SimulatedCrash")
+    stamp_before = _batch_stamps(spark, work, crash_after_batch)
     run_until_drained(replicate_orders_to(spark, log_path, work))
+    if _batch_stamps(spark, work, crash_after_batch) != stamp_before:
+        raise RuntimeError("the re-run batch did not keep its batch time")
     batches = _committed_batches(spark, work)
     run_until_drained(replicate_orders_to(spark, log_path, work))
     if _committed_batches(spark, work) != batches:
         raise RuntimeError("a restart without new input wrote a batch")
+    foreign = BatchTableSink(f"{work}/warehouse", f"{work}/other_checkpoint", ORDERS.sort_key)
+    records = read_changes(spark, LandedFeed(log_path))
+    _expect_failure(replicate(records, ORDERS, ORDERS_TOPIC, foreign, f"{work}/other_checkpoint"), "TargetOwnedElsewhere")
     return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)
 
 
+def _expect_failure(query, marker: str) -> None:
+    """Wait for a query that must fail with ``marker`` in its error; raise otherwise."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as err:
+        if marker not in str(err):
+            raise
+        return
+    raise RuntimeError(f"expected the stream to fail with {marker}")
+
+
+def _batch_stamps(spark: SparkSession, work: str, batch_id: int) -> list:
+    rows = spark.read.parquet(f"{work}/warehouse").where(f"batch_id = {int(batch_id)}")
+    return sorted(r[0] for r in rows.select("inserted_at").distinct().collect())
+
+
 def _committed_batches(spark: SparkSession, work: str) -> int:
     return spark.read.parquet(f"{work}/metrics").select("batch_id").distinct().count()
 
