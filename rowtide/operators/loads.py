@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.session import checkpoint_root
+
 # monotonically_increasing_id() keeps the partition index above this bit.
 _PARTITION_SHIFT = 1 << 33
 
@@ -20,6 +22,7 @@ def number_consecutively(rows: DataFrame, order_by: str, start, name: str) -> Da
     per partition: a size bound that makes the broadcast safe.
     ``order_by`` must be unique.
     """
+    checkpoint_root(rows.sparkSession)
     ordered = rows.repartitionByRange(order_by).sortWithinPartitions(order_by).checkpoint(eager=True)
     local = F.monotonically_increasing_id() - F.spark_partition_id().cast("bigint") * F.lit(_PARTITION_SHIFT)
     numbered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_local", local)

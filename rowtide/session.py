@@ -2,12 +2,14 @@
 
 Jobs that materialise intermediate results (checkpoints, landed logs, target
 tables) write below the cluster's shared checkpoint folder, read from the
-session's ``spark.checkpoint.dir`` setting.  Nothing here falls back to a
-machine-local temporary folder: on a cluster the folder must be shared.
+session's ``spark.checkpoint.dir`` setting.  Only a local-mode session
+without that setting falls back to a temporary folder; on a cluster the
+folder must be named and shared.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,21 +36,37 @@ def build_session(app_name: str = "rowtide", master: str | None = None, conf: di
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Raises if the session does not name one; set it with
-    ``--conf spark.checkpoint.dir=<shared path>`` or ``setCheckpointDir``.
-    """
+def _configured_root(spark: SparkSession) -> str | None:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; rowtide needs a shared folder for its work files")
-    return str(root).rstrip("/")
+    return str(root).rstrip("/") if root else None
+
+
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session that names none gets a fresh temporary folder (one
+    machine is all there is).  On a cluster the setting is required: set it
+    with ``--conf spark.checkpoint.dir=<shared path>`` or ``setCheckpointDir``.
+    """
+    root = _configured_root(spark)
+    if root:
+        return root
+    if _is_local(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-checkpoints-"))
+        return _configured_root(spark)
+    raise RuntimeError("spark.checkpoint.dir is not set; rowtide needs a shared folder for its work files")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

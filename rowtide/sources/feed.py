@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.sequence import offset_chunk, with_running_max_before
+from rowtide.session import checkpoint_root
 from rowtide.sources.tables import read_table
 from rowtide.spec import RECORD_COLUMNS, RECORD_SCHEMA
 
@@ -115,6 +116,7 @@ def land_records(records: DataFrame, path: str, max_records_per_file: int = 2000
     partitions in order and emits the files in that order, which is the
     order a file stream consumes them.
     """
+    checkpoint_root(records.sparkSession)
     base = records.select(*RECORD_COLUMNS).withColumn("_chunk", offset_chunk())
     scanned = with_running_max_before(base, ["topic", "partition"], ["_chunk"], ["offset"], "timestamp", "_prior")
     log_time = F.greatest(F.col("_prior"), F.col("timestamp"))
