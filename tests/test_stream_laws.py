@@ -88,3 +88,11 @@ def test_landed_log_keeps_monitors_complete(spark):
     total = latest_values(spark.read.parquet(f"{work}/vol"), ["window_start", "topic"]).groupBy().sum("records").first()[0]
     assert total == 181
     assert spark.read.parquet(f"{work}/dd").count() == 181
+
+
+def test_all_tables_routed_once(spark, data_root):
+    folder = f"{data_root}/odd"
+    got = {r["table"]: r["rows"] for r in replication.replicate_all_tables(spark, folder).collect()}
+    counts = dict(duck(folder).sql("SELECT topic, count(*) FROM change_records GROUP BY topic").fetchall())
+    want = {t: counts.get(f"opsdb.{t}", 0) for t in ("storefront.orders", "storefront.products", "storefront.audit_events", "billing.invoices")}
+    assert got == want
