@@ -272,12 +272,6 @@ ranked AS (SELECT id, changes, CAST(rank() OVER (ORDER BY changes DESC) AS INTEG
 SELECT * FROM ranked WHERE rank <= 100
 """
 
-APPROX_HEAVY_HITTER_KEYS_SQL = """
-WITH keys AS (SELECT decode(key) AS key FROM change_records WHERE topic = 'opsdb.storefront.orders' AND key IS NOT NULL)
-SELECT key, count(*) AS approx_count FROM keys GROUP BY key
-HAVING count(*) >= 0.001 * (SELECT count(*) FROM keys)
-"""
-
 OFFSET_GAP_REPORT_SQL = """
 WITH positions AS (
   SELECT DISTINCT topic, "partition", "offset" FROM (

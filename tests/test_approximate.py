@@ -90,3 +90,26 @@ def test_heavy_hitters_bounds(spark, data_root):
             assert k not in got
     for k, c in got.items():
         assert abs(c - truth[k]) <= 0.0001 * n
+
+
+def test_heavy_hitters_bounds_with_small_summaries(spark):
+    from rowtide.operators.metrics import heavy_hitters
+
+    # Made-up keys: a few hot ones over a long tail, spread over partitions.
+    import random
+
+    rnd = random.Random(9)
+    keys = [f"hot{i}" for i in range(5) for _ in range(300 * (i + 1))] + [f"k{rnd.randint(0, 5000)}" for _ in range(20000)]
+    rnd.shuffle(keys)
+    n = len(keys)
+    truth = Counter(keys)
+    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(6)
+    share, error = 0.02, 0.002
+    got = {r["key"]: r["approx_count"] for r in heavy_hitters(df, share, error).collect()}
+    for k, c in truth.items():
+        if c >= share * n:
+            assert k in got
+        if c < (share - error) * n:
+            assert k not in got
+    for k, c in got.items():
+        assert truth[k] - error * n <= c <= truth[k]
