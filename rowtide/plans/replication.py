@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.functions.columns import stamp_ingestion
 from rowtide.functions.decode import decode_rows
@@ -137,9 +138,10 @@ def _expect_failure(query, marker: str) -> None:
     raise RuntimeError(f"expected the stream to fail with {marker}")
 
 
-def _batch_stamps(spark: SparkSession, work: str, batch_id: int) -> list:
-    rows = spark.read.parquet(f"{work}/warehouse").where(f"batch_id = {int(batch_id)}")
-    return sorted(r[0] for r in rows.select("inserted_at").distinct().collect())
+def _batch_stamps(spark: SparkSession, work: str, batch_id: int) -> tuple:
+    """Smallest and largest batch time of one stored batch (equal when the batch has one stamp)."""
+    rows = spark.read.parquet(f"{work}/warehouse").where(F.col("batch_id") == F.lit(int(batch_id)))
+    return tuple(rows.agg(F.min("inserted_at"), F.max("inserted_at")).first())
 
 
 def _committed_batches(spark: SparkSession, work: str) -> int:
