@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.bpe import decode_ids, encode_texts
 from rowtide.llm.common import read_table
+from rowtide.llm.fingerprints import compare_fingerprints, with_next_text
 from rowtide.llm.language import identify_languages, learn_profiles
 from rowtide.llm.packing import cut_pieces, pack_pieces
+from rowtide.llm.pivots import vector_components
 from rowtide.llm.toxicity import learn_toxicity, score_toxicity
 
 SEQUENCE_TOKENS = 2048
@@ -52,3 +54,25 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", (fold_of("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document, and compare it with an edited version and with the next document.
+
+    The edited version ends with the beginning of the next document, in
+    descending order of ids, instead of the document's own last half.
+    """
+    texts = with_next_text(read_table(spark, tables_dir, "documents"))
+    text, following = (F.coalesce(c, F.lit("")) for c in ("text", "next_text"))
+    n, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
+    texts = texts.select("doc_id", text.alias("text"), following.alias("next"))
+    texts = texts.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - half), F.substring("next", F.lit(1), half)))
+    id_and_size = F.struct("doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    compared = compare_fingerprints(texts.withColumn("document", id_and_size), "document", "text", ["edited", "next"])
+    return compared.select("document.*", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of at least 0.9; one vector of each component is kept."""
+    linked = vector_components(read_table(spark, tables_dir, "embeddings"), 0.9)
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
