@@ -11,8 +11,8 @@ the comparison is repeated with larger sketches.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from rowtide.llm.common import slices
 
 BASE_CELLS = 18
 HASHES = 3
+LONGEST_PARAGRAPH = 200
 GRID_CELLS = 65_536
-CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u8")])
 
 
 def mix(x: np.ndarray, salt: int) -> np.ndarray:
@@ -36,79 +36,127 @@ def mix(x: np.ndarray, salt: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def paragraph_digests(text: str) -> np.ndarray:
-    """A 64-bit digest of each paragraph; the second copy of a paragraph differs from the first, and so on."""
-    digests = np.array([xxhash.xxh3_64_intdigest(p) for p in paragraphs(text)], np.uint64)
-    order = np.argsort(digests, kind="stable")
-    ranked = digests[order]
-    starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else np.zeros(0, int)
-    copies = np.arange(len(ranked)) - np.repeat(starts, np.diff(np.append(starts, len(ranked))))
-    return mix(ranked ^ mix(copies.astype(np.uint64), 7), 5)
-
-
-def paragraphs(text: str) -> Iterator[str]:
-    """Lines of ``text``, cut after sentences and after 24 words where none ends."""
-    for line in text.split("\n"):
-        for sentence in re.split(r"(?<=[.!?]) ", line):
-            words = sentence.split()
-            for start in range(0, len(words), 24):
-                yield " ".join(words[start : start + 24])
-
-
-class Sketch:
-    """An invertible Bloom lookup sketch of a set of digests."""
+def paragraphs(text: str) -> list[str]:
+    """Lines of ``text``, cut after sentences and after 200 characters where none ends."""
+    found = []
+    for end in ".!?":
+        text = text.replace(end + " ", end + "\n")
+    for part in text.split("\n"):
+        if len(part) <= LONGEST_PARAGRAPH:
+            found.append(part)
+        else:
+            found.extend(part[i : i + LONGEST_PARAGRAPH] for i in range(0, len(part), LONGEST_PARAGRAPH))
+    return found if text else []
+
+
+@dataclass
+class Digests:
+    """Paragraph digests of several texts: which text each belongs to, and its 64-bit value."""
+
+    texts: int
+    owner: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Digests:
+        """The second copy of a paragraph in a text has another digest than the first, and so on."""
+        lists = [[xxhash.xxh3_64_intdigest(p) for p in paragraphs(t)] for t in texts]
+        owner = np.repeat(np.arange(len(texts)), [len(x) for x in lists])
+        value = np.array([v for x in lists for v in x], np.uint64)
+        order = np.lexsort((value, owner))
+        owner, value = owner[order], value[order]
+        first = np.ones(len(value), bool)
+        first[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
+        place = np.arange(len(value))
+        copies = place - np.maximum.accumulate(np.where(first, place, 0))
+        return cls(len(texts), owner, mix(value ^ mix(copies.astype(np.uint64), 7), 5))
+
+    def counts(self) -> np.ndarray:
+        return np.bincount(self.owner, minlength=self.texts)
+
+
+class Sketches:
+    """Invertible Bloom lookup sketches of several texts, built and peeled together.
+
+    ``part`` is the number of cells that each hash function has in a text's sketch.
+    """
 
-    def __init__(self, digests: np.ndarray, cells: int):
-        self.cells = np.zeros(cells, CELL)
-        self.add(digests, np.ones(len(digests), np.int32))
+    def __init__(self, part: np.ndarray):
+        self.part = part
+        self.start = np.concatenate([[0], np.cumsum(part * HASHES)])
+        self.count = np.zeros(self.start[-1], np.int32)
+        self.digests = np.zeros(self.start[-1], np.uint64)
+        self.checks = np.zeros(self.start[-1], np.uint64)
 
-    def add(self, digests: np.ndarray, signs: np.ndarray) -> None:
-        part = len(self.cells) // HASHES
-        checks = mix(digests, 1)
+    def add(self, owner: np.ndarray, value: np.ndarray, signs: np.ndarray) -> None:
+        checks, part = mix(value, 1), self.part[owner]
         for i in range(HASHES):
-            at = (mix(digests, 2 + i) % np.uint64(part)).astype(np.int64) + i * part
-            np.add.at(self.cells["count"], at, signs)
-            np.bitwise_xor.at(self.cells["digests"], at, digests)
-            np.bitwise_xor.at(self.cells["checks"], at, checks)
-
-    def text(self) -> str:
-        return base64.b64encode(self.cells.tobytes()).decode()
-
-    def minus(self, other: Sketch) -> tuple[np.ndarray, np.ndarray] | None:
-        """Digests only here and digests only in ``other``; None if the sketches are too small to tell."""
-        rest = Sketch(np.zeros(0, np.uint64), len(self.cells))
-        rest.cells["count"] = self.cells["count"] - other.cells["count"]
-        for f in ("digests", "checks"):
-            rest.cells[f] = self.cells[f] ^ other.cells[f]
-        found = [], []
+            at = self.start[owner] + i * part + (mix(value, 2 + i) % part.astype(np.uint64)).astype(np.int64)
+            np.add.at(self.count, at, signs)
+            np.bitwise_xor.at(self.digests, at, value)
+            np.bitwise_xor.at(self.checks, at, checks)
+
+    @classmethod
+    def of(cls, digests: Digests, part: np.ndarray) -> Sketches:
+        made = cls(part)
+        made.add(digests.owner, digests.value, np.ones(len(digests.value), np.int32))
+        return made
+
+    def packed(self) -> list[str]:
+        """Each text's cells as printable characters."""
+        cells = [x.astype(kind).view(np.uint8).reshape(len(x), -1) for x, kind in ((self.count, "<i4"), (self.digests, "<u8"), (self.checks, "<u8"))]
+        rows = np.hstack(cells)
+        return [base64.b64encode(rows[a:b].tobytes()).decode() for a, b in zip(self.start[:-1], self.start[1:], strict=True)]
+
+    def minus(self, other: Sketches) -> Sketches:
+        rest = Sketches(self.part)
+        rest.count = self.count - other.count
+        rest.digests, rest.checks = self.digests ^ other.digests, self.checks ^ other.checks
+        return rest
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Texts, digests and signs of all recovered entries, and which texts are recovered whole."""
+        of_cell = np.repeat(np.arange(len(self.part)), self.part * HASHES)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32))]
         while True:
-            c = rest.cells
-            pure = c[(np.abs(c["count"]) == 1) & (c["checks"] == mix(c["digests"], 1))]
-            if not len(pure):
+            at = np.flatnonzero(np.abs(self.count) == 1)
+            at = at[self.checks[at] == mix(self.digests[at], 1)]
+            if not len(at):
                 break
-            digests, first = np.unique(pure["digests"], return_index=True)
-            signs = pure["count"][first]
-            found[0].append(digests[signs > 0]), found[1].append(digests[signs < 0])
-            rest.add(digests, -signs)
-        if rest.cells["count"].any() or rest.cells["digests"].any():
-            return None
-        return tuple(np.concatenate([np.zeros(0, np.uint64), *x]) for x in found)
-
+            # One digest may be alone in several cells of its text.
+            at = at[np.unique(self.digests[at] ^ mix(of_cell[at].astype(np.uint64), 9), return_index=True)[1]]
+            found.append((of_cell[at], self.digests[at], self.count[at]))
+            self.add(of_cell[at], found[-1][1], -found[-1][2])
+        left = np.bincount(of_cell[(self.count != 0) | (self.digests != 0)], minlength=len(self.part))
+        return *(np.concatenate(x) for x in zip(*found, strict=True)), left == 0
 
-def differing_digests(a: np.ndarray, b: np.ndarray, cells: int = BASE_CELLS) -> tuple[np.ndarray, np.ndarray]:
-    """Paragraph digests only in ``a`` and only in ``b``, from sketches as large as it takes."""
-    while True:
-        found = Sketch(a, cells).minus(Sketch(b, cells))
-        if found is not None:
-            return found
-        cells *= 4
 
+def differing_digests(a: Digests, b: Digests) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the texts in ``a`` and ``b`` do not share, pair by pair: text numbers, digests, and 1 for ``a`` or -1 for ``b``.
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """The share of paragraphs that two texts have in common; 1 for two texts without any."""
-    if not len(a) + len(b):
-        return 1.0
-    return 1 - sum(map(len, differing_digests(a, b))) / (len(a) + len(b))
+    Pairs whose small sketches do not give all their differences are compared
+    again with sketches large enough for all their paragraphs, and with twice
+    as many cells if that should fail.
+    """
+    part = np.full(a.texts, BASE_CELLS // HASHES)
+    open_, found = np.ones(a.texts, bool), []
+    while open_.any():
+        number = np.cumsum(open_) - 1
+        chosen = [Digests(int(open_.sum()), number[d.owner[keep]], d.value[keep]) for d in (a, b) for keep in [open_[d.owner]]]
+        texts = np.flatnonzero(open_)
+        owner, value, sign, whole = Sketches.of(chosen[0], part[texts]).minus(Sketches.of(chosen[1], part[texts])).peel()
+        keep = whole[owner]
+        found.append((texts[owner[keep]], value[keep], sign[keep]))
+        open_[texts[whole]] = False
+        part = np.maximum(part * 2, (a.counts() + b.counts()) * 2 // HASHES + 4)
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
+
+
+def likeness(a: Digests, b: Digests) -> np.ndarray:
+    """The share of paragraphs that two texts have in common, pair by pair; 1 for two texts without any."""
+    total = a.counts() + b.counts()
+    differing = np.bincount(differing_digests(a, b)[0], minlength=a.texts)
+    return 1 - differing / np.maximum(total, 1)
 
 
 def compare_fingerprints(texts: DataFrame, id_col: str, text_col: str, others: list[str]) -> DataFrame:
@@ -122,14 +170,12 @@ def compare_fingerprints(texts: DataFrame, id_col: str, text_col: str, others: l
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            columns = [[] for _ in names]
-            for text, *rest in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-                own = paragraph_digests(text or "")
-                columns[0].append(Sketch(own, BASE_CELLS).text())
-                for i, other in enumerate(rest):
-                    theirs = paragraph_digests(other or "")
-                    columns[1 + 2 * i].append(Sketch(theirs, BASE_CELLS).text())
-                    columns[2 + 2 * i].append(likeness(own, theirs))
+            digests = [Digests.of([t or "" for t in c.to_pylist()]) for c in batch.columns[1:]]
+            base = np.full(batch.num_rows, BASE_CELLS // HASHES)
+            prints = [Sketches.of(d, base).packed() for d in digests]
+            columns = [prints[0]]
+            for own, theirs in zip(prints[1:], digests[1:], strict=True):
+                columns += [own, likeness(digests[0], theirs)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names=[id_col, *names])
 
     rows = texts.select(id_col, text_col, *others)
