@@ -39,3 +39,11 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+
+
+def join_checked(rows: DataFrame, small: DataFrame, on: list[str], how: str = "inner", most: int = 500_000) -> DataFrame:
+    """Join that sends ``small`` to every task if it has at most ``most`` rows, and shuffles both sides beyond.
+
+    ``small`` is counted first, so pass a table that is already written.
+    """
+    return rows.join(F.broadcast(small) if small.count() <= most else small, on, how)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,19 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         links = cut_lineage(_small_star(_large_star(links)))
     centres = links.select(F.col("v").alias("node")).distinct()
     return links.toDF("node", "component").unionByName(centres.withColumn("component", F.col("node")))
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs (row, column) of a linked matrix that keep its connected parts together."""
+    n, m = linked.shape
+    label, forest = np.arange(n + m), []
+    while True:
+        open_ = linked & (label[:n, None] != label[None, n:])
+        rows = np.flatnonzero(open_.any(axis=1))
+        if not len(rows):
+            return forest
+        for r, c in zip(rows.tolist(), open_[rows].argmax(axis=1).tolist(), strict=True):
+            a, b = label[r], label[n + c]
+            if a != b:
+                forest.append((r, c))
+                label[label == max(a, b)] = min(a, b)

@@ -9,8 +9,10 @@ from rowtide.llm.bpe import decode_ids, encode_texts
 from rowtide.llm.common import read_table
 from rowtide.llm.fingerprints import compare_fingerprints, with_next_text
 from rowtide.llm.language import identify_languages, learn_profiles
+from rowtide.llm.ngram_join import near_duplicate_groups
 from rowtide.llm.packing import cut_pieces, pack_pieces
 from rowtide.llm.pivots import vector_components
+from rowtide.llm.repeats import remove_repeats
 from rowtide.llm.toxicity import learn_toxicity, score_toxicity
 
 SEQUENCE_TOKENS = 2048
@@ -76,3 +78,22 @@ def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of at least 0.9; one vector of each component is kept."""
     linked = vector_components(read_table(spark, tables_dir, "embeddings"), 0.9)
     return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word n-grams have at least 90% of their union in common."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every passage of 400 bytes or more that occurs more than once; sizes and digests of what is left."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents"), 400)
+    spans = F.coalesce("spans", F.array())
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return left.select(
+        "doc_id",
+        (F.length("kept") + F.coalesce(removed, F.lit(0))).cast("long").alias("n_bytes"),
+        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

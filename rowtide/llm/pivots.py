@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.common import bounded_sample, cut_lineage
-from rowtide.llm.components import connected_components
+from rowtide.llm.components import connected_components, spanning_links
 
 BLOCK_ROWS = 1024
 NEAREST = 12
@@ -40,22 +40,6 @@ def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
     return vectors[chosen]
 
 
-def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs (row, column) of a linked matrix that keep its connected parts together."""
-    n, m = linked.shape
-    label, forest = np.arange(n + m), []
-    while True:
-        open_ = linked & (label[:n, None] != label[None, n:])
-        rows = np.flatnonzero(open_.any(axis=1))
-        if not len(rows):
-            return forest
-        for r, c in zip(rows.tolist(), open_[rows].argmax(axis=1).tolist(), strict=True):
-            a, b = label[r], label[n + c]
-            if a != b:
-                forest.append((r, c))
-                label[label == max(a, b)] = min(a, b)
-
-
 def vector_components(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding", pivots: int | None = None) -> DataFrame:
     """Rows ``(id_col, n_links, component_id)``, one for each row of ``vectors``.
 
