@@ -23,7 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from rowtide.llm.common import slices
+from rowtide.llm.common import keyed_schema, slices
 
 # The split pattern of byte-level BPE vocabularies.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,7 +130,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[id_col, "ids"])
 
     rows = docs.select(id_col, text_col)
-    return rows.mapInArrow(encode, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(encode, keyed_schema(rows, "ids binary"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -147,4 +147,4 @@ def decode_ids(encoded: DataFrame, tokenizer: str | None = None, id_col: str = "
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], names=[id_col, "ids", "decoded"])
 
     rows = encoded.select(id_col, ids_col)
-    return rows.mapInArrow(decode, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, ids binary, decoded string")
+    return rows.mapInArrow(decode, keyed_schema(rows, "ids binary, decoded string"))

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.session import checkpoint_root
 
@@ -47,3 +48,8 @@ def join_checked(rows: DataFrame, small: DataFrame, on: list[str], how: str = "i
     ``small`` is counted first, so pass a table that is already written.
     """
     return rows.join(F.broadcast(small) if small.count() <= most else small, on, how)
+
+
+def keyed_schema(rows: DataFrame, others: str) -> StructType:
+    """The first column of ``rows`` as it is, followed by the columns that ``others`` declares."""
+    return StructType([rows.schema[0], *StructType.fromDDL(others)])

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import slices
+from rowtide.llm.common import keyed_schema, slices
 
 BASE_CELLS = 18
 HASHES = 3
@@ -180,7 +180,7 @@ def compare_fingerprints(texts: DataFrame, id_col: str, text_col: str, others: l
 
     rows = texts.select(id_col, text_col, *others)
     kinds = [f"`{n}` {'double' if n.startswith('near_') else 'string'}" for n in names]
-    return rows.mapInArrow(compare, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, {', '.join(kinds)}")
+    return rows.mapInArrow(compare, keyed_schema(rows, ", ".join(kinds)))
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_rows: int = 4_000) -> DataFrame:

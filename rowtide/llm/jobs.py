@@ -9,6 +9,7 @@ from rowtide.llm.bpe import decode_ids, encode_texts
 from rowtide.llm.common import read_table
 from rowtide.llm.fingerprints import compare_fingerprints, with_next_text
 from rowtide.llm.language import identify_languages, learn_profiles
+from rowtide.llm.lm_scores import score_texts
 from rowtide.llm.ngram_join import near_duplicate_groups
 from rowtide.llm.packing import cut_pieces, pack_pieces
 from rowtide.llm.pivots import vector_components
@@ -97,3 +98,9 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def score_document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language model scores of every document under the counts of all others; low means per word are unusual text."""
+    scored = score_texts(read_table(spark, tables_dir, "documents"))
+    return scored.withColumn("mean_log_score", F.col("log_score") / F.nullif("n_words", F.lit(0)))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import bounded_sample, slices
+from rowtide.llm.common import bounded_sample, keyed_schema, slices
 
 DIMENSIONS = 512
 SYMBOLS = 32
@@ -130,5 +130,4 @@ def identify_languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_i
             yield pa.RecordBatch.from_arrays(columns, names=[id_col, "lang_pred", "score", "likeness"])
 
     rows = docs.select(id_col, text_col)
-    kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(identify, f"`{id_col}` {kind}, lang_pred string, score double, likeness double")
+    return rows.mapInArrow(identify, keyed_schema(rows, "lang_pred string, score double, likeness double"))

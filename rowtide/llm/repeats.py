@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import cut_lineage, join_checked, slices
+from rowtide.llm.common import cut_lineage, join_checked, keyed_schema, slices
 from rowtide.llm.shingles import _powers, mix
 
 GRAM = 8
@@ -185,5 +185,5 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                 kept.append(b"".join([*parts, text[end:]]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(kept, pa.binary())], names=[id_col, "spans", "kept"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return joined.mapInArrow(remove, f"`{id_col}` {kind}, spans array<struct<start:bigint,end:bigint>>, kept binary")
+    joined = joined.withColumnRenamed("id", id_col)
+    return joined.mapInArrow(remove, keyed_schema(joined, "spans array<struct<start:bigint,end:bigint>>, kept binary"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import bounded_sample, cut_lineage, slices
+from rowtide.llm.common import bounded_sample, cut_lineage, keyed_schema, slices
 
 # Letters of Cyrillic and Greek that look like the Latin letter beside them.
 HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁɡαεικνορτυχ", "abekmhopctyxijsdgaeikvoptux", strict=True))
@@ -179,4 +179,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), scores], names=[id_col, "score"])
 
     rows = docs.select(id_col, text_col)
-    return rows.mapInArrow(score, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, score double")
+    return rows.mapInArrow(score, keyed_schema(rows, "score double"))
