@@ -14,12 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.llm.hash_counts import Items, count_in_corpus, in_blocks
 from rowtide.llm.shingles import mix, word_hashes
 
 ORDER = 3
-BLOCK_BYTES = 4_000_000
-RANGE_BYTES = 8_000_000
-LOW_BITS = np.uint64(40)
 
 
 def sequences(hashes: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
@@ -33,18 +31,6 @@ def sequences(hashes: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def planes(numbers: np.ndarray, size: int) -> bytes:
-    """The low ``size`` bytes of each number, first bytes first, which compresses well."""
-    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
-
-
-def from_planes(data: bytes, size: int) -> np.ndarray:
-    columns = np.frombuffer(data, np.uint8).reshape(size, -1)
-    wide = np.zeros((columns.shape[1], 8), np.uint8)
-    wide[:, :size] = columns.T
-    return wide.view("<u8").ravel()
-
-
 def backoff_logs(totals: list[np.ndarray], own: list[np.ndarray], owner: np.ndarray, alpha: float, words: float) -> np.ndarray:
     """The natural logarithm of each word's score, from counts of the sequences that end at it."""
     left = [np.maximum(t - o, 0) for t, o in zip(totals, own, strict=True)]
@@ -65,57 +51,22 @@ def score_texts(docs: DataFrame, alpha: float = 0.4, id_col: str = "doc_id", tex
     text holds counts as half an occurrence.  Null and empty texts have no
     words and score 0.  Copies of a text count as other texts.
     """
-    text = F.coalesce(text_col, F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    size, spaces = rows.agg(F.sum(F.octet_length("text")), F.sum(F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1)).first()
-    words, blocks, ranges = float(spaces or 1), (size or 0) // BLOCK_BYTES + 1, (size or 0) // RANGE_BYTES + 1
-    # Copies of one text and rows of one id are spread too.
-    texts = rows.withColumn("block", F.pmod(F.xxhash64("id", F.length("text"), F.substring("text", -40, 40)), F.lit(blocks)))
-
-    def count(block: pa.Table):
-        hashes, owner = word_hashes(block["text"].to_pylist())
-        found = sequences(hashes, owner)
-        distinct, place, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        counts[distinct == 0] = 0
-        # A range takes the hashes with one remainder and keeps 40 other bits of each.
-        part = (distinct >> LOW_BITS) % np.uint64(ranges)
-        short = distinct & ((np.uint64(1) << LOW_BITS) - np.uint64(1))
-        order = np.lexsort((short, part))
-        return owner, place.reshape(ORDER, -1), counts, short, order, np.searchsorted(part[order], np.arange(ranges + 1))
-
-    def send(block: pa.Table) -> pa.Table:
-        _, _, counts, short, order, edges = count(block)
-        parts = [order[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        return pa.table({
-            "range": pa.array(np.arange(ranges)), "block": pa.array([block["block"][0].as_py()] * ranges, pa.int64()),
-            "sequences": pa.array([planes(short[p], 5) for p in parts], pa.binary()),
-            "counts": pa.array([planes(counts[p], 4) for p in parts], pa.binary()),
-        })
-
-    def total(part: pa.Table) -> pa.Table:
-        lists = [from_planes(s, 5) for s in part["sequences"].to_pylist()]
-        counts = np.concatenate([from_planes(c, 4) for c in part["counts"].to_pylist()])
-        _, place = np.unique(np.concatenate(lists), return_inverse=True)
-        sums = np.bincount(place, weights=counts)[place] if len(place) else np.zeros(0)
-        ends = np.cumsum([len(x) for x in lists])
-        totals = [planes(np.minimum(x, 2**32 - 1).astype(np.uint64), 4) for x in np.split(sums, ends[:-1])]
-        return pa.table({"block": part["block"], "range": part["range"], "totals": pa.array(totals, pa.binary())})
+    texts, ranges = in_blocks(docs, id_col, text_col)
+    words = float(texts.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1)).first()[0] or 1)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        owner, place, _, _, order, _ = count(block)
-        parts = dict(zip(answers["range"].to_pylist(), answers["totals"].to_pylist(), strict=True))
-        totals = np.zeros(len(order))
-        totals[order] = np.concatenate([from_planes(parts[i], 4) for i in range(ranges)])
-        own = []
-        for p in place:
-            _, at, n = np.unique(owner * np.int64(len(order) + 1) + p, return_inverse=True, return_counts=True)
+        hashes, owner = word_hashes(block["text"].to_pylist())
+        items = Items(np.concatenate(sequences(hashes, owner)), ranges)
+        totals, own = items.corpus_counts(answers).reshape(ORDER, -1), []
+        for place in items.place.reshape(ORDER, -1):
+            _, at, n = np.unique(owner * np.int64(len(items.order) + 1) + place, return_inverse=True, return_counts=True)
             own.append(n[at])
-        logs = backoff_logs([totals[p] for p in place], own, owner, alpha, words)
+        logs = backoff_logs(list(totals), own, owner, alpha, words)
         n = np.bincount(owner, minlength=len(block))
-        return pa.table({"id": block["id"], "n_words": pa.array(n, pa.int64()), "log_score": pa.array(np.bincount(owner, weights=logs, minlength=len(block)), pa.float64())})
+        total = np.bincount(owner, weights=logs, minlength=len(block))
+        return pa.table({"id": block["id"], "n_words": pa.array(n, pa.int64()), "log_score": pa.array(total, pa.float64())})
 
-    kind = rows.schema["id"].dataType.simpleString()
-    sent = texts.groupBy("block").applyInArrow(send, "range long, block long, sequences binary, counts binary")
-    answers = sent.groupBy("range").applyInArrow(total, "block long, range long, totals binary")
-    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"id {kind}, n_words long, log_score double")
+    kind = texts.schema["id"].dataType.simpleString()
+    counts = count_in_corpus(texts, lambda block: np.concatenate(sequences(*word_hashes(block))), ranges)
+    scored = texts.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, f"id {kind}, n_words long, log_score double")
     return scored.withColumnRenamed("id", id_col)

@@ -13,48 +13,32 @@ never become rows: a pair of blocks returns a spanning forest of its links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import cut_lineage, slices
+from rowtide.llm.common import cut_lineage
 from rowtide.llm.components import connected_components, spanning_links
+from rowtide.llm.hash_counts import Items, count_in_corpus, in_blocks
 from rowtide.llm.shingles import Shingles, mix, shingle_sets
 
-RARITY_CELLS = 1 << 18
 BLOCK_ROWS = 512
 RANGES = 16
 COLUMNS = 4096
 
 
-def rarity(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
-    """How many texts hold n-grams of each cell; an n-gram's cell is its hash modulo the number of cells."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RARITY_CELLS, np.int64)
-        for batch in slices(batches):
-            value = shingle_sets([t or "" for t in batch.column(0).to_pylist()], words).value
-            total += np.bincount((value % np.uint64(RARITY_CELLS)).astype(np.int64), minlength=RARITY_CELLS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["cell", "n"])
-
-    # At most one row for each cell reaches the driver.
-    cells = docs.select(text_col).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(RARITY_CELLS, np.int64)
-    table[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return table
+def prefixes(sets: Shingles, texts: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The rarest n-grams of each set: as many as it may lack in a similar one, and one more.
 
-
-def prefixes(sets: Shingles, table: np.ndarray, percent: int) -> list[np.ndarray]:
-    """The rarest n-grams of each set: as many as it may lack in a similar one, and one more."""
-    order = np.lexsort((sets.value, table[(sets.value % np.uint64(len(table))).astype(np.int64)], sets.owner))
-    ranked = sets.value[order].view(np.int64)
-    ends = np.cumsum(sets.counts)
-    sizes = sets.counts - (sets.counts * percent + 99) // 100 + 1
-    return [ranked[end - n : end - n + size] if n else ranked[:0] for end, n, size in zip(ends, sets.counts, sizes, strict=True)]
+    ``texts`` counts the texts that hold each n-gram.  Those of a single text
+    come first in the order and are left out, as no other text can meet there.
+    """
+    order = np.lexsort((sets.value, texts, sets.owner))
+    ranked, shared = sets.value[order].view(np.int64), texts[order] > 1
+    starts = np.cumsum(sets.counts) - sets.counts
+    sizes = np.where(sets.counts > 0, sets.counts - (sets.counts * percent + 99) // 100 + 1, 0)
+    return [ranked[a : a + n][shared[a : a + n]] for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
 
 
 def similar(sets: Shingles, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -92,24 +76,26 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     link with nothing.  Rows may repeat and ids may be null.  N-grams are
     compared by 64-bit hashes.
     """
-    table = docs.sparkSession.sparkContext.broadcast(rarity(docs, text_col, words))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = shingle_sets([t or "" for t in batch.column(2).to_pylist()], words)
-            digest = np.zeros((2, batch.num_rows), np.uint64)
-            for i in range(2):
-                np.add.at(digest[i], sets.owner, mix(sets.value, 21 + i))
-            columns = [
-                batch.column(0), batch.column(1), pa.array(sets.counts, pa.int64()),
-                *(pa.array(d.view(np.int64)) for d in digest),
-                pa.array(prefixes(sets, table.value, percent), pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "n", "set_a", "set_b", "prefix"])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    described = cut_lineage(rows.mapInArrow(describe, f"id {kind}, text_hash long, n long, set_a long, set_b long, prefix array<long>"))
+    texts, ranges = in_blocks(docs, id_col, text_col)
+
+    def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sets = shingle_sets(block["text"].to_pylist(), words)
+        digest = np.zeros((2, len(block)), np.uint64)
+        for i in range(2):
+            np.add.at(digest[i], sets.owner, mix(sets.value, 21 + i))
+        rare = prefixes(sets, Items(sets.value, ranges).corpus_counts(answers), percent)
+        return pa.table({
+            "id": block["id"], "text_hash": block["text_hash"], "n": pa.array(sets.counts, pa.int64()),
+            "set_a": pa.array(digest[0].view(np.int64)), "set_b": pa.array(digest[1].view(np.int64)), "prefix": pa.array(rare, pa.list_(pa.int64())),
+        })
+
+    kind = texts.schema["id"].dataType.simpleString()
+    rows = texts.withColumn("text_hash", F.xxhash64("text"))
+    counts = count_in_corpus(rows, lambda block: shingle_sets(block, words).value, ranges)
+    described = cut_lineage(rows.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        describe, f"id {kind}, text_hash long, n long, set_a long, set_b long, prefix array<long>"
+    ))
+    rows = rows.drop("block")
 
     same = ["n", "set_a", "set_b"]
     of_set = described.where("n > 0").groupBy(*same).agg(F.min(F.struct("id", "text_hash")).alias("sample"), F.min("id").alias("least_id"))
