@@ -27,7 +27,7 @@ from rowtide.llm.common import keyed_schema, slices
 
 # The split pattern of byte-level BPE vocabularies.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
 MAX_WORD_CHARS = 64
 
 

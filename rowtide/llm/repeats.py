@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.common import cut_lineage, join_checked, keyed_schema, slices
-from rowtide.llm.shingles import _powers, mix
+from rowtide.llm.shingles import mix, substring_hashes
 
 GRAM = 8
 BLOCK_BYTES = 3_000_000
 RANGE_STRINGS = 2_000_000
 PLACE_BITS = 28
+LETTERS = mix(np.arange(256, dtype=np.uint64), 5)
 
 
 def cut_points(data: np.ndarray, width: int) -> np.ndarray:
@@ -55,15 +56,7 @@ def phrases(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     cuts = cut_points(data, (length - GRAM) // 2 - 4)
     if len(cuts) < 2:
         return cuts[:0], np.zeros(0, np.uint64)
-    return cuts[:-1], substring_hashes(data, cuts[:-1], cuts[1:])
-
-
-def substring_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``data[start:end]``."""
-    powers, inverse = _powers(1 << max(16, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(mix(np.arange(256, dtype=np.uint64), 5)[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts], 6)
+    return cuts[:-1], substring_hashes(data, LETTERS, cuts[:-1], cuts[1:])
 
 
 def suspects(text: bytes, repeated: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +68,7 @@ def suspects(text: bytes, repeated: np.ndarray, length: int) -> tuple[np.ndarray
     # The phrase that begins last before the middle lies whole inside the string.
     middle = np.searchsorted(starts, places + length // 2, "right") - 1
     places = places[(middle >= 0) & np.isin(hashes, repeated)[middle]]
-    return places, substring_hashes(np.frombuffer(text, np.uint8), places, places + length)
+    return places, substring_hashes(np.frombuffer(text, np.uint8), LETTERS, places, places + length)
 
 
 def covered(places: np.ndarray, length: int) -> list[dict[str, int]]:

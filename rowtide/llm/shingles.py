@@ -18,18 +18,33 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+STEP = 4096
+
+
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2**64, and those of its inverse."""
-    inverse = np.uint64(pow(int(BASE), -1, 2**64))
+def _tables(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to 4095 of ``base`` modulo 2**64, and those of its 4096th power."""
     made = []
-    for base in (BASE, inverse):
-        factors = np.full(size, base, np.uint64)
+    for b in (base, pow(base, STEP, 2**64)):
+        factors = np.full(STEP * (1 if b == base else 16), b, np.uint64)
         factors[0] = 1
         made.append(np.multiply.accumulate(factors))
     return tuple(made)
 
 
+def powers(exponents: np.ndarray, inverse: bool = False) -> np.ndarray:
+    """Powers of an odd number modulo 2**64, or of its inverse, from two small tables (exponents below 2**28)."""
+    low, high = _tables(pow(int(BASE), -1, 2**64) if inverse else int(BASE))
+    return low[exponents % STEP] * high[exponents // STEP]
+
+
+def substring_hashes(data: np.ndarray, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]``; ``letters`` gives each byte's value."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(letters[data] * powers(np.arange(len(data))), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(starts, inverse=True))
+
+
 @dataclass
 class Shingles:
     """Distinct shingle hashes, sorted by text and value, and how many each text has."""
@@ -53,11 +68,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
     letters = mix(np.arange(256, dtype=np.uint64), 3)
     letters[65:91] = letters[97:123]
-    size = 1 << int(len(data)).bit_length()
-    powers, inverse = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(letters[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(ends_of_texts, starts, "right")
+    return substring_hashes(data, letters, starts, ends), np.searchsorted(ends_of_texts, starts, "right")
 
 
 def shingle_sets(texts: list[str], words: int) -> Shingles:
