@@ -8,7 +8,6 @@ from rowtide.functions.columns import (
     normalise_status,
     parse_timestamp,
     stamp_ingestion,
-    to_decimal,
     typed_value,
     utc_day,
     utc_hour,
@@ -38,7 +37,6 @@ __all__ = [
     "parse_timestamp",
     "present_fields",
     "stamp_ingestion",
-    "to_decimal",
     "typed_value",
     "utc_day",
     "utc_hour",

@@ -20,19 +20,34 @@ def message_text(c: str | Column = "value") -> Column:
     return col.cast("string")
 
 
+def _only_object(text: Column, element_type: str) -> Column:
+    """The text parsed as ``element_type`` if it is exactly one JSON object, else NULL.
+
+    A JSON parser stops after the first value and ignores what follows.  The
+    text is therefore parsed as the first of two array elements: anything
+    before, after or missing in the object changes their number.
+    """
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"ARRAY<{element_type}>", {"allowSingleQuotes": "false"})
+    return F.get(F.get(F.filter(F.array(whole), lambda a: F.size(a) == 2), F.lit(0)), F.lit(0))
+
+
+def parse_object(text: Column, fields_ddl: str) -> Column:
+    """One JSON object as a struct of the given fields; NULL for any other text."""
+    return _only_object(text, f"STRUCT<{fields_ddl}>")
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is a well-formed JSON object (not an array, scalar or junk)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is exactly one well-formed JSON object (not an array, scalar or junk)."""
+    return _only_object(text, "MAP<STRING, STRING>").isNotNull()
 
 
-def to_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:
-    """Exact money from a JSON number: half-up rounding, NULL when it does not fit."""
-    return c.try_cast(f"decimal({precision},{scale})")
+# A full ISO-8601 date and time with a zone.
+ISO_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)\s*$"
 
 
 def parse_timestamp(c: Column) -> Column:
-    """ISO-8601 text to an instant; NULL when the text is not a timestamp."""
-    return F.try_to_timestamp(c)
+    """ISO-8601 text with a zone to an instant; NULL for numbers, bare dates or times, and text without a zone."""
+    return F.try_to_timestamp(F.when(c.rlike(ISO_INSTANT), c))
 
 
 def cents_to_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import message_text, typed_value
+from rowtide.functions.columns import message_text, parse_object, typed_value
 from rowtide.spec import WIRE_TYPES, TableSpec
 
 # Metadata the capture service attaches to every full change envelope.
@@ -38,7 +38,7 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
 
 def decode_rows(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat messages to typed rows of ``spec``, one per record, keeping ``keep`` columns."""
-    msg = F.from_json(message_text("value"), spec.wire_ddl())
+    msg = parse_object(message_text("value"), spec.wire_ddl())
     parsed = with_parsed(records.select(*keep, "value"), msg, "_m")
     return parsed.select(*keep, *[typed_value(F.col("_m")[f.name], f) for f in spec.fields])
 
@@ -57,7 +57,7 @@ def parse_envelopes(records: DataFrame, spec: TableSpec) -> DataFrame:
     time ``source_ts_ms`` and ``id``: the key of the changed row, taken from
     the after image, or from the before image for deletes.
     """
-    env = F.from_json(message_text("value"), envelope_ddl(spec))
+    env = parse_object(message_text("value"), envelope_ddl(spec))
     key = spec.key[0] if spec.key else spec.fields[0].name
     parsed = with_parsed(records, env, "_env")
     out = parsed.select(
@@ -85,4 +85,4 @@ def decode_envelopes(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def present_fields(text: Column, spec: TableSpec) -> Column:
     """Each spec field as raw JSON text: non-NULL when present with a non-null value."""
-    return F.from_json(text, ", ".join(f"`{f.name}` STRING" for f in spec.fields))
+    return parse_object(text, ", ".join(f"`{f.name}` STRING" for f in spec.fields))

@@ -55,39 +55,20 @@ def insert_rows(table: DataFrame, requests: DataFrame, order_by: str, key: str =
     return table.unionByName(numbered.select(*cols))
 
 
-# Value domains of the shop's load-test orders: the product catalogue and the
-# order statuses, in the order the catalogue lists them.
-LOAD_TEST_PRODUCTS = (
-    "Industrial Sensor A1", "Industrial Sensor B2", "Vibration Monitor X",
-    "Thermal Camera", "Pressure Valve", "Gateway Controller",
-    "Humidity Sensor", "Edge Data Logger", "Smart Relay Module",
-    "Industrial Camera", "Flow Meter", "Temperature Probe",
-    "Industrial Router", "Voltage Monitor", "Motor Health Sensor",
-)
-LOAD_TEST_STATUSES = ("ACTIVE", "PENDING", "SHIPPED", "CANCELLED")
-FIRST_CUSTOMER = 106
-
-
-def _pick(seed: int, salt: int, k: int):
-    return F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(salt)), F.lit(k))
-
-
-def generate_orders(spark, n: int, seed: int = 0, partitions: int | None = None) -> DataFrame:
-    """An ``n``-row table of order inserts for load tests, generated in parallel.
-
-    Rows carry ``customer_id`` from 106 upward, a product drawn uniformly from
-    the catalogue, a price from 20.00 to 1020.00 in whole cents and one of
-    four statuses.  Draws hash the row number with the seed instead of using
-    ``rand()``, so the same (n, seed) gives the same rows however the range is
-    partitioned.
+def generate_orders(orders: DataFrame, at: str, factor: int = 10, seed: int = 0) -> DataFrame:
+    """A table ``factor`` times as large as ``orders``, with each column's values drawn from its rows.
+
+    Ids run from 1 without gaps and ``created_at`` is ``at`` in every row.
+    The columns are drawn independently, so values keep their frequencies but
+    not their combinations.  A draw hashes the new id, the column and the
+    seed, and the source rows are numbered in the order of their ids, so the
+    same seed and rows give the same table however they are stored.
     """
-    rows = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
-    products = F.array(*[F.lit(p) for p in LOAD_TEST_PRODUCTS])
-    statuses = F.array(*[F.lit(s) for s in LOAD_TEST_STATUSES])
-    cents = F.lit(2000) + _pick(seed, 3, 100001)
-    return rows.select(
-        (F.lit(FIRST_CUSTOMER) + F.col("id")).cast("int").alias("customer_id"),
-        F.element_at(products, (_pick(seed, 1, len(LOAD_TEST_PRODUCTS)) + 1).cast("int")).alias("product_name"),
-        (cents.cast("decimal(12,0)") / F.lit(100)).cast("decimal(10,2)").alias("price"),
-        F.element_at(statuses, (_pick(seed, 2, len(LOAD_TEST_STATUSES)) + 1).cast("int")).alias("status"),
-    )
+    columns = ("customer_id", "product_name", "price", "status")
+    source = number_consecutively(orders.select("id", *columns), "id", F.lit(-1).cast("bigint"), "_row")
+    total = orders.count()
+    drawn = orders.sparkSession.range(1, factor * total + 1)
+    for salt, column in enumerate(columns):
+        pick = F.pmod(F.xxhash64("id", F.lit(seed), F.lit(salt)), F.lit(max(total, 1)))
+        drawn = drawn.withColumn("_row", pick).join(source.select("_row", column), "_row").drop("_row")
+    return drawn.select("id", *columns, F.lit(at).cast("timestamp").alias("created_at"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import is_json_object, message_text, utc_day
+from rowtide.functions.columns import is_json_object, message_text, parse_object, utc_day
 from rowtide.operators.dedupe import distinct_records
 from rowtide.operators.sequence import offset_chunk, with_neighbour, with_running_max_before
 
@@ -70,7 +70,7 @@ def repeated_deliveries(records: DataFrame) -> DataFrame:
 def schema_changes(records: DataFrame, topics) -> DataFrame:
     """Schema-change statements on the given topics, one per log position, with database and DDL text."""
     recs = distinct_records(records.where(F.col("topic").isin(list(topics))))
-    msg = F.from_json(message_text("value"), "databaseName STRING, ddl STRING")
+    msg = parse_object(message_text("value"), "databaseName STRING, ddl STRING")
     return recs.select(
         "topic",
         "partition",

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import is_json_object, message_text, typed_value, utc_day
+from rowtide.functions.columns import is_json_object, message_text, parse_object, typed_value, utc_day
 from rowtide.functions.decode import present_fields, with_parsed
 from rowtide.spec import TableSpec
 
@@ -29,7 +29,7 @@ def classify_order_records(records: DataFrame, spec: TableSpec, keep=("topic", "
     parsed = with_parsed(
         records.select(*keep, text.alias("raw")),
         F.struct(
-            F.from_json(F.col("raw"), spec.wire_ddl()).alias("typed"),
+            parse_object(F.col("raw"), spec.wire_ddl()).alias("typed"),
             present_fields(F.col("raw"), spec).alias("present"),
             is_json_object(F.col("raw")).alias("object"),
         ),
@@ -49,15 +49,6 @@ def classify_order_records(records: DataFrame, spec: TableSpec, keep=("topic", "
     return typed.withColumn("reason", reason).drop("_present", "_object")
 
 
-def quarantine(classified: DataFrame) -> DataFrame:
-    """Bad records with their reason and raw text."""
-    return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-
-
-def good_rows(classified: DataFrame, spec: TableSpec, extra=()) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(*spec.names, *extra)
-
-
 def decode_error_summary(classified: DataFrame) -> DataFrame:
     """Per UTC day and reason: bad records and their share of all records that day.
 

@@ -12,7 +12,7 @@ from rowtide.plans.settings import BATCH_CAP, ENVELOPE_ORDERS_TOPIC, FLAT_PREFIX
 from rowtide.session import scratch_dir
 from rowtide.sinks.jdbc import JdbcAppendSink
 from rowtide.sinks.parquet import BatchTableSink, write_batch
-from rowtide.sources.feed import LandedFeed, land_records, read_changes, read_records, replay_from
+from rowtide.sources.feed import LandedFeed, land_positions_in_order, land_records, read_changes, read_records, replay_from
 from rowtide.sources.tables import read_table, table_path
 from rowtide.sources.warehouse import read_warehouse
 from rowtide.spec import AUDIT_EVENTS, INVOICES, ORDERS, ORDERS_IMAGE, PRODUCTS
@@ -23,10 +23,10 @@ WAREHOUSE_COLUMNS = ORDERS.names + ["inserted_at"]
 CAPTURED_SPECS = (ORDERS, PRODUCTS, AUDIT_EVENTS, INVOICES)
 
 
-def land_feed(spark: SparkSession, tables_dir: str, work: str, name: str = "change_records") -> str:
-    """Land a log table as a replayable folder of capped files; returns its path."""
+def land_feed(spark: SparkSession, tables_dir: str, work: str, name: str = "change_records", topics=None) -> str:
+    """Land a log table, or only some topics of it, as a replayable folder of capped files; returns its path."""
     path = f"{work}/log"
-    land_records(read_table(spark, tables_dir, name), path, BATCH_CAP)
+    land_records(read_records(spark, tables_dir, name, topics), path, BATCH_CAP)
     return path
 
 
@@ -51,7 +51,7 @@ def replicate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpointed; empty batches skipped; rows and seconds of every batch kept.
     """
     work = scratch_dir(spark, "replicate_orders")
-    log_path = land_feed(spark, tables_dir, work)
+    log_path = land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
     run_until_drained(replicate_orders_to(spark, log_path, work))
     return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)
 
@@ -59,7 +59,7 @@ def replicate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replication_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows written and seconds taken by each non-empty micro-batch of the live job."""
     work = scratch_dir(spark, "batch_metrics")
-    log_path = land_feed(spark, tables_dir, work)
+    log_path = land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
     run_until_drained(replicate_orders_to(spark, log_path, work))
     return spark.read.parquet(f"{work}/metrics").select("batch_id", "rows", "seconds")
 
@@ -67,7 +67,7 @@ def replication_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
 def replicate_envelope_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the full-envelope feed: new row images of non-delete events, stamped and appended."""
     work = scratch_dir(spark, "replicate_envelopes")
-    log_path = land_feed(spark, tables_dir, work, "envelope_records")
+    log_path = land_feed(spark, tables_dir, work, "envelope_records", ENVELOPE_ORDERS_TOPIC)
     sink = BatchTableSink(f"{work}/warehouse", f"{work}/checkpoint", ORDERS_IMAGE.sort_key, f"{work}/metrics")
     records = read_changes(spark, LandedFeed(log_path))
     run_until_drained(replicate_envelopes(records, ORDERS_IMAGE, ENVELOPE_ORDERS_TOPIC, sink, f"{work}/checkpoint"))
@@ -106,7 +106,7 @@ def resume_replication(spark: SparkSession, tables_dir: str, crash_after_batch:
     holds each record exactly once.
     """
     work = scratch_dir(spark, "resume_replication")
-    log_path = land_feed(spark, tables_dir, work)
+    log_path = land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
 
     def crash(batch_id, rows):
         if batch_id == crash_after_batch:
@@ -151,7 +151,8 @@ def _committed_batches(spark: SparkSession, work: str) -> int:
 def capped_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the whole feed in micro-batches of at most 20000 records; each record's batch id."""
     work = scratch_dir(spark, "capped_batches")
-    log_path = land_feed(spark, tables_dir, work)
+    log_path = f"{work}/log"
+    land_positions_in_order(read_table(spark, tables_dir, "change_records"), log_path, BATCH_CAP)
     records = read_changes(spark, LandedFeed(log_path)).select("topic", "partition", "offset")
     sink = BatchTableSink(f"{work}/batches", f"{work}/checkpoint", sort_key=("topic", "partition", "offset"))
     query = records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
@@ -163,7 +164,7 @@ def capped_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replicate the product table's flat feed into a product history table."""
     work = scratch_dir(spark, "replicate_products")
-    log_path = land_feed(spark, tables_dir, work)
+    log_path = land_feed(spark, tables_dir, work, topics=PRODUCTS.topic(FLAT_PREFIX))
     sink = BatchTableSink(f"{work}/products", f"{work}/checkpoint", PRODUCTS.sort_key, f"{work}/metrics")
     records = read_changes(spark, LandedFeed(log_path))
     run_until_drained(replicate(records, PRODUCTS, PRODUCTS.topic(FLAT_PREFIX), sink, f"{work}/checkpoint"))
@@ -229,7 +230,7 @@ def replicate_orders_jdbc(spark: SparkSession, tables_dir: str, url: str | None
 
     work = scratch_dir(spark, "replicate_jdbc")
     url = url or f"jdbc:derby:memory:rowtide_{uuid.uuid4().hex[:8]};create=true"
-    log_path = land_feed(spark, tables_dir, work)
+    log_path = land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
     records = read_changes(spark, LandedFeed(log_path))
     sink = JdbcAppendSink(url, table)
     run_until_drained(replicate(records, ORDERS, ORDERS_TOPIC, sink, f"{work}/checkpoint"))
@@ -259,7 +260,7 @@ class ValidatingSink:
 def replicate_orders_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job with validation: good order rows appended, every bad record quarantined."""
     work = scratch_dir(spark, "replicate_validated")
-    log_path = land_feed(spark, tables_dir, work)
+    log_path = land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
     records = read_changes(spark, LandedFeed(log_path))
     run_until_drained(replicate_validated(records, ORDERS, ORDERS_TOPIC, ValidatingSink(work), f"{work}/checkpoint"))
     return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)

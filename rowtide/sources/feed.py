@@ -19,6 +19,9 @@ from rowtide.sources.tables import read_table
 from rowtide.spec import RECORD_COLUMNS, RECORD_SCHEMA
 
 
+POSITION_COLUMNS = ("topic", "partition", "offset", "timestamp")
+
+
 @dataclass(frozen=True)
 class KafkaFeed:
     """Topics on a Kafka cluster.
@@ -102,7 +105,12 @@ def replay_from(records: DataFrame, start) -> DataFrame:
 
 
 def land_records(records: DataFrame, path: str, max_records_per_file: int = 20000) -> None:
-    """Write records as a replayable log folder: files of at most N records in consumption order.
+    """Write records in parallel as a replayable log folder: files of at most N records in no given order."""
+    records.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(path)
+
+
+def land_positions_in_order(records: DataFrame, path: str, max_records_per_file: int = 20000) -> None:
+    """Write the log positions of records as files of at most N positions in consumption order.
 
     A consumer of a multi-partition log advances all partitions together in
     time.  Each record is therefore placed by its partition's running
@@ -114,15 +122,17 @@ def land_records(records: DataFrame, path: str, max_records_per_file: int = 2000
     many tasks.  The range-partitioned sort runs in parallel and is
     materialised with ``checkpoint()``; one writer then reads the sorted
     partitions in order and emits the files in that order, which is the
-    order a file stream consumes them.
+    order a file stream consumes them.  Only positions pass through that
+    writer, a few bytes for each record; a stream whose result does not depend
+    on the order reads what :func:`land_records` writes.
     """
     checkpoint_root(records.sparkSession)
-    base = records.select(*RECORD_COLUMNS).withColumn("_chunk", offset_chunk())
+    base = records.select(*POSITION_COLUMNS).withColumn("_chunk", offset_chunk())
     scanned = with_running_max_before(base, ["topic", "partition"], ["_chunk"], ["offset"], "timestamp", "_prior")
     log_time = F.greatest(F.col("_prior"), F.col("timestamp"))
     ordered = scanned.withColumn("_log_time", log_time).orderBy("_log_time", "topic", "partition", "offset")
     (
-        ordered.select(*RECORD_COLUMNS)
+        ordered.select(*POSITION_COLUMNS)
         .checkpoint(eager=True)
         .coalesce(1)
         .write.mode("errorifexists")

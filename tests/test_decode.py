@@ -96,3 +96,31 @@ def test_conform_fills_defaults_and_truncates(spark):
     assert GOOD in got
     for r in out:
         assert all(v is not None for v in r)
+
+
+MALFORMED = ['{"id":1} junk', '{"id":1}{"id":2}', "{'id':1}", '[{"id":1}]', "1", "", "null", '{"id":1', '{"id":1},{"id":2}']
+NO_INSTANT = [2024, "10:30", "2026-02-03", "2026-02-03T04:05:06", "soon", True]
+
+
+def test_only_whole_json_objects_decode(spark):
+    """Values made up for the test: text around, after or instead of one object."""
+    from rowtide.functions.decode import decode_rows
+    from rowtide.operators.quality import classify_order_records
+    from rowtide.spec import ORDERS
+    from tests.records import frame, record
+
+    rows = frame(spark, [record(v, offset=i) for i, v in enumerate([*MALFORMED, '{"id":7}'])])
+    assert [r.id for r in decode_rows(rows, ORDERS, keep=("offset",)).orderBy("offset").collect()] == [None] * len(MALFORMED) + [7]
+    reasons = classify_order_records(rows, ORDERS, keep=("offset",)).orderBy("offset").collect()
+    assert [r.reason for r in reasons] == ["unparseable"] * len(MALFORMED) + [None]
+
+
+def test_only_full_instants_decode(spark):
+    from rowtide.functions.decode import decode_rows
+    from rowtide.spec import ORDERS
+    from tests.records import frame, record
+
+    values = [*NO_INSTANT, "2026-02-03T04:05:06Z", "2026-02-03T04:05:06.5+02:00"]
+    rows = frame(spark, [record({"id": 1, "created_at": v}, offset=i) for i, v in enumerate(values)])
+    found = [r.created_at is not None for r in decode_rows(rows, ORDERS, keep=("offset",)).orderBy("offset").collect()]
+    assert found == [False] * len(NO_INSTANT) + [True, True]

@@ -67,12 +67,13 @@ def test_consecutive_numbers_follow_order(spark):
     assert got == {k: 100 + i + 1 for i, k in enumerate(sorted(keys))}
 
 
-def test_generated_orders_are_repeatable_and_in_domain(spark):
-    a = generate_orders(spark, 1000, seed=4, partitions=3)
-    b = generate_orders(spark, 1000, seed=4, partitions=5)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    stats = a.agg(F.min("customer_id"), F.max("customer_id"), F.min("price"), F.max("price"),
-                  F.countDistinct("status"), F.countDistinct("product_name")).first()
-    assert stats[0] == 106 and stats[1] == 1105
-    assert 20 <= float(stats[2]) and float(stats[3]) <= 1020
-    assert stats[4] == 4 and stats[5] == 15
+def test_generated_orders_are_repeatable_and_drawn_from_the_source(spark):
+    rows = [(i * 3, i % 7 or None, f"p{i % 5}", None, "NEW" if i % 2 else "sent ") for i in range(1, 201)]
+    orders = spark.createDataFrame(rows, "id long, customer_id int, product_name string, price decimal(10,2), status string")
+    a = generate_orders(orders, "2026-03-01T00:00:00Z", seed=4).collect()
+    b = generate_orders(orders.repartition(7), "2026-03-01T00:00:00Z", seed=4).collect()
+    assert sorted(map(str, a)) == sorted(map(str, b))
+    assert sorted(r.id for r in a) == list(range(1, 2001))
+    assert {r.status for r in a} == {"NEW", "sent "} and {r.price for r in a} == {None}
+    assert 700 < sum(r.status == "NEW" for r in a) < 1300
+    assert {r.customer_id for r in a} == {None, 1, 2, 3, 4, 5, 6}

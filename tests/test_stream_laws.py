@@ -66,6 +66,7 @@ def test_published_changes_decode_to_new_rows(spark, data_root):
 
 def test_landed_log_keeps_monitors_complete(spark):
     import datetime as dt
+    import random
     import tempfile
 
     from rowtide.sources.feed import LandedFeed, land_records, read_changes
@@ -78,10 +79,11 @@ def test_landed_log_keeps_monitors_complete(spark):
         for i in range(60):
             ts = T0 + dt.timedelta(hours=12 * i)
             rows.append((None, b"{}", topic, 0, i, ts, 0))
-    # A record logged six hours behind its neighbour, and a landed copy.
-    rows.append((None, b"{}", "a", 0, 60, T0 + dt.timedelta(hours=12 * 59 - 6), 0))
+    # A record logged ten days behind its neighbour, and a landed copy.
+    rows.append((None, b"{}", "a", 0, 60, T0 + dt.timedelta(hours=12 * 59 - 240), 0))
     rows.append(rows[5])
     work = tempfile.mkdtemp(prefix="rowtide-land-")
+    random.Random(3).shuffle(rows)
     land_records(frame(spark, rows), f"{work}/log", 10)
     run_until_drained(start_volume_monitor(read_changes(spark, LandedFeed(f"{work}/log")), f"{work}/vol", f"{work}/ck1"))
     run_until_drained(start_dedup(read_changes(spark, LandedFeed(f"{work}/log")), f"{work}/dd", f"{work}/ck2"))
