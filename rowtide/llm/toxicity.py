@@ -28,11 +28,11 @@ from rowtide.llm.common import bounded_sample, cut_lineage, keyed_schema, slices
 HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁɡαεικνορτυχ", "abekmhopctyxijsdgaeikvoptux", strict=True))
 # Digits and signs written in place of letters.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 FULL_WIDTH = {c + 0xFEE0: c for c in range(33, 127)}
 
 TABLE = {ord(c): latin for c, latin in HOMOGLYPHS.items()} | {ord(c): None for c in INVISIBLE} | FULL_WIDTH
-DISGUISED = re.compile(r"[013457 8@$](?=[0134578@$]*[^\W\d_])".replace(" ", ""))
+DISGUISED = re.compile(r"[0134578@$](?=[0134578@$]*[^\W\d_])")
 NO_LETTERS = re.compile(r"[\W\d_]+")
 SHORTEST, LONGEST = 4, 12
 LEAST_TEXTS = 5
