@@ -27,9 +27,14 @@ def encode_records(rows: DataFrame, spec: TableSpec, topic_prefix: str | None =
     """Rows to ``key, value`` message records.
 
     With ``topic_prefix`` a ``topic`` column names the table's topic; ``keep``
-    passes other columns through (for example a topic chosen per row).
+    passes other columns through (for example a topic chosen per row).  The
+    message holds ``columns`` or, without them, the spec's columns and then
+    any others of ``rows``, such as one that the source table has just gained.
     """
-    names = list(columns) if columns is not None else [n for n in spec.names if n in rows.columns]
+    if columns is None:
+        known = [n for n in spec.names if n in rows.columns]
+        columns = known + [c for c in rows.columns if c not in known and c not in keep]
+    names = list(columns)
     value = F.to_json(F.struct(*[F.col(n) for n in names]), JSON_OPTIONS).cast("binary")
     cols = [json_key(spec).alias("key"), value.alias("value")]
     if topic_prefix is not None:

@@ -44,9 +44,15 @@ def change_events(records: DataFrame, spec: TableSpec, topic: str) -> DataFrame:
     return events.where(F.col("op").isin(*ROW_OPS, "d") & F.col("id").isNotNull())
 
 
-def dedupe_source_events(events: DataFrame, identity=EVENT_IDENTITY) -> DataFrame:
-    """One row per source event: the copy with the smallest (partition, offset), columns unchanged."""
+def dedupe_source_events(events: DataFrame, identity=EVENT_IDENTITY, columns=None) -> DataFrame:
+    """One row per source event: the copy with the smallest (partition, offset), columns unchanged.
+
+    All columns pass through the shuffle; name the needed ones in ``columns``
+    (identity, partition and offset are always kept) to leave out the rest.
+    """
     identity = list(identity)
+    if columns is not None:
+        events = events.select(*dict.fromkeys([*identity, "partition", "offset", *columns]))
     rest = [c for c in events.columns if c not in identity and c not in ("partition", "offset")]
     first = F.min(F.struct("partition", "offset", *rest)).alias("_first")
     return events.groupBy(*identity).agg(first).select(*identity, "_first.*").select(*events.columns)
@@ -137,7 +143,7 @@ def version_history(events: DataFrame, spec: TableSpec, chunk_bytes: int = POSIT
     event of any kind (NULL if none) and ``is_current``.  The next event is
     found per (key, log chunk) with a bounded window; see ``sequence.py``.
     """
-    ev = dedupe_source_events(events).withColumn(
+    ev = dedupe_source_events(events, columns=("source_ts_ms", "after")).withColumn(
         "_chunk", F.floor(F.col("source_pos") / F.lit(chunk_bytes)).cast("bigint")
     )
     ev = with_neighbour(
@@ -158,21 +164,25 @@ def version_history(events: DataFrame, spec: TableSpec, chunk_bytes: int = POSIT
     )
 
 
-def first_shipment(events: DataFrame, shipped: str = "SHIPPED") -> DataFrame:
+def first_shipment(events: DataFrame, shipped: str = "SHIPPED", salts: int = 8) -> DataFrame:
     """Per key created by a ``c`` event: creation and first later shipment time.
 
-    The creation summary has one row per key, so joining the (possibly many)
-    shipment events of a hot key to it is a one-to-many join that adaptive
-    execution can split.
+    The creation summary has one row per key.  It is repeated for each of
+    ``salts`` slices of the source log, and shipments meet it by key and
+    slice, so those of a hot key are spread over several tasks and reduced
+    there before they are grouped by key alone.
     """
     created = events.where(F.col("op") == "c").groupBy("id").agg(
         F.min(F.struct("source_file", "source_pos", "source_row", "source_ts_ms")).alias("_c")
     )
+    created = created.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     status = F.upper(F.trim(F.col("after")["status"]))
     ships = events.where(status == shipped).select(
-        "id", F.struct("source_file", "source_pos", "source_row", "source_ts_ms").alias("_s")
+        "id",
+        F.struct("source_file", "source_pos", "source_row", "source_ts_ms").alias("_s"),
+        F.pmod(F.hash("source_file", "source_pos", "source_row"), F.lit(salts)).alias("_salt"),
     )
-    later = ships.join(created, "id").where(
+    later = ships.join(created, ["id", "_salt"]).where(
         F.struct(F.col("_s.source_file"), F.col("_s.source_pos"), F.col("_s.source_row"))
         > F.struct(F.col("_c.source_file"), F.col("_c.source_pos"), F.col("_c.source_row"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import is_json_object, message_text, parse_object, utc_day
-from rowtide.operators.dedupe import distinct_records
+from rowtide.operators.dedupe import LOG_POSITION, distinct_records
 from rowtide.operators.sequence import offset_chunk, with_neighbour, with_running_max_before
 
 PARTITION_KEY = ["topic", "partition"]
@@ -48,11 +48,13 @@ def repeated_deliveries(records: DataFrame) -> DataFrame:
     keys equal) and value bytes exists at a lower offset of its partition.
     Counting needs no join of records to records: per content group only the
     first copy is not a repeat, so ``repeated = records - first copies`` for
-    each day, and both counts are plain aggregations.
+    each day, and both counts are plain aggregations.  Contents are compared
+    by their SHA-256 digests, so no message is shuffled.
     """
-    recs = distinct_records(records.where(F.col("value").isNotNull()), ["key", "value", "timestamp"]).select(
-        "topic", "partition", "offset", "key", "value", utc_day(F.col("timestamp")).alias("day")
+    hashed = records.where(F.col("value").isNotNull()).select(
+        *LOG_POSITION, F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"), utc_day(F.col("timestamp")).alias("day")
     )
+    recs = hashed.distinct()
     per_day = recs.groupBy("topic", "partition", "day").agg(F.count(F.lit(1)).alias("records"))
     firsts = (
         recs.groupBy("topic", "partition", "key", "value")
@@ -83,12 +85,12 @@ def schema_changes(records: DataFrame, topics) -> DataFrame:
 
 def unknown_fields(records: DataFrame, declared) -> DataFrame:
     """Top-level message fields outside ``declared``: first and last record time and record count."""
-    recs = distinct_records(records, ["timestamp", "value"]).select("timestamp", message_text("value").alias("_text"))
-    recs = recs.where(is_json_object(F.col("_text")))
-    fields = recs.select("timestamp", F.explode(F.array_distinct(F.json_object_keys("_text"))).alias("field"))
+    texts = records.select(*LOG_POSITION, "timestamp", message_text("value").alias("_text"))
+    texts = texts.where(is_json_object(F.col("_text")))
+    unknown = F.array_except(F.json_object_keys("_text"), F.array(*map(F.lit, declared)))
+    found = texts.select(*LOG_POSITION, "timestamp", F.explode(unknown).alias("field")).distinct()
     return (
-        fields.where(~F.col("field").isin(list(declared)))
-        .groupBy("field")
+        found.groupBy("field")
         .agg(
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),

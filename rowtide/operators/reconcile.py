@@ -12,15 +12,19 @@ def latest_versions(history: DataFrame, key: str = "id") -> DataFrame:
     """Per key, the stored rows with the greatest ``inserted_at`` and then ``created_at``; exact copies once.
 
     The newest (inserted_at, created_at) per key is a map-side combined
-    aggregation; joining it back is one-to-many on a key unique on the
-    summary side.  Rows still tied after that are all returned, as the
-    history cannot order them.
+    aggregation.  The rows are matched to it on all three columns, so the
+    versions of a key that holds much of the table (such as the default id)
+    are spread over many tasks.  Rows still tied after that are all returned,
+    as the history cannot order them.
     """
     newest = history.groupBy(key).agg(F.max(F.struct("inserted_at", "created_at")).alias("_n"))
-    joined = history.join(newest, key).where(
-        F.col("inserted_at").eqNullSafe(F.col("_n.inserted_at")) & F.col("created_at").eqNullSafe(F.col("_n.created_at"))
+    newest = newest.select(F.col(key).alias("_key"), F.col("_n.inserted_at").alias("_inserted"), F.col("_n.created_at").alias("_created"))
+    same = (
+        (F.col(key) == F.col("_key"))
+        & F.col("inserted_at").eqNullSafe(F.col("_inserted"))
+        & F.col("created_at").eqNullSafe(F.col("_created"))
     )
-    return joined.select(*history.columns).distinct()
+    return history.join(newest, same, "left_semi").distinct()
 
 
 def fill_defaults(rows: DataFrame, spec: TableSpec, columns) -> DataFrame:

@@ -7,7 +7,7 @@ aggregate functions, so no group of raw records is ever gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import utc_hour
@@ -22,6 +22,20 @@ def hourly_counts(rows: DataFrame, group, time_col: str) -> DataFrame:
     )
 
 
+def without_loads(counts: DataFrame, group, size: Column, times: float = 5.0) -> DataFrame:
+    """Hourly counts without the hours of bulk loads, which say nothing about normal traffic.
+
+    An hour is a load if its ``size``, an aggregate over the group's rows of
+    that hour, is more than ``times`` the 95th percentile of the group's hours.
+    A forecast takes a load hour between two others as a quiet one.
+    """
+    group = list(group)
+    sizes = counts.groupBy(*group, "hour").agg(size.alias("_size"))
+    usual = sizes.groupBy(*group).agg(F.percentile_approx("_size", 0.95).alias("_usual"))
+    loads = sizes.join(usual, group).where(F.col("_size") > F.lit(times) * F.col("_usual"))
+    return counts.join(loads.select(*group, "hour"), [*group, "hour"], "left_anti")
+
+
 def fill_hours(counts: DataFrame, group) -> DataFrame:
     """Add zero-count hours between each group's first and last hour (quiet hours count too)."""
     group = list(group)
@@ -35,7 +49,7 @@ def forecast_hourly(counts: DataFrame, group, horizon_hours: int = 24) -> DataFr
 
     Model: a least-squares linear trend over time times an hour-of-day
     factor (mean volume at that hour of day over the overall mean).
-    ``upper_95`` adds 1.645 residual standard deviations, a cap that the
+    ``upper_95`` adds the 95th percentile of the residuals, a cap that the
     hourly volume should stay under about 95% of the time.
     """
     group = list(group)
@@ -54,7 +68,7 @@ def forecast_hourly(counts: DataFrame, group, horizon_hours: int = 24) -> DataFr
     )
     fitted = filled.join(fit, group).join(season, [*group, "hod"])
     trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_y"))
-    resid = fitted.groupBy(*group).agg(F.stddev_pop(F.col("y") - trend * F.col("factor")).alias("resid_sd"))
+    resid = fitted.groupBy(*group).agg(F.percentile_approx(F.col("y") - trend * F.col("factor"), 0.95).alias("margin"))
     future = fit.select(
         *group,
         "slope",
@@ -72,7 +86,7 @@ def forecast_hourly(counts: DataFrame, group, horizon_hours: int = 24) -> DataFr
     future = future.join(season, [*group, "hod"], "left").join(resid, group, "left")
     base = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_y"))
     point = F.greatest(F.lit(0.0), base * F.coalesce(F.col("factor"), F.lit(1.0)))
-    upper = point + F.lit(1.645) * F.coalesce(F.col("resid_sd"), F.lit(0.0))
+    upper = point + F.greatest(F.lit(0.0), F.coalesce(F.col("margin"), F.lit(0.0)))
     return future.select(*group, "hour", point.alias("forecast_records"), upper.alias("upper_95"))
 
 

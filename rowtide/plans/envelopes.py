@@ -40,9 +40,9 @@ def positioned_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.positioned_events(envelope_records(spark, tables_dir), ORDERS_IMAGE, ENVELOPE_ORDERS_TOPIC)
 
 
-def deduped_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deduped_order_events(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
     """Order events with re-sent copies removed (the first copy of each source event kept)."""
-    return history.dedupe_source_events(positioned_order_events(spark, tables_dir))
+    return history.dedupe_source_events(positioned_order_events(spark, tables_dir), columns=columns)
 
 
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,15 +92,19 @@ def net_changes_between(spark: SparkSession, tables_dir: str, start: str = "2026
     return history.net_changes(order_events(spark, tables_dir), ORDERS_IMAGE, epoch_ms(start), epoch_ms(end))
 
 
+# What capture lag is computed from, besides an event's identity.
+LAG_COLUMNS = ("timestamp", "source_ts_ms")
+
+
 def replication_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly capture lag (commit to log) of change events."""
-    events = deduped_order_events(spark, tables_dir).where(F.col("op").isin(*history.CHANGE_OPS))
+    events = deduped_order_events(spark, tables_dir, LAG_COLUMNS).where(F.col("op").isin(*history.CHANGE_OPS))
     return metrics.lag_stats(events)
 
 
 def approx_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly approximate median, 95th and 99th percentile capture lag."""
-    events = deduped_order_events(spark, tables_dir).where(F.col("op").isin(*history.CHANGE_OPS))
+    events = deduped_order_events(spark, tables_dir, LAG_COLUMNS).where(F.col("op").isin(*history.CHANGE_OPS))
     return metrics.lag_percentiles(events)
 
 
@@ -111,7 +115,7 @@ def approx_distinct_changed_orders(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deduped_order_events(spark, tables_dir).where(F.col("op") == "u")
+    return deduped_order_events(spark, tables_dir, ("source_ts_ms", "before", "after")).where(F.col("op") == "u")
 
 
 def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import message_text
 from rowtide.functions.decode import decode_rows
 from rowtide.operators import logs, metrics, quality
-from rowtide.operators.dedupe import distinct_records
+from rowtide.operators.dedupe import LOG_POSITION, distinct_records
 from rowtide.operators.shaping import conform, filter_tables
 from rowtide.plans.settings import ENVELOPE_PREFIX, FLAT_PREFIX, ORDERS_TOPIC
 from rowtide.session import scratch_dir
@@ -99,9 +99,14 @@ def approx_heavy_hitter_keys(spark: SparkSession, tables_dir: str, share: float
 
 def changes_per_customer_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and distinct orders per customer and UTC day of the flat order feed."""
-    records = distinct_records(read_records(spark, tables_dir, topics=ORDERS_TOPIC), ["timestamp", "value"])
-    rows = decode_rows(records, ORDERS, keep=("timestamp",)).where(F.col("id").isNotNull())
-    return metrics.activity_per_customer_day(rows)
+    return metrics.activity_per_customer_day(distinct_order_changes(spark, tables_dir))
+
+
+def distinct_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log time, order and customer of every order message, landed copies once; decoded before the shuffle."""
+    records = read_records(spark, tables_dir, topics=ORDERS_TOPIC)
+    rows = decode_rows(records, ORDERS, keep=(*LOG_POSITION, "timestamp")).where(F.col("id").isNotNull())
+    return distinct_records(rows, ["timestamp", "id", "customer_id"])
 
 
 def classified_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

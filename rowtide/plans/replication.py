@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,15 @@ from rowtide.functions.decode import decode_rows
 from rowtide.plans.settings import BATCH_CAP, ENVELOPE_ORDERS_TOPIC, FLAT_PREFIX, ORDERS_TOPIC
 from rowtide.session import scratch_dir
 from rowtide.sinks.jdbc import JdbcAppendSink
-from rowtide.sinks.parquet import BatchTableSink, write_batch
+from rowtide.sinks.parquet import BatchTableSink, read_written, write_batch
 from rowtide.sources.feed import LandedFeed, land_positions_in_order, land_records, read_changes, read_records, replay_from
 from rowtide.sources.tables import read_table, table_path
 from rowtide.sources.warehouse import read_warehouse
 from rowtide.spec import AUDIT_EVENTS, INVOICES, ORDERS, ORDERS_IMAGE, PRODUCTS
 from rowtide.streaming.replicate import replicate, replicate_envelopes, replicate_validated, run_until_drained
 
+log = logging.getLogger(__name__)
+
 WAREHOUSE_COLUMNS = ORDERS.names + ["inserted_at"]
 # Tables the flat capture deployment publishes, each replicated to its own table.
 CAPTURED_SPECS = (ORDERS, PRODUCTS, AUDIT_EVENTS, INVOICES)
@@ -30,6 +34,12 @@ def land_feed(spark: SparkSession, tables_dir: str, work: str, name: str = "chan
     return path
 
 
+def stored_rows(spark: SparkSession, target: str, spec) -> DataFrame:
+    """Rows that a replication stream has appended to ``target``; none if its topic held no records."""
+    columns = [f"`{f.name}` {f.dtype}" for f in spec.fields] + ["inserted_at timestamp"]
+    return read_written(spark, target, ", ".join(columns)).select(*spec.names, "inserted_at")
+
+
 def replicate_orders_to(spark: SparkSession, log_path: str, work: str, after_write=None, trigger=None):
     """Run the live order replication from a landed log into ``<work>/warehouse``."""
     sink = BatchTableSink(
@@ -53,7 +63,7 @@ def replicate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_dir(spark, "replicate_orders")
     log_path = land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
     run_until_drained(replicate_orders_to(spark, log_path, work))
-    return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)
+    return stored_rows(spark, f"{work}/warehouse", ORDERS)
 
 
 def replication_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +71,7 @@ def replication_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
     work = scratch_dir(spark, "batch_metrics")
     log_path = land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
     run_until_drained(replicate_orders_to(spark, log_path, work))
-    return spark.read.parquet(f"{work}/metrics").select("batch_id", "rows", "seconds")
+    return read_written(spark, f"{work}/metrics", "batch_id bigint, rows bigint, seconds double").select("batch_id", "rows", "seconds")
 
 
 def replicate_envelope_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +81,7 @@ def replicate_envelope_orders(spark: SparkSession, tables_dir: str) -> DataFrame
     sink = BatchTableSink(f"{work}/warehouse", f"{work}/checkpoint", ORDERS_IMAGE.sort_key, f"{work}/metrics")
     records = read_changes(spark, LandedFeed(log_path))
     run_until_drained(replicate_envelopes(records, ORDERS_IMAGE, ENVELOPE_ORDERS_TOPIC, sink, f"{work}/checkpoint"))
-    return read_warehouse(spark, f"{work}/warehouse", ORDERS_IMAGE.names + ["inserted_at"])
+    return stored_rows(spark, f"{work}/warehouse", ORDERS_IMAGE)
 
 
 def read_warehouse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +134,7 @@ def resume_replication(spark: SparkSession, tables_dir: str, crash_after_batch:
     foreign = BatchTableSink(f"{work}/warehouse", f"{work}/other_checkpoint", ORDERS.sort_key)
     records = read_changes(spark, LandedFeed(log_path))
     _expect_failure(replicate(records, ORDERS, ORDERS_TOPIC, foreign, f"{work}/other_checkpoint"), "TargetOwnedElsewhere")
-    return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)
+    return stored_rows(spark, f"{work}/warehouse", ORDERS)
 
 
 def _expect_failure(query, marker: str) -> None:
@@ -168,17 +178,20 @@ def replicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = BatchTableSink(f"{work}/products", f"{work}/checkpoint", PRODUCTS.sort_key, f"{work}/metrics")
     records = read_changes(spark, LandedFeed(log_path))
     run_until_drained(replicate(records, PRODUCTS, PRODUCTS.topic(FLAT_PREFIX), sink, f"{work}/checkpoint"))
-    return read_warehouse(spark, f"{work}/products", PRODUCTS.names + ["inserted_at"])
+    return stored_rows(spark, f"{work}/products", PRODUCTS)
 
 
 class RoutingSink:
     """``foreachBatch`` sink writing each topic of a batch to its own typed table.
 
     The batch is cached once and each table's rows are decoded from it, so
-    the log is read once per batch however many tables it feeds.
+    the log is read once per batch however many tables it feeds.  Records of
+    a table without a spec are counted in a warning; schema changes, on the
+    topic named like the prefix, belong to no table.
     """
 
     def __init__(self, root: str, checkpoint: str, specs, prefix: str):
+        self.prefix = prefix
         self.sinks = {
             spec.topic(prefix): (spec, BatchTableSink(f"{root}/{spec.database}.{spec.table}", checkpoint, spec.sort_key))
             for spec in specs
@@ -192,6 +205,9 @@ class RoutingSink:
             for topic, (spec, sink) in self.sinks.items():
                 rows = decode_rows(df.where(df.topic == topic), spec, keep=("inserted_at",))
                 sink(rows.select(*spec.names, "inserted_at"), batch_id)
+            unknown = df.where(~df.topic.isin(self.prefix, *self.sinks)).groupBy("topic").count()
+            for topic, records in unknown.collect():
+                log.warning("batch %s: %s records of %s have no table and were not stored", batch_id, records, topic)
         finally:
             df.unpersist()
 
@@ -209,7 +225,7 @@ def replicate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
     run_until_drained(query.trigger(availableNow=True).start())
     counts = [
-        spark.read.parquet(f"{work}/tables/{s.database}.{s.table}").groupBy().count().selectExpr(
+        stored_rows(spark, f"{work}/tables/{s.database}.{s.table}", s).groupBy().count().selectExpr(
             f"'{s.database}.{s.table}' AS table", "count AS rows"
         )
         for s in specs
@@ -263,7 +279,7 @@ def replicate_orders_validated(spark: SparkSession, tables_dir: str) -> DataFram
     log_path = land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
     records = read_changes(spark, LandedFeed(log_path))
     run_until_drained(replicate_validated(records, ORDERS, ORDERS_TOPIC, ValidatingSink(work), f"{work}/checkpoint"))
-    return read_warehouse(spark, f"{work}/warehouse", WAREHOUSE_COLUMNS)
+    return stored_rows(spark, f"{work}/warehouse", ORDERS)
 
 
 # Expected-result SQL (DuckDB, tables registered as views by name) for the

@@ -5,21 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.decode import decode_rows
 from rowtide.operators.dedupe import distinct_records
-from rowtide.operators.trends import flag_bursts, forecast_hourly, hourly_counts
+from rowtide.operators.trends import flag_bursts, forecast_hourly, hourly_counts, without_loads
 from rowtide.plans.envelopes import order_events
-from rowtide.plans.settings import ORDERS_TOPIC
-from rowtide.sources.feed import read_records
+from rowtide.plans.feed import distinct_order_changes
 from rowtide.sources.tables import read_table
-from rowtide.spec import ORDERS
 
 
 def forecast_change_volume(spark: SparkSession, tables_dir: str, horizon_hours: int = 24) -> DataFrame:
     """Next-day hourly record volume per topic with a 95% upper bound, to size batch caps."""
     records = distinct_records(read_table(spark, tables_dir, "change_records"), ["timestamp"])
     counts = hourly_counts(records, ["topic"], "timestamp")
-    return forecast_hourly(counts, ["topic"], horizon_hours)
+    return forecast_hourly(without_loads(counts, ["topic"], F.sum("records")), ["topic"], horizon_hours)
 
 
 def detect_change_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,10 +25,11 @@ def detect_change_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Counts come from both feeds: the flat feed (by log time, decoded
     customer) and the envelope feed (by source commit time).  An
     (entity, hour) is flagged when it exceeds the 99th percentile of its
-    feed and entity kind and at least five changes.
+    feed and entity kind and at least five changes.  Hours in which far more
+    entities change than usual are bulk loads, such as the initial one, and
+    are left out.
     """
-    flat = distinct_records(read_records(spark, tables_dir, topics=ORDERS_TOPIC), ["timestamp", "value"])
-    rows = decode_rows(flat, ORDERS, keep=("timestamp",)).where(F.col("id").isNotNull())
+    rows = distinct_order_changes(spark, tables_dir)
     env = order_events(spark, tables_dir).where(F.col("op").isin("c", "u", "d"))
     env_rows = env.select(
         "id",
@@ -48,4 +46,4 @@ def detect_change_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     allrows = entities(rows, "flat").unionByName(entities(env_rows, "envelope"))
     counts = hourly_counts(allrows, ["feed", "entity", "entity_id"], "timestamp")
-    return flag_bursts(counts, ["feed", "entity"], "entity_id")
+    return flag_bursts(without_loads(counts, ["feed", "entity"], F.count("entity_id")), ["feed", "entity"], "entity_id")

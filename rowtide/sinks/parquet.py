@@ -39,12 +39,19 @@ def write_batch(df: DataFrame, target: str, batch_id: int, sort_key=()) -> None:
     )
 
 
+def read_written(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """What a sink has written to ``path``; an empty frame of ``schema`` if it had nothing to write yet."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _read_first(spark: SparkSession, path: str, column: str):
     """First value of one string column of a small JSON file, or None if it does not exist."""
-    try:
-        row = spark.read.schema(f"`{column}` string").json(path).select(column).first()
-    except AnalysisException:
-        return None
+    row = read_written(spark, path, f"`{column}` string", "json").first()
     return None if row is None else row[0]
 
 
@@ -119,12 +126,16 @@ def record_metrics(spark: SparkSession, path: str, batch_id: int, rows: int, sec
     )
 
 
-def write_version(df: DataFrame, root: str, sort_key=(), range_partition: bool = False, max_records_per_file=None) -> str:
+VERSION_SCHEMA = "path string, committed_ms bigint, through bigint"
+
+
+def write_version(df: DataFrame, root: str, sort_key=(), range_partition: bool = False, max_records_per_file=None, through: int | None = None) -> str:
     """Write ``df`` as a new complete version of the table at ``root`` and make it current.
 
     The rows go to a fresh folder; only after that write has committed is the
     version appended to ``<root>/_versions``.  Readers use :func:`read_current`.
-    Older versions are kept for readers still using them.
+    Older versions are kept for readers still using them.  ``through`` notes
+    the last micro-batch that the version includes.
     """
     spark = df.sparkSession
     path = f"{root}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -137,14 +148,20 @@ def write_version(df: DataFrame, root: str, sort_key=(), range_partition: bool =
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
-    entry = spark.createDataFrame([(path, int(time.time() * 1000))], "path string, committed_ms bigint")
+    entry = spark.createDataFrame([(path, int(time.time() * 1000), through)], VERSION_SCHEMA)
     entry.coalesce(1).write.mode("append").json(f"{root}/_versions")
     return path
 
 
+def current_version(spark: SparkSession, root: str):
+    """Path, commit time and last micro-batch of the last committed version, or None if there is none."""
+    versions = read_written(spark, f"{root}/_versions", VERSION_SCHEMA, "json")
+    return versions.orderBy(F.col("committed_ms").desc(), F.col("path").desc()).first()
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current (last committed) version of a table written by :func:`write_version`."""
-    latest = spark.read.schema("path string, committed_ms bigint").json(f"{root}/_versions").orderBy(F.col("committed_ms").desc(), F.col("path").desc()).first()
+    latest = current_version(spark, root)
     if latest is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(latest["path"])

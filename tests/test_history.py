@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from rowtide.operators.history import current_state, merge_into, net_changes, state_at, version_history
 from rowtide.spec import ORDERS_IMAGE
 
@@ -73,15 +75,18 @@ def test_version_history_across_chunks(spark):
         assert two[0]["valid_to"] == dt.datetime(1970, 1, 1, 0, 0, 0, 300000)
 
 
-def test_upsert_sink_is_idempotent_and_ignores_older_events(spark, tmp_path):
+@pytest.mark.parametrize("fold_every", [1, 2, 50])
+def test_upsert_sink_is_idempotent_and_ignores_older_events(spark, tmp_path, fold_every):
     from rowtide.streaming.upsert import UpsertSink, current_rows
 
-    sink = UpsertSink(str(tmp_path / "current"), str(tmp_path / "staging"), ORDERS_IMAGE, buckets=4)
+    target = str(tmp_path / "current")
+    sink = UpsertSink(target, ORDERS_IMAGE, fold_every=fold_every)
     all_events = events(spark)
 
     def state():
-        return {r["id"]: r["status"] for r in current_rows(spark.read.parquet(str(tmp_path / "current")), ORDERS_IMAGE).collect()}
+        return {r["id"]: r["status"] for r in current_rows(spark, target, ORDERS_IMAGE).collect()}
 
+    assert state() == {}
     newer = all_events.where("offset >= 2")
     older = all_events.where("offset < 2")
     sink(newer, 0)
@@ -92,3 +97,30 @@ def test_upsert_sink_is_idempotent_and_ignores_older_events(spark, tmp_path):
     assert state() == {1: "B", 3: "C", 4: "S39"}
     sink(spark.createDataFrame([], all_events.schema), 2)
     assert state() == {1: "B", 3: "C", 4: "S39"}
+
+
+def test_upsert_survives_crashes_in_a_write_and_in_a_fold(spark, tmp_path, monkeypatch):
+    from rowtide.streaming import upsert
+
+    target = str(tmp_path / "current")
+    sink = upsert.UpsertSink(target, ORDERS_IMAGE, fold_every=2)
+    all_events = events(spark)
+
+    def state():
+        return {r["id"]: r["status"] for r in upsert.current_rows(spark, target, ORDERS_IMAGE).collect()}
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("made-up crash")
+
+    sink(all_events.where("offset < 2"), 0)
+    before = state()
+    for step in ("write_batch", "write_version"):
+        with monkeypatch.context() as patched:
+            patched.setattr(upsert, step, crash)
+            with pytest.raises(RuntimeError, match="made-up crash"):
+                sink(all_events.where("offset >= 2"), 1)
+        if step == "write_batch":
+            assert state() == before
+    assert state() == {1: "B", 3: "C", 4: "S39"}
+    sink(all_events.where("offset >= 2"), 1)
+    assert state() == {1: "B", 3: "C", 4: "S39"}

@@ -61,3 +61,10 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+@pytest.mark.parametrize("job", [envelopes.replication_lag_stats, feed.changes_per_customer_day, feed.duplicate_delivery_report])
+def test_messages_are_not_shuffled(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan()
+    aggregates = [line for line in plan.toString().splitlines() if "Aggregate [" in line]
+    assert aggregates and not any("after#" in line or "binary" in line for line in aggregates)

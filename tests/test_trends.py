@@ -2,7 +2,12 @@
 
 import datetime as dt
 
-from rowtide.operators.trends import flag_bursts, forecast_hourly
+from pyspark.sql import functions as F
+
+from rowtide.operators.dedupe import distinct_records
+from rowtide.operators.trends import flag_bursts, forecast_hourly, hourly_counts, without_loads
+from rowtide.plans import trends
+from rowtide.sources.tables import read_table
 
 START = dt.datetime(2026, 2, 1)
 
@@ -31,3 +36,23 @@ def test_bursts_flag_hot_entities(spark):
     counts = spark.createDataFrame(rows, "feed string, entity string, entity_id long, hour timestamp, records long")
     got = [r["entity_id"] for r in flag_bursts(counts, ["feed", "entity"], "entity_id").collect()]
     assert got == [999]
+
+
+def test_bound_covers_held_out_hours_of_the_feed(spark, data_root):
+    records = distinct_records(read_table(spark, f"{data_root}/sf0.01", "change_records"), ["timestamp"])
+    counts = hourly_counts(records.where("topic = 'opsdb.storefront.orders'"), ["topic"], "timestamp").cache()
+    cut = counts.agg(F.max("hour") - F.expr("INTERVAL 72 HOURS")).first()[0]
+    known = without_loads(counts.where(F.col("hour") <= cut), ["topic"], F.sum("records"))
+    bound = {r["hour"]: r["upper_95"] for r in forecast_hourly(known, ["topic"], 72).collect()}
+    held_out = {r["hour"]: r["records"] for r in counts.where(F.col("hour") > cut).collect()}
+    covered = sum(held_out.get(hour, 0) <= upper for hour, upper in bound.items()) / len(bound)
+    assert covered >= 0.85
+    assert max(bound.values()) < 5 * max(held_out.values())
+
+
+def test_initial_load_is_no_burst(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    busiest = read_table(spark, folder, "change_records").groupBy(F.date_trunc("hour", "timestamp").alias("hour")).count()
+    load_hour = busiest.orderBy(F.desc("count")).first()["hour"]
+    found = [r["hour"] for r in trends.detect_change_bursts(spark, folder).collect()]
+    assert found and load_hour not in found
