@@ -101,3 +101,9 @@ def test_route_and_filter_topics(spark):
     ])
     kept = sorted(r["offset"] for r in filter_tables(recs, ["storefront"], [r"storefront\.orders"], "p").collect())
     assert kept == [0, 3]
+
+
+def test_unknown_columns_are_published(spark):
+    rows = spark.createDataFrame([(1, 7, "bolt", Decimal("19.99"), "ACTIVE", D)], SCHEMA).selectExpr("*", "'blue' AS colour")
+    value = json.loads(bytes(encode_records(rows, ORDERS.with_types(id="bigint")).first()["value"]))
+    assert value["colour"] == "blue" and value["id"] == 1

@@ -98,3 +98,12 @@ def test_all_tables_routed_once(spark, data_root):
     counts = dict(duck(folder).sql("SELECT topic, count(*) FROM change_records GROUP BY topic").fetchall())
     want = {t: counts.get(f"opsdb.{t}", 0) for t in ("storefront.orders", "storefront.products", "storefront.audit_events", "billing.invoices")}
     assert got == want
+
+
+def test_jobs_on_a_feed_without_their_topic(spark, data_root, tmp_path):
+    records = spark.read.parquet(f"{data_root}/odd/change_records.parquet")
+    orders = records.where("topic = 'opsdb.storefront.orders'").limit(50)
+    orders.write.parquet(str(tmp_path / "change_records.parquet"))
+    assert replication.replicate_products(spark, str(tmp_path)).collect() == []
+    got = {r["table"]: r["rows"] for r in replication.replicate_all_tables(spark, str(tmp_path)).collect()}
+    assert got == {"storefront.orders": 50, "storefront.products": 0, "storefront.audit_events": 0, "billing.invoices": 0}
