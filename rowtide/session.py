@@ -72,11 +72,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/rowtide/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Name ``path`` as the checkpoint folder if the session has none yet."""
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(path)

@@ -1,7 +1,6 @@
 """Structured Streaming jobs: replication, upserts, de-duplication, monitors."""
 
 from rowtide.streaming.replicate import (
-    order_rows,
     replicate,
     replicate_envelopes,
     replicate_validated,
@@ -10,7 +9,6 @@ from rowtide.streaming.replicate import (
 )
 
 __all__ = [
-    "order_rows",
     "replicate",
     "replicate_envelopes",
     "replicate_validated",

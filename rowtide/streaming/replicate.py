@@ -26,10 +26,6 @@ def stream_rows(records: DataFrame, spec: TableSpec, topic: str) -> DataFrame:
     return stamp_ingestion(decode_rows(records.where(F.col("topic") == topic), spec))
 
 
-def order_rows(records: DataFrame, spec: TableSpec, prefix: str) -> DataFrame:
-    return stream_rows(records, spec, spec.topic(prefix))
-
-
 def _start(rows: DataFrame, sink, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
