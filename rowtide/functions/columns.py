@@ -36,9 +36,14 @@ def parse_object(text: Column, fields_ddl: str) -> Column:
     return _only_object(text, f"STRUCT<{fields_ddl}>")
 
 
+def object_fields(text: Column) -> Column:
+    """All fields of one JSON object as text, by name; NULL for any other text."""
+    return _only_object(text, "MAP<STRING, STRING>")
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one well-formed JSON object (not an array, scalar or junk)."""
-    return _only_object(text, "MAP<STRING, STRING>").isNotNull()
+    return object_fields(text).isNotNull()
 
 
 # A full ISO-8601 date and time with a zone.

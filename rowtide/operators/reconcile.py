@@ -61,6 +61,11 @@ def reconcile_with_history(source: DataFrame, history: DataFrame, compare, key:
     return found.unionByName(missing)
 
 
+def rows_to_repair(source: DataFrame, history: DataFrame, compare, key: str = "id") -> DataFrame:
+    """Source rows that the history lacks, or of which no newest version is equal on ``compare``."""
+    return source.join(reconcile_with_history(source, history, compare, key), key, "left_semi")
+
+
 def compare_states(left: DataFrame, right: DataFrame, compare, key: str = "id", labels=("only_left", "only_right", "differs")) -> DataFrame:
     """Findings per key between two states unique per key: only in one side, or differing on ``compare``."""
     a = left.select(F.col(key).alias("_ka"), F.struct(*compare).alias("a"))

@@ -343,6 +343,13 @@ WITH {QUARANTINE_CTE}
 SELECT id, customer_id, product_name, price, status, created_at FROM classified WHERE reason IS NULL
 """
 
+EVOLVING_ORDERS_SQL = f"""
+WITH {FLAT_ORDERS_CTE}
+SELECT id, customer_id, product_name, price, status, created_at,
+       CASE WHEN json_type(j, '$.coupon_code') <> 'NULL' THEN j->>'$.coupon_code' END AS coupon_code
+FROM flat_orders
+"""
+
 CHANGE_VOLUME_BY_WINDOW_SQL = """
 WITH recs AS (SELECT DISTINCT topic, "partition", "offset", timestamp FROM change_records)
 SELECT to_timestamp(floor(epoch(timestamp) / 300) * 300) AS window_start, topic, count(*) AS records

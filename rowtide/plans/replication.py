@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,14 @@ from rowtide.functions.columns import stamp_ingestion
 from rowtide.functions.decode import decode_rows
 from rowtide.plans.settings import BATCH_CAP, ENVELOPE_ORDERS_TOPIC, FLAT_PREFIX, ORDERS_TOPIC
 from rowtide.session import scratch_dir
-from rowtide.sinks.jdbc import JdbcAppendSink
+from rowtide.sinks.jdbc import JdbcAppendSink, create_strict_table
 from rowtide.sinks.parquet import BatchTableSink, read_written, write_batch
 from rowtide.sources.feed import LandedFeed, land_positions_in_order, land_records, read_changes, read_records, replay_from
 from rowtide.sources.tables import read_table, table_path
 from rowtide.sources.warehouse import read_warehouse
 from rowtide.spec import AUDIT_EVENTS, INVOICES, ORDERS, ORDERS_IMAGE, PRODUCTS
 from rowtide.streaming.replicate import replicate, replicate_envelopes, replicate_validated, run_until_drained
+from rowtide.streaming.widening import WideningTableSink, read_widened
 
 log = logging.getLogger(__name__)
 
@@ -236,23 +238,49 @@ def replicate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def replicate_orders_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "ORDERS_WAREHOUSE") -> DataFrame:
+def private_database() -> str:
+    """JDBC address of a new in-memory database that only this Spark process sees (local mode only)."""
+    return f"jdbc:derby:memory:rowtide_{uuid.uuid4().hex[:8]};create=true"
+
+
+def replicate_orders_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "ORDERS_WAREHOUSE", fit: bool = False) -> DataFrame:
     """The live job with a JDBC sink: each non-empty batch appended to a database table.
 
-    Without ``url``, an in-memory Derby database private to this Spark
-    process is used (local mode only).
+    Without ``url``, an in-memory database private to this Spark process is
+    used (local mode only).  With ``fit``, the table's columns refuse nulls.
     """
-    import uuid
-
     work = scratch_dir(spark, "replicate_jdbc")
-    url = url or f"jdbc:derby:memory:rowtide_{uuid.uuid4().hex[:8]};create=true"
+    url = url or private_database()
+    if fit:
+        create_strict_table(spark, url, table, ORDERS.row_schema().add("inserted_at", "timestamp"))
     log_path = land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
     records = read_changes(spark, LandedFeed(log_path))
-    sink = JdbcAppendSink(url, table)
-    run_until_drained(replicate(records, ORDERS, ORDERS_TOPIC, sink, f"{work}/checkpoint"))
+    run_until_drained(replicate(records, ORDERS, ORDERS_TOPIC, JdbcAppendSink(url, table), f"{work}/checkpoint", fit=fit))
     return read_warehouse(spark, None, WAREHOUSE_COLUMNS, fmt="jdbc", url=url, dbtable=table)
 
 
+def replicate_orders_conformed(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """The live job into a table that refuses nulls: every row is fitted first, so no damaged message stops a batch."""
+    return replicate_orders_jdbc(spark, tables_dir, url, "ORDERS_CONFORMED", fit=True)
+
+
+def replicate_orders_evolving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live job across schema changes: columns added to the source table appear in the warehouse table.
+
+    ``coupon_code`` is part of the result even if no schema change has added it yet.
+    """
+    work = scratch_dir(spark, "replicate_evolving")
+    log_path = land_feed(spark, tables_dir, work, topics=[ORDERS_TOPIC, FLAT_PREFIX])
+    sink = WideningTableSink(f"{work}/warehouse", f"{work}/checkpoint", ORDERS, FLAT_PREFIX, f"{work}/metrics")
+    records = stamp_ingestion(read_changes(spark, LandedFeed(log_path)))
+    query = records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
+    run_until_drained(query.trigger(availableNow=True).start())
+    table = read_widened(spark, f"{work}/warehouse", ORDERS)
+    if "coupon_code" not in table.columns:
+        table = table.withColumn("coupon_code", F.lit(None).cast("string"))
+    return table
+
+
 class ValidatingSink:
     """``foreachBatch`` sink: good rows to the sorted warehouse, bad records with a reason to quarantine."""
 

@@ -14,16 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions.columns import stamp_ingestion
+from rowtide.functions.columns import stamp_ingestion, whole_second
 from rowtide.functions.decode import decode_rows, parse_envelopes
 from rowtide.operators.quality import classify_order_records
-from rowtide.operators.shaping import drop_deletes, drop_tombstones
+from rowtide.operators.shaping import conform, drop_deletes, drop_tombstones
 from rowtide.spec import TableSpec
 
 
-def stream_rows(records: DataFrame, spec: TableSpec, topic: str) -> DataFrame:
-    """Typed, stamped rows of one table from a frame of change records."""
-    return stamp_ingestion(decode_rows(records.where(F.col("topic") == topic), spec))
+def stream_rows(records: DataFrame, spec: TableSpec, topic: str, fit: bool = False) -> DataFrame:
+    """Typed, stamped rows of one table from a frame of change records.
+
+    ``fit`` makes them fit a table without nulls: defaults instead of nulls, and times in whole seconds.
+    """
+    rows = decode_rows(records.where(F.col("topic") == topic), spec)
+    if not fit:
+        return stamp_ingestion(rows)
+    return stamp_ingestion(conform(rows, spec)).withColumn("inserted_at", whole_second(F.col("inserted_at")))
 
 
 def _start(rows: DataFrame, sink, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
@@ -34,7 +40,7 @@ def _start(rows: DataFrame, sink, checkpoint: str, trigger: dict | None, name: s
     return writer.start()
 
 
-def replicate(records: DataFrame, spec: TableSpec, topic: str, sink, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+def replicate(records: DataFrame, spec: TableSpec, topic: str, sink, checkpoint: str, trigger: dict | None = None, name: str | None = None, fit: bool = False) -> StreamingQuery:
     """Start the replication stream of one table.
 
     ``records`` is a streaming frame from :func:`rowtide.sources.read_changes`
@@ -43,9 +49,10 @@ def replicate(records: DataFrame, spec: TableSpec, topic: str, sink, checkpoint:
     :class:`rowtide.sinks.BatchTableSink`.  ``trigger`` defaults to
     ``availableNow`` (drain what is there, then stop); pass
     ``{"processingTime": "10 seconds"}`` to run continuously.  The checkpoint
-    makes a restart resume at the first uncommitted batch.
+    makes a restart resume at the first uncommitted batch.  ``fit`` fills
+    nulls and cuts times to whole seconds, for targets that refuse nulls.
     """
-    return _start(stream_rows(records, spec, topic), sink, checkpoint, trigger, name)
+    return _start(stream_rows(records, spec, topic, fit), sink, checkpoint, trigger, name)
 
 
 def replicate_envelopes(records: DataFrame, spec: TableSpec, topic: str, sink, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:

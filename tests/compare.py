@@ -15,6 +15,8 @@ TABLES = (
     "orders_t1",
     "warehouse_orders",
     "order_inserts",
+    "partitioned_records",
+    "consumer_commits",
 )
 
 
