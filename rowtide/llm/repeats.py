@@ -1,7 +1,8 @@
 """Removal of passages that occur more than once in a corpus, to the byte.
 
 A byte is repeated if it lies in a string of a given length that also starts
-somewhere else, in the same text or another.  Two steps find all of them:
+somewhere else, in the same text or another.  The length is a number of bytes;
+strings of a number of words can count as well.  Two steps find all of them:
 
 1. Texts are cut into phrases at points that depend only on the bytes around
    them, so equal passages are cut alike.  A repeated string always holds a
@@ -34,12 +35,11 @@ PLACE_BITS = 28
 LETTERS = mix(np.arange(256, dtype=np.uint64), 5)
 
 
-def cut_points(data: np.ndarray, width: int) -> np.ndarray:
-    """Places that hold the least 8-byte gram of some ``width`` successive grams; ties go to the first."""
-    n = len(data) - GRAM + 1
+def cut_points(grams: np.ndarray, width: int) -> np.ndarray:
+    """Places that hold the least of some ``width`` successive hashes; ties go to the first."""
+    n = len(grams)
     if n < width:
         return np.zeros(0, np.int64)
-    grams = mix(np.ndarray((n,), "<u8", np.ascontiguousarray(data).tobytes(), strides=(1,)).copy())
     low = np.uint64((1 << PLACE_BITS) - 1)
     key = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, np.uint64)
     key[:n] = (grams & ~low) | (np.arange(n, dtype=np.uint64) & low)
@@ -50,48 +50,90 @@ def cut_points(data: np.ndarray, width: int) -> np.ndarray:
     return np.unique(least & low).astype(np.int64)
 
 
-def phrases(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the phrases of ``text``; the last one has no end and is left out."""
-    data = np.frombuffer(text, np.uint8)
-    cuts = cut_points(data, (length - GRAM) // 2 - 4)
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end; white space of one byte lies between them."""
+    gap = np.ones(len(data) + 2, bool)
+    gap[1:-1] = (data == 32) | ((data >= 9) & (data <= 13))
+    return np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
+
+
+def byte_phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the phrases of a text; the last one has no end and is left out."""
+    n = max(0, len(data) - GRAM + 1)
+    grams = mix(np.ndarray((n,), "<u8", data.tobytes(), strides=(1,)).copy()) if n else np.zeros(0, np.uint64)
+    cuts = cut_points(grams, (length - GRAM) // 2 - 4)
     if len(cuts) < 2:
         return cuts[:0], np.zeros(0, np.uint64)
     return cuts[:-1], substring_hashes(data, LETTERS, cuts[:-1], cuts[1:])
 
 
-def suspects(text: bytes, repeated: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the strings whose middle phrase is among the ``repeated`` ones."""
-    starts, hashes = phrases(text, length)
-    places = np.arange(max(0, len(text) - length + 1))
+def word_phrases(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for phrases of whole words, given the words' hashes; starts are numbers of words."""
+    cuts = cut_points(hashes, (words - 1) // 2)
+    if len(cuts) < 2:
+        return cuts[:0], np.zeros(0, np.uint64)
+    return cuts[:-1], substring_hashes(np.arange(len(hashes)), hashes, cuts[:-1], cuts[1:])
+
+
+def phrases(text: bytes, length: int, words: int | None = None) -> np.ndarray:
+    """Hashes of all phrases of ``text``, those of whole words included if ``words`` is given."""
+    data = np.frombuffer(text, np.uint8)
+    found = byte_phrases(data, length)[1]
+    if words is None:
+        return found
+    return np.concatenate([found, word_phrases(substring_hashes(data, LETTERS, *word_places(data)), words)[1]])
+
+
+def around(starts: np.ndarray, hashes: np.ndarray, repeated: np.ndarray, units: int, length: int) -> np.ndarray:
+    """Starts of the strings of ``length`` units whose middle phrase is among the ``repeated`` ones."""
+    places = np.arange(max(0, units - length + 1))
     if not len(starts) or not len(places):
-        return places[:0], np.zeros(0, np.uint64)
+        return places[:0]
     # The phrase that begins last before the middle lies whole inside the string.
     middle = np.searchsorted(starts, places + length // 2, "right") - 1
-    places = places[(middle >= 0) & np.isin(hashes, repeated)[middle]]
-    return places, substring_hashes(np.frombuffer(text, np.uint8), LETTERS, places, places + length)
+    return places[(middle >= 0) & np.isin(hashes, repeated)[middle]]
 
 
-def covered(places: np.ndarray, length: int) -> list[dict[str, int]]:
-    """Maximal runs of bytes in the strings that start at ``places``."""
-    if not len(places):
+def suspects(text: bytes, repeated: np.ndarray, length: int, words: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the strings whose middle phrase is among the ``repeated`` ones."""
+    data = np.frombuffer(text, np.uint8)
+    starts = around(*byte_phrases(data, length), repeated, len(data), length)
+    ends, hashes = starts + length, substring_hashes(data, LETTERS, starts, starts + length)
+    if words is None:
+        return starts, ends, hashes
+    first, last = word_places(data)
+    of_words = substring_hashes(data, LETTERS, first, last)
+    places = around(*word_phrases(of_words, words), repeated, len(first), words)
+    strings = substring_hashes(np.arange(len(first)), of_words, places, places + words)
+    return np.append(starts, first[places]), np.append(ends, last[places + words - 1]), np.append(hashes, strings)
+
+
+def covered(starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
+    """Maximal runs of bytes in the given strings."""
+    if not len(starts):
         return []
-    breaks = np.flatnonzero(np.diff(places) > length)
-    starts, ends = places[np.append(0, breaks + 1)], places[np.append(breaks, len(places) - 1)] + length
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    breaks = np.flatnonzero(starts[1:] > reach[:-1])
+    starts, ends = starts[np.append(0, breaks + 1)], reach[np.append(breaks, len(reach) - 1)]
     return [{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text", words: int | None = None) -> DataFrame:
     """Rows ``(key_a, key_b, spans)`` for every distinct text with repeated bytes.
 
     The keys are hashes of the text (see ``with_keys``); ``spans`` are the
     maximal runs of repeated bytes, as offsets into its UTF-8 form.
     """
     keys = ["key_a", "key_b"]
-    rows = with_keys(docs.select(F.col(text_col).alias("text"))).where(F.octet_length("text") >= length)
+    enough = F.octet_length("text") >= length
+    if words is not None:
+        enough |= F.regexp_count("text", F.lit(r"[^ \t-\r]+")) >= words
+    rows = with_keys(docs.select(F.col(text_col).alias("text"))).where(enough)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [np.unique(phrases(t.encode(), length)[1], return_counts=True) for t in batch.column(2).to_pylist()]
+            found = [np.unique(phrases(t.encode(), length, words), return_counts=True) for t in batch.column(2).to_pylist()]
             at = np.repeat(np.arange(batch.num_rows), [len(h) for h, _ in found])
             values, counts = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, int) for i in (0, 1))
             columns = [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(values.astype(np.uint64).view(np.int64)), pa.array(counts, pa.int64())]
@@ -111,11 +153,11 @@ def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text") -
     texts = cut_lineage(texts.withColumn("block", F.pmod("key_b", F.lit(blocks))))
 
     def strings(block: pa.Table) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-        """Suspect places of each text, their strings' sorted distinct hashes, counts, and where each range begins."""
-        places, hashes = zip(*(suspects(t.encode(), np.array(p, np.int64).view(np.uint64), length) for t, p in zip(block["text"].to_pylist(), block["phrases"].to_pylist(), strict=True)), strict=True)
-        distinct, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        """Suspect strings of each text, their sorted distinct hashes, counts, and where each range begins."""
+        found = [suspects(t.encode(), np.array(p, np.int64).view(np.uint64), length, words) for t, p in zip(block["text"].to_pylist(), block["phrases"].to_pylist(), strict=True)]
+        distinct, counts = np.unique(np.concatenate([hashes for _, _, hashes in found]), return_counts=True)
         edges = np.searchsorted(distinct, np.array([(i << 64) // ranges for i in range(ranges)], np.uint64))
-        return list(zip(places, hashes, strict=True)), distinct, counts, np.append(edges, len(distinct))
+        return found, distinct, counts, np.append(edges, len(distinct))
 
     def send(block: pa.Table) -> pa.Table:
         _, distinct, counts, edges = strings(block)
@@ -139,7 +181,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text") -
         bits = dict(zip(answers["range"].to_pylist(), answers["bits"].to_pylist(), strict=True))
         sizes = np.diff(edges)
         flags = np.concatenate([np.unpackbits(np.frombuffer(bits[i], np.uint8), count=n) for i, n in enumerate(sizes.tolist())])
-        spans = [covered(p[flags[np.searchsorted(distinct, h)] > 0], length) for p, h in own]
+        again = [flags[np.searchsorted(distinct, hashes)] > 0 for _, _, hashes in own]
+        spans = [covered(starts[a], ends[a]) for (starts, ends, _), a in zip(own, again, strict=True)]
         return pa.table({"key_a": block["key_a"], "key_b": block["key_b"], "spans": pa.array(spans, span_type)})
 
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -156,16 +199,17 @@ def with_keys(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.xxhash64(text_col).alias("key_a"), F.xxhash64(F.lit(1), text_col).alias("key_b"), "*")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", words: int | None = None) -> DataFrame:
     """Rows ``(id_col, spans, kept)``, one for each row of ``docs``.
 
     ``kept`` is the text's UTF-8 form without the bytes that lie in a string
     of ``length`` bytes which also starts elsewhere; ``spans`` are the removed
-    runs.  All strings are judged on the input, so every copy of a passage
+    runs.  With ``words``, strings of so many whole words count too, however
+    short they are and whatever white space lies between the words.  All strings are judged on the input, so every copy of a passage
     goes.  Null texts count as empty.  Strings are compared by 64-bit hashes.
     """
     rows = with_keys(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")))
-    joined = join_checked(rows, repeated_spans(docs, length, text_col), ["key_a", "key_b"], "left").select("id", "text", "spans")
+    joined = join_checked(rows, repeated_spans(docs, length, text_col, words), ["key_a", "key_b"], "left").select("id", "text", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -110,6 +111,24 @@ def test_repeated_bytes_equal_brute_force(spark):
             assert found[i].kept == bytes(x for k, x in enumerate(b) if k not in gone), (length, i)
 
 
+def test_repeated_words_equal_brute_force(spark):
+    rnd = random.Random(12)
+    passages = [words(rnd, n, "abc") for n in (9, 11, 30)]
+    texts = [*ODD] + [" ".join(x for _ in range(4) for x in (words(rnd, rnd.randint(1, 15)), rnd.choice(passages))) for _ in range(30)]
+    texts += [passages[0], passages[0], passages[1], passages[1]]
+    places = [[m.span() for m in re.finditer(rb"[^ \t-\r]+", (t or "").encode())] for t in texts]
+    data = [(t or "").encode() for t in texts]
+    strings = [[tuple(b[x:y] for x, y in p[i : i + 10]) for i in range(len(p) - 9)] for b, p in zip(data, places, strict=True)]
+    seen = Counter(s for found in strings for s in found)
+    copies = Counter(data)
+    found = {r.doc_id: r for r in remove_repeats(table(spark, texts), 6000, words=10).collect()}
+    for i, (b, p) in enumerate(zip(data, places, strict=True)):
+        gone = {k for s, string in enumerate(strings[i]) if seen[string] > 1 for k in range(p[s][0], p[s + 9][1])}
+        if copies[b] > 1 and len(p) >= 10:
+            gone = set(range(len(b)))
+        assert found[i].kept == bytes(x for k, x in enumerate(b) if k not in gone), i
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     rnd = random.Random(5)
     rows = [(i, words(rnd, 60, letters), lang) for i in range(60) for lang, letters in (("aa", "abcdefgh"), ("bb", "efghijkl"))]
