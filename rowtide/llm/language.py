@@ -26,6 +26,7 @@ SYMBOLS = 32
 SEED = 20_231
 SHARPNESS = 25.0
 UNKNOWN = "und"
+LEAST_TEXTS = 20
 
 
 @lru_cache(maxsize=1)
@@ -107,6 +108,20 @@ def learn_profiles(labelled: DataFrame, sample_rows: int = 20_000, key: str = "d
     return Profiles(languages, centred.astype(np.float32), shared.astype(np.float32))
 
 
+def learn_limits(labelled: DataFrame, quantile: float = 0.01, sample_rows: int = 20_000, key: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
+    """The likeness that all but a ``quantile`` of a language's texts reach, for each language.
+
+    It is measured on half of the labelled texts with profiles of the other
+    half.  A language with fewer than ``LEAST_TEXTS`` texts there has no limit.
+    """
+    rows = bounded_sample(labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)), key, sample_rows)
+    half = F.pmod(F.xxhash64(F.lit(29), text_col), F.lit(2))
+    profiles = learn_profiles(rows.where(half == 0), sample_rows, key, text_col, lang_col)
+    found = identify_languages(rows.where(half == 1), profiles, lang_col, text_col).where(F.col(lang_col) == F.col("lang_pred"))
+    limits = found.groupBy("lang_pred").agg(F.percentile_approx("likeness", quantile), F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    return {lang: limit for lang, limit, _ in limits.collect()}
+
+
 def identify_languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows ``(id_col, lang_pred, score, likeness)``, one for each row of ``docs``.
 
