@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import cut_lineage
+from rowtide.llm.common import cut_lineage, keyed_schema
 from rowtide.llm.components import connected_components, spanning_links
 from rowtide.llm.hash_counts import Items, count_in_corpus, in_blocks
 from rowtide.llm.shingles import Shingles, mix, shingle_sets
@@ -89,12 +89,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
             "set_a": pa.array(digest[0].view(np.int64)), "set_b": pa.array(digest[1].view(np.int64)), "prefix": pa.array(rare, pa.list_(pa.int64())),
         })
 
-    kind = texts.schema["id"].dataType.simpleString()
+    schema = keyed_schema(texts.select("id"), "text_hash long, n long, set_a long, set_b long, prefix array<long>")
     rows = texts.withColumn("text_hash", F.xxhash64("text"))
     counts = count_in_corpus(rows, lambda block: shingle_sets(block, words).value, ranges)
-    described = cut_lineage(rows.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        describe, f"id {kind}, text_hash long, n long, set_a long, set_b long, prefix array<long>"
-    ))
+    described = cut_lineage(rows.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(describe, schema))
     rows = rows.drop("block")
 
     same = ["n", "set_a", "set_b"]
