@@ -2,9 +2,8 @@
 
 Every vector is described by its nearest reference points in order.  It is
 stored in the inverted list of the first one and looked up in the lists of all
-of them; two vectors are candidates if each one's first reference point is
-among the other's and they share enough reference points.  Candidates are
-verified by their cosine in double precision.
+of them; two vectors are candidates if the first reference point of one is
+among the other's.  Candidates are verified by their cosine in double precision.
 
 Equal vectors are one entry with a count.  Lists are cut into blocks of
 bounded size that meet in pairs, so a crowded list is spread over many tasks.
@@ -26,7 +25,6 @@ from rowtide.llm.components import connected_components, spanning_links
 
 BLOCK_ROWS = 1024
 NEAREST = 12
-SHARED = 3
 SAMPLE_ROWS = 4096
 
 
@@ -40,6 +38,11 @@ def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
     return vectors[chosen]
 
 
+def nearest_pivots(pivots: int) -> int:
+    """How many reference points describe a vector: more if there are more, so that as many links are found."""
+    return max(NEAREST, math.ceil(2 * math.log2(pivots)))
+
+
 def vector_components(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding", pivots: int | None = None) -> DataFrame:
     """Rows ``(id_col, n_links, component_id)``, one for each row of ``vectors``.
 
@@ -63,6 +66,7 @@ def vector_components(vectors: DataFrame, threshold: float = 0.9, id_col: str =
     for v in sample:
         by_size.setdefault(len(v), []).append(v)
     count = pivots or min(SAMPLE_ROWS, max(16, math.isqrt(total)))
+    nearest = nearest_pivots(count)
     points = {size: choose_pivots(unit(np.array(v)), count) for size, v in by_size.items()}
 
     def describe(batches):
@@ -72,7 +76,7 @@ def vector_components(vectors: DataFrame, threshold: float = 0.9, id_col: str =
                 part = batch.filter(pa.array(sizes == size))
                 matrix = unit(np.array(part.column(0).to_pylist()))
                 near = matrix @ points[size].T if size in points else np.zeros((len(matrix), 1))
-                order = np.argsort(-near, axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
+                order = np.argsort(-near, axis=1, kind="stable")[:, :nearest].astype(np.int32)
                 columns = [
                     part.column(1), part.column(2), part.column(3),
                     pa.array([v.tobytes() for v in matrix], pa.binary()), pa.array(order.tolist(), pa.list_(pa.int32())),
@@ -99,23 +103,23 @@ def vector_components(vectors: DataFrame, threshold: float = 0.9, id_col: str =
         a, b = (np.frombuffer(b"".join(t["unit"].to_pylist()), np.float64).reshape(len(t), -1) for t in (visitors, stored))
         linked = (a @ b.T >= threshold) if len(a) and len(b) else np.zeros((len(a), len(b)), bool)
         ids = [t["entry"].to_pylist() for t in (visitors, stored)]
-        if linked.any():
-            near = [np.array(t["near"].to_pylist()) for t in (visitors, stored)]
-            width = 1 + max(int(n.max()) for n in near)
-            flags = [np.zeros((len(n), width), np.float32) for n in near]
-            for f, n in zip(flags, near, strict=True):
-                np.put_along_axis(f, n, 1, axis=1)
-            linked &= flags[0] @ flags[1].T >= min(SHARED, near[0].shape[1])
-            linked &= flags[1][:, near[0][:, 0]].T > 0
+        mirrored = np.zeros_like(linked)
         place = {i: k for k, i in enumerate(ids[1])}
         for r, i in enumerate(ids[0]):
             if i in place:
                 linked[r, place[i]] = False
-        weights = linked @ np.array(stored["copies"].to_pylist(), np.int64) if len(b) else np.zeros(len(a), np.int64)
-        found = np.flatnonzero(weights)
+        if linked.any():
+            # A stored vector that does not visit the visitor's list gets its link here, others count their own.
+            near = [np.array(t["near"].to_pylist()) for t in (visitors, stored)]
+            visits_back = np.zeros((len(b), 1 + max(int(n.max()) for n in near)), bool)
+            np.put_along_axis(visits_back, near[1], True, axis=1)
+            mirrored = linked & ~visits_back[:, near[0][:, 0]].T
+        copies = [np.array(t["copies"].to_pylist(), np.int64) for t in (visitors, stored)]
+        weights = np.concatenate([linked @ copies[1], copies[0] @ mirrored])
+        counted, found = ids[0] + ids[1], np.flatnonzero(weights)
         forest = spanning_links(linked)
         return pa.table({
-            "entry": pa.array([ids[0][r] for r in found.tolist()] + [ids[0][r] for r, _ in forest], pa.int64()),
+            "entry": pa.array([counted[r] for r in found.tolist()] + [ids[0][r] for r, _ in forest], pa.int64()),
             "other": pa.array([None] * len(found) + [ids[1][c] for _, c in forest], pa.int64()),
             "n": pa.array(weights[found].tolist() + [0] * len(forest), pa.int64()),
         })

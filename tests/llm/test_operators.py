@@ -194,6 +194,21 @@ def test_vector_links_equal_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i in range(len(rows), len(rows) + len(odd)))
 
 
+@pytest.mark.parametrize("pivots", [256, 1024])
+def test_links_are_found_among_many_pivots(spark, pivots):
+    rnd = np.random.default_rng(pivots)
+    a, b = rnd.normal(size=(2, 1500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b *= np.sqrt(1 - 0.905**2) / np.linalg.norm(b, axis=1, keepdims=True)
+    rows = np.concatenate([a, 0.905 * a + b])
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_components(data, pivots=pivots).collect()}
+    links = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    assert sum(found.values()) >= 0.97 * links.sum()
+    assert all(found[i] <= n for i, n in enumerate(links))
+
+
 def test_audit_finds_every_damaged_record(spark):
     records = [(i, f"u{i}", None if i % 50 == 0 else "html") for i in range(1, 900)]
     damaged = [(i, u, "" if i == 50 else h) for i, u, h in records if i != 7] + [(5000, "new", "x")]
