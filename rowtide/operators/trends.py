@@ -7,7 +7,7 @@ aggregate functions, so no group of raw records is ever gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import utc_hour
@@ -36,6 +36,24 @@ def without_loads(counts: DataFrame, group, size: Column, times: float = 5.0) ->
     return counts.join(loads.select(*group, "hour"), [*group, "hour"], "left_anti")
 
 
+def without_snapshot(changes: DataFrame, key: str = "id") -> DataFrame:
+    """Changes ``(topic, partition, offset, key, ...)`` without the snapshot that opens a log partition.
+
+    A snapshot gives every row once, so it ends where a row first comes again.
+    A partition that lacks more records before its first one than it has up to
+    there begins in the middle of a log and has no snapshot.
+    """
+    log = ["topic", "partition"]
+    spans = changes.groupBy(*log, key).agg(F.min("offset").alias("_from"), F.max("offset").alias("_to"))
+    bounds = spans.groupBy(*log).agg(F.min("_from").alias("_begin"), F.min(F.when(F.col("_from") < F.col("_to"), F.col("_to"))).alias("_latest"))
+    # The first repeat is no later than the last record of any repeated row, so only few records are ranked.
+    early = changes.join(F.broadcast(bounds), log).where(F.col("offset") <= F.col("_latest"))
+    again = early.withColumn("_nth", F.row_number().over(Window.partitionBy(*log, key).orderBy("offset"))).where("_nth = 2")
+    ends = again.groupBy(*log).agg(F.min("offset").alias("_end"), F.first("_begin").alias("_begin"))
+    snapshots = ends.where(F.col("_begin") < F.col("_end") - F.col("_begin")).select(*log, "_end")
+    return changes.join(F.broadcast(snapshots), log, "left").where(F.col("_end").isNull() | (F.col("offset") >= F.col("_end"))).drop("_end")
+
+
 def fill_hours(counts: DataFrame, group) -> DataFrame:
     """Add zero-count hours between each group's first and last hour (quiet hours count too)."""
     group = list(group)

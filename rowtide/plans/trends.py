@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.dedupe import distinct_records
-from rowtide.operators.trends import flag_bursts, forecast_hourly, hourly_counts, without_loads
+from rowtide.operators.trends import flag_bursts, forecast_hourly, hourly_counts, without_loads, without_snapshot
 from rowtide.plans.envelopes import order_events
 from rowtide.plans.feed import distinct_order_changes
 from rowtide.sources.tables import read_table
@@ -25,11 +25,10 @@ def detect_change_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Counts come from both feeds: the flat feed (by log time, decoded
     customer) and the envelope feed (by source commit time).  An
     (entity, hour) is flagged when it exceeds the 99th percentile of its
-    feed and entity kind and at least five changes.  Hours in which far more
-    entities change than usual are bulk loads, such as the initial one, and
-    are left out.
+    feed and entity kind and at least five changes.  Snapshot rows are no
+    changes and are left out; busy hours count, however many entities change.
     """
-    rows = distinct_order_changes(spark, tables_dir)
+    rows = without_snapshot(distinct_order_changes(spark, tables_dir))
     env = order_events(spark, tables_dir).where(F.col("op").isin("c", "u", "d"))
     env_rows = env.select(
         "id",
@@ -46,4 +45,4 @@ def detect_change_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     allrows = entities(rows, "flat").unionByName(entities(env_rows, "envelope"))
     counts = hourly_counts(allrows, ["feed", "entity", "entity_id"], "timestamp")
-    return flag_bursts(without_loads(counts, ["feed", "entity"], F.count("entity_id")), ["feed", "entity"], "entity_id")
+    return flag_bursts(counts, ["feed", "entity"], "entity_id")

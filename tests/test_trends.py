@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rowtide.operators.dedupe import distinct_records
-from rowtide.operators.trends import flag_bursts, forecast_hourly, hourly_counts, without_loads
+from rowtide.operators.trends import flag_bursts, forecast_hourly, hourly_counts, without_loads, without_snapshot
 from rowtide.plans import trends
 from rowtide.sources.tables import read_table
 
@@ -56,3 +56,27 @@ def test_initial_load_is_no_burst(spark, data_root):
     load_hour = busiest.orderBy(F.desc("count")).first()["hour"]
     found = [r["hour"] for r in trends.detect_change_bursts(spark, folder).collect()]
     assert found and load_hour not in found
+
+
+def test_only_the_opening_snapshot_is_left_out(spark):
+    # Made-up logs: a snapshot of 100 orders, then a job that changes all of them ten times; the second begins later.
+    opening = [("t", 0, i, i) for i in range(100)]
+    job = [("t", 0, 100 + i, i % 100) for i in range(1000)]
+    later = [("t", 1, 700 + i, i % 100) for i in range(1000)]
+    changes = spark.createDataFrame(opening + job + later, "topic string, partition int, offset long, id long")
+    assert sorted(map(tuple, without_snapshot(changes).collect())) == job + later
+
+
+def test_bursts_of_a_job_that_touches_many_orders_are_found(spark, monkeypatch):
+    # Made-up changes: 20 quiet hours with 10 orders each, then a job that changes 600 orders, 5 of them 40 times.
+    def changes(first, hour, ids):
+        return [("t", 0, first + k, START + dt.timedelta(hours=hour), i, i) for k, i in enumerate(ids)]
+
+    rows = [r for h in range(20) for r in changes(10 * h, h, range(10))] + changes(200, 20, [*range(600), *(list(range(5)) * 39)])
+    flat = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, id long, customer_id long")
+    image = F.struct("customer_id")
+    events = flat.select("id", F.lit("u").alias("op"), image.alias("before"), image.alias("after"), F.unix_millis("timestamp").alias("source_ts_ms"))
+    monkeypatch.setattr(trends, "distinct_order_changes", lambda *_: flat)
+    monkeypatch.setattr(trends, "order_events", lambda *_: events)
+    found = {(r.feed, r.entity, r.entity_id) for r in trends.detect_change_bursts(spark, "").collect()}
+    assert found == {(f, e, i) for f in ("flat", "envelope") for e in ("order", "customer") for i in range(5)}
