@@ -9,8 +9,11 @@ A text's own counts are taken off first, so it is judged by other texts only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from rowtide.llm.hash_counts import Items, count_in_corpus, in_blocks
 from rowtide.llm.shingles import mix, word_hashes
 
 ORDER = 3
+WORD = r"[^ \t-\r]+"  # as in word_hashes
 
 
 def sequences(hashes: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
@@ -52,7 +56,12 @@ def score_texts(docs: DataFrame, alpha: float = 0.4, id_col: str = "doc_id", tex
     words and score 0.  Copies of a text count as other texts.
     """
     texts, ranges = in_blocks(docs, id_col, text_col)
-    words = float(texts.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1)).first()[0] or 1)
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pc.count_substring_regex(batch.column(0), WORD).cast(pa.int64())], names=["n"])
+
+    words = float(texts.select("text").mapInArrow(count_words, "n long").agg(F.sum("n")).first()[0] or 1)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, owner = word_hashes(block["text"].to_pylist())

@@ -152,10 +152,10 @@ def test_toxic_words_are_found_in_disguise(spark):
 def test_scores_equal_brute_force(spark):
     rnd = random.Random(7)
     vocabulary = words(rnd, 12).split()
-    texts = [" ".join(rnd.choices(vocabulary, k=rnd.randint(1, 40))) for _ in range(40)] + [None, "", "unseen words"]
+    texts = [" ".join(rnd.choices(vocabulary, k=rnd.randint(1, 40))) for _ in range(40)] + [None, "", "unseen words", "\n".join(vocabulary * 9), "  \t ".join(vocabulary)]
     grams = lambda w: [tuple(w[i - n : i + 1]) for i in range(len(w)) for n in range(3) if i >= n]
     split = [(t or "").split() for t in texts]
-    total, size = Counter(g for w in split for g in grams(w)), sum((t or "").count(" ") + 1 for t in texts)
+    total, size = Counter(g for w in split for g in grams(w)), sum(map(len, split))
     found = {r.doc_id: r for r in score_texts(table(spark, texts)).collect()}
     for i, w in enumerate(split):
         own, want = Counter(grams(w)), 0.0
