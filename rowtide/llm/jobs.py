@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rowtide.llm.bpe import decode_ids, encode_texts
 from rowtide.llm.common import read_table
 from rowtide.llm.fingerprints import compare_fingerprints, with_next_text
+from rowtide.llm.infill import fill_in_middle, restore_middle
 from rowtide.llm.language import identify_languages, learn_profiles
+from rowtide.llm.lines import drop_common_lines
 from rowtide.llm.lm_scores import score_texts
 from rowtide.llm.ngram_join import near_duplicate_groups
 from rowtide.llm.packing import cut_pieces, pack_pieces
@@ -104,3 +106,18 @@ def score_document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language model scores of every document under the counts of all others; low means per word are unusual text."""
     scored = score_texts(read_table(spark, tables_dir, "documents"))
     return scored.withColumn("mean_log_score", F.col("log_score") / F.nullif("n_words", F.lit(0)))
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle text and back; digests of both."""
+    digest = lambda c: F.sha2(F.col(c).cast("binary"), 256)
+    made = fill_in_middle(read_table(spark, tables_dir, "documents")).withColumn("output_sha256", digest("output"))
+    return restore_middle(made).select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", digest("restored").alias("restored_sha256")
+    )
+
+
+def drop_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines of 40 characters or more that five documents or more share, but for one copy; digests of what is left."""
+    left = drop_common_lines(read_table(spark, tables_dir, "documents"), least_chars=40, least_docs=5)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
