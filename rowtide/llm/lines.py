@@ -116,7 +116,8 @@ def drop_common_lines(
 
     elsewhere = lines.join(runs.common(), "line").where(~F.col("id").eqNullSafe(F.col("last_id")))
     elsewhere.groupBy("id").agg(F.collect_set("line").alias("dropped")).write.parquet(f"{folder}/dropped")
-    dropped = spark.read.parquet(f"{folder}/dropped").withColumnRenamed("id", "of")
+    # One kind of join at every size: texts are shuffled once.
+    dropped = spark.read.parquet(f"{folder}/dropped").withColumnRenamed("id", "of").hint("merge")
     joined = rows.join(dropped, F.col("id").eqNullSafe(F.col("of")), "left").select(F.col("id").alias(id_col), "data", "dropped")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
