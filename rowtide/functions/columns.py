@@ -24,16 +24,20 @@ def _only_object(text: Column, element_type: str) -> Column:
     """The text parsed as ``element_type`` if it is exactly one JSON object, else NULL.
 
     A JSON parser stops after the first value and ignores what follows.  The
-    text is therefore parsed as the first of two array elements: anything
-    before, after or missing in the object changes their number.
+    text is therefore parsed as the first of two array elements.  The second
+    holds a hash of the text, which the text itself cannot foresee: anything
+    before, after or missing in the object changes what the parser finds there.
     """
-    whole = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"ARRAY<{element_type}>", {"allowSingleQuotes": "false"})
-    return F.get(F.get(F.filter(F.array(whole), lambda a: F.size(a) == 2), F.lit(0)), F.lit(0))
+    mark = F.xxhash64(text).cast("string")
+    marked = F.concat(F.lit("["), text, F.lit(',{"_end":'), mark, F.lit("}]"))
+    whole = F.from_json(marked, f"ARRAY<{element_type}>", {"allowSingleQuotes": "false"})
+    ended = lambda a: (F.size(a) == 2) & (F.get(a, F.lit(1))["_end"] == mark)
+    return F.get(F.get(F.filter(F.array(whole), ended), F.lit(0)), F.lit(0))
 
 
 def parse_object(text: Column, fields_ddl: str) -> Column:
-    """One JSON object as a struct of the given fields; NULL for any other text."""
-    return _only_object(text, f"STRUCT<{fields_ddl}>")
+    """One JSON object as a struct of the given fields, and ``_end`` for internal use; NULL for any other text."""
+    return _only_object(text, f"STRUCT<{fields_ddl}, _end STRING>")
 
 
 def object_fields(text: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import is_json_object, message_text, parse_object, utc_day
+from rowtide.functions.columns import message_text, object_fields, parse_object, utc_day
+from rowtide.functions.decode import with_parsed
 from rowtide.operators.dedupe import LOG_POSITION, distinct_records
 from rowtide.operators.sequence import offset_chunk, with_neighbour, with_running_max_before
 
@@ -52,7 +53,7 @@ def repeated_deliveries(records: DataFrame) -> DataFrame:
     by their SHA-256 digests, so no message is shuffled.
     """
     hashed = records.where(F.col("value").isNotNull()).select(
-        *LOG_POSITION, F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"), utc_day(F.col("timestamp")).alias("day")
+        *LOG_POSITION, F.unhex(F.sha2("key", 256)).alias("key"), F.unhex(F.sha2("value", 256)).alias("value"), utc_day(F.col("timestamp")).alias("day")
     )
     recs = hashed.distinct()
     per_day = recs.groupBy("topic", "partition", "day").agg(F.count(F.lit(1)).alias("records"))
@@ -85,10 +86,9 @@ def schema_changes(records: DataFrame, topics) -> DataFrame:
 
 def unknown_fields(records: DataFrame, declared) -> DataFrame:
     """Top-level message fields outside ``declared``: first and last record time and record count."""
-    texts = records.select(*LOG_POSITION, "timestamp", message_text("value").alias("_text"))
-    texts = texts.where(is_json_object(F.col("_text")))
-    unknown = F.array_except(F.json_object_keys("_text"), F.array(*map(F.lit, declared)))
-    found = texts.select(*LOG_POSITION, "timestamp", F.explode(unknown).alias("field")).distinct()
+    parsed = with_parsed(records.select(*LOG_POSITION, "timestamp", "value"), object_fields(message_text("value")), "_fields")
+    unknown = F.array_except(F.map_keys("_fields"), F.array(*map(F.lit, declared)))
+    found = parsed.where(F.col("_fields").isNotNull()).select(*LOG_POSITION, "timestamp", F.explode(unknown).alias("field")).distinct()
     return (
         found.groupBy("field")
         .agg(

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import is_json_object, message_text, parse_object, typed_value, utc_day
+from rowtide.functions.columns import message_text, parse_object, typed_value, utc_day
 from rowtide.functions.decode import present_fields, with_parsed
 from rowtide.spec import TableSpec
 
@@ -31,22 +31,21 @@ def classify_order_records(records: DataFrame, spec: TableSpec, keep=("topic", "
         F.struct(
             parse_object(F.col("raw"), spec.wire_ddl()).alias("typed"),
             present_fields(F.col("raw"), spec).alias("present"),
-            is_json_object(F.col("raw")).alias("object"),
         ),
         "_msg",
-    ).select(*keep, "raw", F.col("_msg.typed").alias("_typed"), F.col("_msg.present").alias("_present"), F.col("_msg.object").alias("_object"))
+    ).select(*keep, "raw", F.col("_msg.typed").alias("_typed"), F.col("_msg.present").alias("_present"))
     typed = parsed.select(
-        *keep, "raw", "_present", "_object", *[typed_value(F.col("_typed")[f.name], f) for f in spec.fields]
+        *keep, "raw", "_present", *[typed_value(F.col("_typed")[f.name], f) for f in spec.fields]
     )
     lost = [F.col("_present")[f.name].isNotNull() & F.col(f.name).isNull() for f in spec.fields]
     key = spec.key[0] if spec.key else spec.fields[0].name
     reason = (
         F.when(F.col("raw").isNull(), F.lit("tombstone"))
-        .when(~F.col("_object"), F.lit("unparseable"))
+        .when(F.col("_present").isNull(), F.lit("unparseable"))
         .when(F.col(key).isNull(), F.lit("missing_id"))
         .when(reduce(lambda a, b: a | b, lost), F.lit("bad_field"))
     )
-    return typed.withColumn("reason", reason).drop("_present", "_object")
+    return typed.withColumn("reason", reason).drop("_present")
 
 
 def decode_error_summary(classified: DataFrame) -> DataFrame:

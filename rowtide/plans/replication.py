@@ -13,11 +13,11 @@ from rowtide.functions.columns import stamp_ingestion
 from rowtide.functions.decode import decode_rows
 from rowtide.plans.settings import BATCH_CAP, ENVELOPE_ORDERS_TOPIC, FLAT_PREFIX, ORDERS_TOPIC
 from rowtide.session import scratch_dir
-from rowtide.sinks.jdbc import JdbcAppendSink, create_strict_table
-from rowtide.sinks.parquet import BatchTableSink, read_written, write_batch
+from rowtide.sinks.jdbc import JdbcAppendSink, LedgerSink, append_jdbc, create_strict_table
+from rowtide.sinks.parquet import BatchTableSink, read_current, read_written, write_batch, write_version
 from rowtide.sources.feed import LandedFeed, land_positions_in_order, land_records, read_changes, read_records, replay_from
 from rowtide.sources.tables import read_table, table_path
-from rowtide.sources.warehouse import read_warehouse
+from rowtide.sources.warehouse import DatabaseTable, read_warehouse
 from rowtide.spec import AUDIT_EVENTS, INVOICES, ORDERS, ORDERS_IMAGE, PRODUCTS
 from rowtide.streaming.replicate import replicate, replicate_envelopes, replicate_validated, run_until_drained
 from rowtide.streaming.widening import WideningTableSink, read_widened
@@ -25,6 +25,7 @@ from rowtide.streaming.widening import WideningTableSink, read_widened
 log = logging.getLogger(__name__)
 
 WAREHOUSE_COLUMNS = ORDERS.names + ["inserted_at"]
+WAREHOUSE_SCHEMA = ORDERS.row_schema().add("inserted_at", "timestamp")
 # Tables the flat capture deployment publishes, each replicated to its own table.
 CAPTURED_SPECS = (ORDERS, PRODUCTS, AUDIT_EVENTS, INVOICES)
 
@@ -252,11 +253,39 @@ def replicate_orders_jdbc(spark: SparkSession, tables_dir: str, url: str | None
     work = scratch_dir(spark, "replicate_jdbc")
     url = url or private_database()
     if fit:
-        create_strict_table(spark, url, table, ORDERS.row_schema().add("inserted_at", "timestamp"))
+        create_strict_table(spark, url, table, WAREHOUSE_SCHEMA)
+    append_jdbc(spark.createDataFrame([], WAREHOUSE_SCHEMA), url, table)  # makes the table if there is none
     log_path = land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
     records = read_changes(spark, LandedFeed(log_path))
     run_until_drained(replicate(records, ORDERS, ORDERS_TOPIC, JdbcAppendSink(url, table), f"{work}/checkpoint", fit=fit))
-    return read_warehouse(spark, None, WAREHOUSE_COLUMNS, fmt="jdbc", url=url, dbtable=table)
+    return DatabaseTable(spark, url, table).read("id", then="inserted_at").select(*WAREHOUSE_COLUMNS)
+
+
+def replicate_orders_once_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "ORDERS_ONCE", after_commit=None, work: str | None = None) -> DataFrame:
+    """The live job into a database table that gets every micro-batch exactly once, even if the job is stopped and restarted.
+
+    To resume a stopped run, pass the same ``url``, ``table`` and ``work``
+    folder again.  ``after_commit`` is called with each batch's number and rows.
+    """
+    url = url or private_database()
+    if work is None:
+        work = scratch_dir(spark, "replicate_once")
+        land_feed(spark, tables_dir, work, topics=ORDERS_TOPIC)
+    append_jdbc(spark.createDataFrame([], WAREHOUSE_SCHEMA), url, table)  # makes the table if there is none
+    sink = LedgerSink(url, table, stream=work.rpartition("/")[2], after_commit=after_commit)
+    run_until_drained(replicate(read_changes(spark, LandedFeed(f"{work}/log")), ORDERS, ORDERS_TOPIC, sink, f"{work}/checkpoint"))
+    return DatabaseTable(spark, url, table).read("id", then="inserted_at").select(*WAREHOUSE_COLUMNS)
+
+
+def offload_database_table(spark: SparkSession, url: str, table: str, root: str, parts: int = 8, **options) -> DataFrame:
+    """Copy an order table out of its database into sorted files below ``root``, so that analyses leave the database alone.
+
+    Several tasks read it, each about equally many rows, however unevenly ids
+    are spread.  Returns the stored rows.
+    """
+    rows = DatabaseTable(spark, url, table, **options).read("id", parts, then="inserted_at")
+    write_version(rows.select(*WAREHOUSE_COLUMNS), root, ORDERS.sort_key, range_partition=True)
+    return read_current(spark, root)
 
 
 def replicate_orders_conformed(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:

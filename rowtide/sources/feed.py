@@ -8,13 +8,13 @@ on batch or streaming frames.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.sequence import offset_chunk, with_running_max_before
-from rowtide.session import checkpoint_root
 from rowtide.sources.tables import read_table
 from rowtide.spec import RECORD_COLUMNS, RECORD_SCHEMA
 
@@ -109,8 +109,30 @@ def land_records(records: DataFrame, path: str, max_records_per_file: int = 2000
     records.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(path)
 
 
+def set_reading_order(spark: SparkSession, path: str) -> None:
+    """Give the data files below ``path`` rising modification times in the order of their names.
+
+    A file stream takes files by modification time.  Files that were written in
+    parallel by a sorted frame carry its order in their names, so afterwards the
+    stream reads them in that order.  Raises where a store does not keep the times it is given.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    times = {f.getPath(): f.getModificationTime() for f in store.listStatus(folder) if f.getPath().getName().startswith("part-")}
+    # part-<task>-<id>-c<file>.<format>, both numbers with leading zeros up to a width.
+    place = lambda file: tuple(int(n) for n in re.fullmatch(r"part-(\d+)-.*-c(\d+)\..*", file.getName()).groups())
+    files = sorted(times, key=place)
+    # One millisecond apart and all in the past, as a stream may pass over files that are too old or too new.
+    first = min(times.values(), default=0) - len(files)
+    for number, file in enumerate(files):
+        store.setTimes(file, first + number, -1)
+    kept = sorted((f.getModificationTime(), place(f.getPath())) for f in store.listStatus(folder) if f.getPath() in times)
+    if [time for time, _ in kept] != list(range(first, first + len(files))) or [at for _, at in kept] != [place(f) for f in files]:
+        raise RuntimeError(f"{path} does not keep modification times, so its files cannot be read in order")
+
+
 def land_positions_in_order(records: DataFrame, path: str, max_records_per_file: int = 20000) -> None:
-    """Write the log positions of records as files of at most N positions in consumption order.
+    """Write the log positions of records as files of at most N positions, to be read in consumption order.
 
     A consumer of a multi-partition log advances all partitions together in
     time.  Each record is therefore placed by its partition's running
@@ -119,23 +141,12 @@ def land_positions_in_order(records: DataFrame, path: str, max_records_per_file:
     order while all partitions progress through time side by side; a late
     record stays exactly as late as it was in its partition.  The running
     maximum is a chunked prefix scan, so a busy partition is spread over
-    many tasks.  The range-partitioned sort runs in parallel and is
-    materialised with ``checkpoint()``; one writer then reads the sorted
-    partitions in order and emits the files in that order, which is the
-    order a file stream consumes them.  Only positions pass through that
-    writer, a few bytes for each record; a stream whose result does not depend
-    on the order reads what :func:`land_records` writes.
+    many tasks.  Sorted ranges are written in parallel, and the files then
+    get the order of their ranges (see :func:`set_reading_order`).
     """
-    checkpoint_root(records.sparkSession)
     base = records.select(*POSITION_COLUMNS).withColumn("_chunk", offset_chunk())
     scanned = with_running_max_before(base, ["topic", "partition"], ["_chunk"], ["offset"], "timestamp", "_prior")
     log_time = F.greatest(F.col("_prior"), F.col("timestamp"))
     ordered = scanned.withColumn("_log_time", log_time).orderBy("_log_time", "topic", "partition", "offset")
-    (
-        ordered.select(*POSITION_COLUMNS)
-        .checkpoint(eager=True)
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .parquet(path)
-    )
+    ordered.select(*POSITION_COLUMNS).write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(path)
+    set_reading_order(records.sparkSession, path)

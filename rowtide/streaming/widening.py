@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import message_text, object_fields, parse_object
@@ -18,22 +18,33 @@ from rowtide.functions.decode import decode_rows
 from rowtide.sinks.parquet import BatchTableSink, read_written, write_batch
 from rowtide.spec import TableSpec
 
-QUOTED_TEXT = r"'[^']*'"
-# The column name of each ADD clause; other things that ALTER TABLE can add are passed over.
-ADD_COLUMN = (
-    r"(?i)\badd\s+(?:column\s+(?:if\s+not\s+exists\s+)?"
-    r"|(?!(?:column|index|key|unique|primary|foreign|constraint|fulltext|spatial|check|partition)\b))`?(\w+)`?\s+\w"
-)
+# Comments and text in quotes, which can hold anything.
+NOT_CODE = r"""(?s)/\*.*?\*/|--[^\n]*|#[^\n]*|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+# Things that ALTER TABLE can add besides columns.
+OTHER_PARTS = r"(?!(?:column|index|key|unique|primary|foreign|constraint|fulltext|spatial|check|partition)\b)"
+ADD_COLUMN = rf"(?i)\badd\s+(?:column\s+(?:if\s+not\s+exists\s+)?|{OTHER_PARTS})`?(\w+)`?\s+\w"
+ADD_LIST = r"(?i)\badd\s*(?:column\s*)?\("
+LISTED_COLUMN = rf"(?i)^\s*{OTHER_PARTS}`?(\w+)`?\s+\w"
+
+
+def _column_names(ddl: Column) -> Column:
+    """Names of all columns that one statement adds, alone (``ADD a INT``) or in a list (``ADD (a INT, b INT)``)."""
+    ddl = F.regexp_replace(ddl, ADD_LIST, "add [")
+    for _ in range(2):  # sizes such as (10,2), and what is left around them
+        ddl = F.regexp_replace(ddl, r"\([^()]*\)", " ")
+    lists = F.regexp_extract_all(ddl, F.lit(r"add \[([^)]*)"), F.lit(1))
+    listed = F.transform(F.flatten(F.transform(lists, lambda x: F.split(x, ","))), lambda x: F.regexp_extract(x, LISTED_COLUMN, 1))
+    return F.filter(F.concat(F.regexp_extract_all(ddl, F.lit(ADD_COLUMN), F.lit(1)), listed), lambda name: name != "")
 
 
 def added_columns(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Names of the columns that schema-change records add to the table of ``spec``, one clause per row."""
+    """Names of the columns that schema-change records add to the table of ``spec``, one column per row."""
     message = parse_object(message_text("value"), "databaseName STRING, ddl STRING")
-    changes = changes.select(message["databaseName"].alias("database"), F.regexp_replace(message["ddl"], QUOTED_TEXT, "''").alias("ddl"))
+    changes = changes.select(message["databaseName"].alias("database"), F.regexp_replace(message["ddl"], NOT_CODE, " ").alias("ddl"))
     alter, table = r"(?i)^\s*alter\s+table\s+(?-i)", rf"`?{re.escape(spec.table)}`?\s"
     named = F.col("ddl").rlike(rf"{alter}`?{re.escape(spec.database)}`?\s*\.\s*{table}")
     unnamed = F.col("ddl").rlike(alter + table) & (F.col("database") == spec.database)
-    names = changes.where(named | unnamed).select(F.explode(F.regexp_extract_all("ddl", F.lit(ADD_COLUMN), F.lit(1))).alias("name"))
+    names = changes.where(named | unnamed).select(F.explode(_column_names(F.col("ddl"))).alias("name"))
     return names.where(~F.lower("name").isin([n.lower() for n in spec.names]))
 
 

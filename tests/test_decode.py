@@ -47,6 +47,9 @@ CASES = [
     ("null value", None, NONE6),
     ("envelope", {"before": None, "after": BASE, "op": "c"}, NONE6),
     ("array", "[1, 2]", NONE6),
+    ("closed early", '{"id":1},{}]', NONE6),
+    ("closed early with an end", '{"id":1},{"_end":1}]', NONE6),
+    ("two objects", '{"id":1},{"id":2}', NONE6),
 ]
 
 
@@ -77,9 +80,10 @@ def test_reasons_in_order(spark):
         record(with_(created_at=1709287200000), 5),
         record(with_(status=None), 6),  # null JSON value is not a bad field
         record({"id": 9}, 7),  # missing fields are not bad either
+        record('{"id":1},{}]', 8),
     ]
     got = {r["offset"]: r["reason"] for r in classify_order_records(frame(spark, rows), ORDERS).collect()}
-    assert got == {0: None, 1: "tombstone", 2: "unparseable", 3: "missing_id", 4: "bad_field", 5: "bad_field", 6: None, 7: None}
+    assert got == {0: None, 1: "tombstone", 2: "unparseable", 3: "missing_id", 4: "bad_field", 5: "bad_field", 6: None, 7: None, 8: "unparseable"}
 
 
 def test_error_summary_shares(spark):

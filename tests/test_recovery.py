@@ -74,6 +74,10 @@ def test_backlog_by_last_commit(spark):
     ("other", "ALTER TABLE storefront.orders ADD COLUMN gift INT COMMENT 'add column no'", ["gift"]),
     ("other", "ALTER TABLE orders ADD COLUMN gift INT", []),
     ("storefront", "ALTER TABLE orders_old ADD COLUMN gift INT", []),
+    ("storefront", "ALTER TABLE orders ADD (coupon_code VARCHAR(32), `rate` DECIMAL(10,2) DEFAULT (1+(2)), KEY by_code (coupon_code))", ["coupon_code", "rate"]),
+    ("storefront", "ALTER TABLE orders ADD COLUMN (coupon_code ENUM('a', 'b)')), ADD gift INT", ["coupon_code", "gift"]),
+    ("storefront", "/* it's new */ -- see 'notes'\nALTER TABLE orders ADD gift INT", ["gift"]),
+    ("storefront", 'ALTER TABLE orders COMMENT "to add column foo int"', []),
     ("storefront", "ALTER TABLE orders DROP COLUMN gift, ADD UNIQUE KEY one (id), ADD Status INT", []),
 ])
 def test_added_columns(spark, database, ddl, names):
