@@ -164,6 +164,23 @@ def version_history(events: DataFrame, spec: TableSpec, chunk_bytes: int = POSIT
     )
 
 
+def lost_changes(events: DataFrame, chunk_bytes: int = POSITION_CHUNK) -> DataFrame:
+    """Changes whose before image is not what the key's previous event left behind.
+
+    Between the two events at least one change is missing from the feed, or its
+    message was damaged.  ``lost_after`` is the commit time of the previous
+    event, NULL if there is none.  Snapshot events are never reported.  Holes
+    after a key's last event do not show.
+    """
+    ev = dedupe_source_events(events, columns=("source_ts_ms", "before", "after"))
+    ev = ev.withColumn("_chunk", F.floor(F.col("source_pos") / F.lit(chunk_bytes)).cast("bigint"))
+    ev = with_neighbour(ev, ["id"], ["source_file", "_chunk"], POSITION, ["source_ts_ms", "after"], direction="prev")
+    return ev.where(F.col("op").isin(*CHANGE_OPS) & ~F.col("before").eqNullSafe(F.col("prev_after"))).select(
+        "id", "source_file", "source_pos", "op",
+        F.timestamp_millis("prev_source_ts_ms").alias("lost_after"), F.timestamp_millis("source_ts_ms").alias("seen_at"),
+    )
+
+
 def first_shipment(events: DataFrame, shipped: str = "SHIPPED", salts: int = 8) -> DataFrame:
     """Per key created by a ``c`` event: creation and first later shipment time.
 

@@ -82,6 +82,11 @@ def scd2_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, root)
 
 
+def find_lost_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose change history has a hole: events that start from a state no earlier event left."""
+    return history.lost_changes(order_events(spark, tables_dir))
+
+
 def point_in_time_orders(spark: SparkSession, tables_dir: str, instant: str = "2026-02-15T00:00:00Z") -> DataFrame:
     """The order table as it stood at ``instant`` (by source commit time)."""
     return history.state_at(order_events(spark, tables_dir), ORDERS_IMAGE, epoch_ms(instant))
@@ -312,6 +317,19 @@ SELECT after.id AS id, after.customer_id AS customer_id, after.product_name AS p
 FROM chained WHERE op IN ('r', 'c', 'u')
 """
 
+FIND_LOST_CHANGES_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE},
+events AS (SELECT * FROM deduped WHERE op IN ('r', 'c', 'u', 'd') AND id IS NOT NULL),
+chained AS (
+  SELECT *, lag(after) OVER w AS left_behind, lag(source_ts_ms) OVER w AS previous_ts
+  FROM events
+  WINDOW w AS (PARTITION BY id ORDER BY source_file, source_pos, source_row NULLS FIRST, "partition", "offset")
+)
+SELECT id, source_file, source_pos, op,
+       make_timestamptz(previous_ts * 1000) AS lost_after, make_timestamptz(source_ts_ms * 1000) AS seen_at
+FROM chained WHERE op <> 'r' AND before IS DISTINCT FROM left_behind
+"""
+
 REPLICATION_LAG_STATS_SQL = f"""
 WITH {ENVELOPE_EVENTS_CTE},
 lagged AS (

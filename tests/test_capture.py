@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from rowtide.functions.decode import decode_rows
 from rowtide.functions.encode import encode_records
-from rowtide.operators.capture import apply_changes, capture_changes, snapshot_events
+from rowtide.operators.capture import apply_changes, capture_changes, snapshot_events, without_equal_ranges
 from rowtide.spec import ORDERS, ORDERS_IMAGE
 
 SCHEMA = "id bigint, customer_id int, product_name string, price decimal(10,2), status string, created_at timestamp"
@@ -41,6 +41,20 @@ def test_diff_events_and_round_trip(spark):
     assert sorted(map(tuple, rebuilt.collect()), key=lambda r: r[0]) == sorted(map(tuple, new.collect()), key=lambda r: r[0])
 
 
+def test_only_ranges_with_changes_are_joined(spark):
+    old = spark.range(-500, 9500).selectExpr("id", "CAST(id % 7 AS int) AS a", "CAST(NULL AS int) AS b")
+    swap = "id = 4242"  # the value moves to the other column, which a hash that skips nulls would miss
+    new = old.where("id <> 17").selectExpr("id", f"IF({swap}, b, a) AS a", f"IF({swap}, a, b) AS b")
+    new = new.unionByName(spark.createDataFrame([(None, 1, 1), (9600, 1, None)], "id long, a int, b int"))
+    left = [t.select("id").collect() for t in without_equal_ranges(old, new, "id", ranges=100)]
+    ids = {r.id for rows in left for r in rows}
+    assert {None, 17, 4242, 9600} <= ids and len(ids) < 500
+    plain, pruned = ({(r.op, str(r.before), str(r.after)) for r in capture_changes(old, new, "id", 1, "d", "t", ranges=n).collect()} for n in (None, 100))
+    assert plain == pruned and len(plain) == 4
+    assert capture_changes(old, old, "id", 1, "d", "t", ranges=10).count() == 0
+    assert capture_changes(old.limit(0), old.limit(0), "id", 1, "d", "t", ranges=10).count() == 0
+
+
 def test_snapshot_events(spark):
     t = spark.createDataFrame([(1, 10, "a", Decimal("1.00"), "ACTIVE", D)], SCHEMA)
     (e,) = snapshot_events(t, 5, "storefront", "orders").collect()
