@@ -24,6 +24,7 @@ from rowtide.llm.hash_counts import Items, count_in_corpus, in_blocks
 from rowtide.llm.shingles import Shingles, mix, shingle_sets
 
 BLOCK_ROWS = 512
+BLOCK_CHARS = 2_000_000
 RANGES = 16
 COLUMNS = 4096
 
@@ -85,31 +86,33 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
             np.add.at(digest[i], sets.owner, mix(sets.value, 21 + i))
         rare = prefixes(sets, Items(sets.value, ranges).corpus_counts(answers), percent)
         return pa.table({
-            "id": block["id"], "text_hash": block["text_hash"], "n": pa.array(sets.counts, pa.int64()),
+            "id": block["id"], "text_hash": block["text_hash"], "size": pa.array([len(t) for t in block["text"].to_pylist()], pa.int64()), "n": pa.array(sets.counts, pa.int64()),
             "set_a": pa.array(digest[0].view(np.int64)), "set_b": pa.array(digest[1].view(np.int64)), "prefix": pa.array(rare, pa.list_(pa.int64())),
         })
 
-    schema = keyed_schema(texts.select("id"), "text_hash long, n long, set_a long, set_b long, prefix array<long>")
+    schema = keyed_schema(texts.select("id"), "text_hash long, size long, n long, set_a long, set_b long, prefix array<long>")
     rows = texts.withColumn("text_hash", F.xxhash64("text"))
     counts = count_in_corpus(rows, lambda block: shingle_sets(block, words).value, ranges)
     described = cut_lineage(rows.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(describe, schema))
     rows = rows.drop("block")
 
     same = ["n", "set_a", "set_b"]
-    of_set = described.where("n > 0").groupBy(*same).agg(F.min(F.struct("id", "text_hash")).alias("sample"), F.min("id").alias("least_id"))
+    of_set = described.where("n > 0").groupBy(*same).agg(F.min(F.struct("id", "text_hash", "size")).alias("sample"), F.min("id").alias("least_id"))
     entries = cut_lineage(of_set.withColumn("entry", F.monotonically_increasing_id()))
-    samples = entries.select("entry", "sample.id", "sample.text_hash")
+    samples = entries.select("entry", "sample.id", "sample.text_hash", "sample.size")
     prefix = (
-        described.join(samples, described["id"].eqNullSafe(samples["id"]) & (described["text_hash"] == samples["text_hash"]))
+        described.join(samples.drop("size"), described["id"].eqNullSafe(samples["id"]) & (described["text_hash"] == samples["text_hash"]))
         .select("entry", F.explode("prefix").alias("ngram"))
     )
     prefix = cut_lineage(prefix)
     met = prefix.groupBy("ngram").agg(F.min("entry").alias("first"), F.max("entry").alias("last")).where("first < last")
     families = connected_components(prefix.join(met.select("ngram", "first"), "ngram"), "entry", "first").toDF("entry", "family")
 
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    # Blocks are bounded by rows and by characters.
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_CHARS)).cast("int")
+    blocks = samples.join(families, "entry").groupBy("family").agg(needed.alias("blocks"))
     block = F.pmod(F.xxhash64("entry"), F.col("blocks")).cast("int")
-    members = samples.join(families.join(blocks, "family").withColumn("block", block), "entry")
+    members = samples.drop("size").join(families.join(blocks, "family").withColumn("block", block), "entry")
     texts = rows.join(members.withColumnsRenamed({"id": "own", "text_hash": "own_hash"}), F.col("id").eqNullSafe(F.col("own")) & (F.col("text_hash") == F.col("own_hash")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = texts.select("family", "entry", "block", "text", other).select(
