@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.session import checkpoint_root
+from rowtide.session import checkpoint_root, scratch_dir
 
 SLICE_ROWS = 256
 
@@ -42,12 +42,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def join_checked(rows: DataFrame, small: DataFrame, on: list[str], how: str = "inner", most: int = 500_000) -> DataFrame:
-    """Join that sends ``small`` to every task if it has at most ``most`` rows, and shuffles both sides beyond.
+def join_checked(rows: DataFrame, small: DataFrame, on: list[str], how: str = "inner", most: int = 200_000_000) -> DataFrame:
+    """Join that sends ``small`` to every task if it takes at most ``most`` bytes as JSON, and shuffles both sides beyond.
 
-    ``small`` is counted first, so pass a table that is already written.
+    ``small`` is measured first, so pass a table that is already written.
     """
-    return rows.join(F.broadcast(small) if small.count() <= most else small, on, how)
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return rows.join(F.broadcast(small) if size <= most else small, on, how)
+
+
+def write_out(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder, compressed, and read it from there."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def take_short_batches(spark: SparkSession) -> None:
+    """Let the session hand 500 rows at a time to Python, as whole texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
 
 
 def keyed_schema(rows: DataFrame, others: str) -> StructType:

@@ -11,7 +11,8 @@ strings of a number of words can count as well.  Two steps find all of them:
 2. The strings that start at those places are sorted by their hashes, in
    ranges of hashes, and equal neighbours are the repeated ones.
 
-Texts are grouped into blocks of bounded size.  A block sends each string at
+Only the stretches of text around those places are stored and exchanged.  They
+are grouped into blocks of bounded size.  A block sends each string at
 most once to the range that it belongs to, so a passage in millions of texts
 does not gather in one task, and gets back one bit for each string.
 """
@@ -25,13 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import cut_lineage, join_checked, keyed_schema, slices
+from rowtide.llm.common import cut_lineage, join_checked, keyed_schema, slices, write_out
 from rowtide.llm.shingles import mix, substring_hashes
 
 GRAM = 8
 BLOCK_BYTES = 3_000_000
 RANGE_STRINGS = 2_000_000
 PLACE_BITS = 28
+SPANS = "array<struct<start:bigint,end:bigint>>"
 LETTERS = mix(np.arange(256, dtype=np.uint64), 5)
 
 
@@ -94,18 +96,33 @@ def around(starts: np.ndarray, hashes: np.ndarray, repeated: np.ndarray, units:
     return places[(middle >= 0) & np.isin(hashes, repeated)[middle]]
 
 
-def suspects(text: bytes, repeated: np.ndarray, length: int, words: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and hashes of the strings whose middle phrase is among the ``repeated`` ones."""
+def runs(places: np.ndarray) -> list[tuple[int, int]]:
+    """The first and last of each run of successive numbers."""
+    breaks = np.flatnonzero(np.diff(places) > 1)
+    return list(zip(places[np.append(0, breaks + 1)].tolist(), places[np.append(breaks, len(places) - 1)].tolist(), strict=True)) if len(places) else []
+
+
+def stretches(text: bytes, repeated: np.ndarray, length: int, words: int | None = None) -> list[tuple[int, bool, bytes]]:
+    """The parts of ``text`` in which strings can repeat: where each begins, whether its strings are of whole words, and its bytes."""
     data = np.frombuffer(text, np.uint8)
-    starts = around(*byte_phrases(data, length), repeated, len(data), length)
-    ends, hashes = starts + length, substring_hashes(data, LETTERS, starts, starts + length)
+    places = around(*byte_phrases(data, length), repeated, len(data), length)
+    found = [(a, False, text[a : b + length]) for a, b in runs(places)]
     if words is None:
-        return starts, ends, hashes
+        return found
+    first, last = word_places(data)
+    places = around(*word_phrases(substring_hashes(data, LETTERS, first, last), words), repeated, len(first), words)
+    return found + [(int(first[a]), True, text[first[a] : last[b + words - 1]]) for a, b in runs(places)]
+
+
+def strings_of(part: bytes, of_words: bool, length: int, words: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of all strings in one stretch."""
+    data = np.frombuffer(part, np.uint8)
+    if not of_words:
+        starts = np.arange(len(data) - length + 1)
+        return starts, starts + length, substring_hashes(data, LETTERS, starts, starts + length)
     first, last = word_places(data)
-    of_words = substring_hashes(data, LETTERS, first, last)
-    places = around(*word_phrases(of_words, words), repeated, len(first), words)
-    strings = substring_hashes(np.arange(len(first)), of_words, places, places + words)
-    return np.append(starts, first[places]), np.append(ends, last[places + words - 1]), np.append(hashes, strings)
+    places = np.arange(len(first) - words + 1)
+    return first[places], last[places + words - 1], substring_hashes(np.arange(len(first)), substring_hashes(data, LETTERS, first, last), places, places + words)
 
 
 def covered(starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
@@ -119,17 +136,21 @@ def covered(starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
     return [{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
+def merged(places: list[tuple[np.ndarray, np.ndarray]]) -> list[dict[str, int]]:
+    """Maximal runs of bytes in strings given as several pairs of starts and ends."""
+    return covered(*(np.concatenate(x) for x in zip(*places, strict=True))) if places else []
+
+
 def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text", words: int | None = None) -> DataFrame:
-    """Rows ``(key_a, key_b, spans)`` for every distinct text with repeated bytes.
+    """Rows ``(key_a, key_b, spans, word_spans)`` for every distinct text with repeated strings.
 
-    The keys are hashes of the text (see ``with_keys``); ``spans`` are the
-    maximal runs of repeated bytes, as offsets into its UTF-8 form.
+    The keys are hashes of the text (see ``with_keys``).  ``spans`` are the
+    maximal runs of bytes in repeated strings of ``length`` bytes, as offsets
+    into its UTF-8 form, and ``word_spans`` those in strings of ``words`` words.
     """
     keys = ["key_a", "key_b"]
-    enough = F.octet_length("text") >= length
-    if words is not None:
-        enough |= F.regexp_count("text", F.lit(r"[^ \t-\r]+")) >= words
-    rows = with_keys(docs.select(F.col(text_col).alias("text"))).where(enough)
+    has_words = F.lit(False) if words is None else F.regexp_count("text", F.lit(r"[^ \t-\r]+")) >= words
+    rows = with_keys(docs.select(F.col(text_col).alias("text"))).where((F.octet_length("text") >= length) | has_words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -144,17 +165,29 @@ def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text", w
     often = often.where("least < most or n > 1").select("phrase")
     suspect = cut_lineage(found.join(often, "phrase").groupBy(*keys).agg(F.collect_set("phrase").alias("phrases")))
 
-    # One row for each distinct text; texts of which there are copies are repeated as a whole.
-    copied = rows.groupBy(*keys, F.octet_length("text").alias("size")).count().where("count > 1")
-    whole = copied.select(*keys, F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))).alias("spans"))
-    texts = join_checked(rows, suspect, keys).groupBy(*keys).agg(F.first("text").alias("text"), F.first("phrases").alias("phrases"))
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, ranges = total // BLOCK_BYTES + 1, total // RANGE_STRINGS // 4 + 1
-    texts = cut_lineage(texts.withColumn("block", F.pmod("key_b", F.lit(blocks))))
+    # Texts of which there are copies are repeated as a whole.
+    copied = rows.groupBy(*keys, F.octet_length("text").alias("size"), has_words.alias("has_words")).count().where("count > 1")
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")))
+    of_kind = lambda counts: F.when(counts, everything).otherwise(F.array().cast(SPANS))
+    whole = copied.select(*keys, of_kind(F.col("size") >= length).alias("spans"), of_kind(F.col("has_words")).alias("word_spans"))
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [stretches(t.encode(), np.array(p, np.int64).view(np.uint64), length, words) for t, p in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            at = pa.array([i for i, f in enumerate(found) for _ in f], pa.int64())
+            columns = [pa.array([s[i] for f in found for s in f], k) for i, k in enumerate((pa.int64(), pa.bool_(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *columns], names=[*keys, "at", "of_words", "part"])
+
+    # Only these stretches go on, once for each distinct text.
+    taken = join_checked(rows.select(*keys, "text"), suspect, keys).mapInArrow(take, "key_a long, key_b long, at long, of_words boolean, part binary")
+    parts = write_out(taken.groupBy(*keys, "at", "of_words").agg(F.first("part").alias("part")), "repeats")
+    total = parts.agg(F.sum(F.octet_length("part"))).first()[0] or 0
+    blocks, ranges = total // BLOCK_BYTES + 1, total // RANGE_STRINGS + 1
+    parts = parts.withColumn("block", F.pmod("key_b", F.lit(blocks)))
 
     def strings(block: pa.Table) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-        """Suspect strings of each text, their sorted distinct hashes, counts, and where each range begins."""
-        found = [suspects(t.encode(), np.array(p, np.int64).view(np.uint64), length, words) for t, p in zip(block["text"].to_pylist(), block["phrases"].to_pylist(), strict=True)]
+        """Strings of each stretch, their sorted distinct hashes, counts, and where each range begins."""
+        found = [strings_of(part, of_words, length, words) for part, of_words in zip(block["part"].to_pylist(), block["of_words"].to_pylist(), strict=True)]
         distinct, counts = np.unique(np.concatenate([hashes for _, _, hashes in found]), return_counts=True)
         edges = np.searchsorted(distinct, np.array([(i << 64) // ranges for i in range(ranges)], np.uint64))
         return found, distinct, counts, np.append(edges, len(distinct))
@@ -181,17 +214,19 @@ def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text", w
         bits = dict(zip(answers["range"].to_pylist(), answers["bits"].to_pylist(), strict=True))
         sizes = np.diff(edges)
         flags = np.concatenate([np.unpackbits(np.frombuffer(bits[i], np.uint8), count=n) for i, n in enumerate(sizes.tolist())])
-        again = [flags[np.searchsorted(distinct, hashes)] > 0 for _, _, hashes in own]
-        spans = [covered(starts[a], ends[a]) for (starts, ends, _), a in zip(own, again, strict=True)]
-        return pa.table({"key_a": block["key_a"], "key_b": block["key_b"], "spans": pa.array(spans, span_type)})
+        places: dict[tuple[int, int], tuple] = {}
+        for a, b, at, of_words, (starts, ends, hashes) in zip(*(block[c].to_pylist() for c in (*keys, "at", "of_words")), own, strict=True):
+            again = flags[np.searchsorted(distinct, hashes)] > 0
+            places.setdefault((a, b), ([], []))[of_words].append((starts[again] + at, ends[again] + at))
+        spans = [pa.array([merged(found[kind]) for found in places.values()], span_type) for kind in (0, 1)]
+        columns = [pa.array([key[i] for key in places], pa.int64()) for i in (0, 1)]
+        return pa.table({"key_a": columns[0], "key_b": columns[1], "spans": spans[0], "word_spans": spans[1]})
 
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    sent = texts.groupBy("block").applyInArrow(send, "range long, block long, hashes binary, again binary")
+    sent = parts.groupBy("block").applyInArrow(send, "range long, block long, hashes binary, again binary")
     answers = sent.groupBy("range").applyInArrow(compare, "block long, range long, bits binary")
-    parts = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        collect, "key_a long, key_b long, spans array<struct<start:bigint,end:bigint>>"
-    )
-    return cut_lineage(parts.join(whole, keys, "left_anti").where(F.size("spans") > 0).unionByName(whole))
+    found = parts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(collect, f"key_a long, key_b long, spans {SPANS}, word_spans {SPANS}")
+    return cut_lineage(found.join(whole, keys, "left_anti").where((F.size("spans") > 0) | (F.size("word_spans") > 0)).unionByName(whole))
 
 
 def with_keys(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -199,28 +234,33 @@ def with_keys(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.xxhash64(text_col).alias("key_a"), F.xxhash64(F.lit(1), text_col).alias("key_b"), "*")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", words: int | None = None) -> DataFrame:
-    """Rows ``(id_col, spans, kept)``, one for each row of ``docs``.
+def remove_repeats(
+    docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", words: int | None = None, keep_words: bool = False
+) -> DataFrame:
+    """Rows ``(id_col, spans, word_spans, kept)``, one for each row of ``docs``.
 
-    ``kept`` is the text's UTF-8 form without the bytes that lie in a string
-    of ``length`` bytes which also starts elsewhere; ``spans`` are the removed
-    runs.  With ``words``, strings of so many whole words count too, however
-    short they are and whatever white space lies between the words.  All strings are judged on the input, so every copy of a passage
-    goes.  Null texts count as empty.  Strings are compared by 64-bit hashes.
+    ``spans`` are the runs of bytes that lie in a string of ``length`` bytes
+    which also starts elsewhere.  With ``words``, ``word_spans`` are those in
+    repeated strings of so many whole words, however short they are and
+    whatever white space lies between the words.  ``kept`` is the text's UTF-8
+    form without both, or without ``spans`` alone if ``keep_words``.  All
+    strings are judged on the input, so every copy of a passage goes.  Null
+    texts count as empty.  Strings are compared by 64-bit hashes.
     """
     rows = with_keys(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")))
-    joined = join_checked(rows, repeated_spans(docs, length, text_col, words), ["key_a", "key_b"], "left").select("id", "text", "spans")
+    joined = join_checked(rows, repeated_spans(docs, length, text_col, words), ["key_a", "key_b"], "left").select("id", "text", "spans", "word_spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             kept = []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for text, spans, word_spans in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
                 text, parts, end = text.encode(), [], 0
-                for span in spans or []:
+                spans = (spans or []) + ([] if keep_words else word_spans or [])
+                for span in sorted(spans, key=lambda s: s["start"]):
                     parts.append(text[end : span["start"]])
-                    end = span["end"]
+                    end = max(end, span["end"])
                 kept.append(b"".join([*parts, text[end:]]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(kept, pa.binary())], names=[id_col, "spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(kept, pa.binary())], names=[id_col, "spans", "word_spans", "kept"])
 
     joined = joined.withColumnRenamed("id", id_col)
-    return joined.mapInArrow(remove, keyed_schema(joined, "spans array<struct<start:bigint,end:bigint>>, kept binary"))
+    return joined.mapInArrow(remove, keyed_schema(joined, f"spans {SPANS}, word_spans {SPANS}, kept binary"))
