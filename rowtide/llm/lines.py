@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import keyed_schema, slices
+from rowtide.llm.common import cut_lineage, keyed_schema, slices
 from rowtide.session import scratch_dir
 
 BATCHES = 4
@@ -114,7 +114,8 @@ def drop_common_lines(
     for number in range(batches):
         runs.add(lines.where(F.col("batch") == number))
 
-    elsewhere = lines.join(runs.common(), "line").where(~F.col("id").eqNullSafe(F.col("last_id")))
+    # Written first, so that a line in very many documents can be split over tasks.
+    elsewhere = lines.join(cut_lineage(runs.common()), "line").where(~F.col("id").eqNullSafe(F.col("last_id")))
     elsewhere.groupBy("id").agg(F.collect_set("line").alias("dropped")).write.parquet(f"{folder}/dropped")
     # One kind of join at every size: texts are shuffled once.
     dropped = spark.read.parquet(f"{folder}/dropped").withColumnRenamed("id", "of").hint("merge")
