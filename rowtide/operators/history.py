@@ -181,6 +181,25 @@ def lost_changes(events: DataFrame, chunk_bytes: int = POSITION_CHUNK) -> DataFr
     )
 
 
+def rows_as_of(wanted: DataFrame, events: DataFrame, key: str, at: str, salts: int = 8) -> DataFrame:
+    """``(key, at, row)`` for each distinct pair of ``wanted``: the row with that key as it stood at that instant.
+
+    Pairs without a row then, because it came later or was deleted, are left
+    out.  Each pair meets the events of its key in ``salts`` slices of the
+    source log and keeps the last one of each slice, so a hot key is spread over
+    several tasks and only one event for each slice is compared at the end.
+    """
+    asked = wanted.select(F.col(key).alias("_key"), F.col(at).alias("_at")).where("_key IS NOT NULL AND _at IS NOT NULL").distinct()
+    asked = asked.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    event = events.select(
+        F.col("id").cast("bigint").alias("_key"), F.pmod(F.hash("source_file", "source_pos", "source_row"), F.lit(salts)).alias("_salt"),
+        F.timestamp_millis("source_ts_ms").alias("_from"), F.struct(*POSITION, "op", "after").alias("_event"),
+    )
+    met = asked.join(event, ["_key", "_salt"]).where(F.col("_from") <= F.col("_at"))
+    last = met.groupBy("_key", "_at").agg(F.max("_event").alias("_last")).where(F.col("_last.op").isin(*ROW_OPS))
+    return last.select(F.col("_key").alias(key), F.col("_at").alias(at), F.col("_last.after").alias("row"))
+
+
 def first_shipment(events: DataFrame, shipped: str = "SHIPPED", salts: int = 8) -> DataFrame:
     """Per key created by a ``c`` event: creation and first later shipment time.
 

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.decode import decode_envelopes as decode_envelope_records
+from rowtide.functions.decode import decode_rows
 from rowtide.operators import history, metrics
 from rowtide.operators.reconcile import compare_states
-from rowtide.plans.settings import ENVELOPE_ORDERS_TOPIC
+from rowtide.plans.settings import ENVELOPE_ORDERS_TOPIC, FLAT_PREFIX
 from rowtide.plans.feed import FLAT_ORDERS_CTE, current_orders_from_flat_feed
 from rowtide.session import scratch_dir
 from rowtide.sinks.parquet import read_current, write_version
 from rowtide.sources.feed import read_records
 from rowtide.sources.tables import read_table
-from rowtide.spec import ORDERS_IMAGE, RECORD_COLUMNS
+from rowtide.spec import INVOICES, ORDERS_IMAGE, RECORD_COLUMNS
 
 STATE_COLUMNS = ORDERS_IMAGE.names
 COMPARED = [n for n in ORDERS_IMAGE.names if n != "id"]
@@ -92,6 +93,26 @@ def point_in_time_orders(spark: SparkSession, tables_dir: str, instant: str = "2
     return history.state_at(order_events(spark, tables_dir), ORDERS_IMAGE, epoch_ms(instant))
 
 
+ENRICHED_COLUMNS = ("customer_id", "product_name", "price", "status")
+
+
+def enrich_invoices_with_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice with its order as it stood when the invoice was issued, whatever happened to the order since.
+
+    Of an invoice that was changed, the last record counts.  Invoices without
+    such an order stay, with ``order_found`` false.
+    """
+    spec = INVOICES.with_types(amount="decimal(10,2)")
+    records = decode_rows(read_records(spark, tables_dir, topics=spec.topic(FLAT_PREFIX)), spec, keep=("partition", "offset"))
+    newest = F.max(F.struct("partition", "offset", "order_id", "amount", "issued_at")).alias("last")
+    invoices = records.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(newest).select("invoice_id", "last.order_id", "last.amount", "last.issued_at")
+    orders = history.rows_as_of(invoices, order_events(spark, tables_dir), "order_id", "issued_at")
+    joined = invoices.join(orders, ["order_id", "issued_at"], "left")
+    return joined.select(
+        "invoice_id", "order_id", "amount", "issued_at", F.col("row").isNotNull().alias("order_found"), *(F.col("row")[c].alias(c) for c in ENRICHED_COLUMNS)
+    )
+
+
 def net_changes_between(spark: SparkSession, tables_dir: str, start: str = "2026-02-10T00:00:00Z", end: str = "2026-02-20T00:00:00Z") -> DataFrame:
     """Net change per order between two instants, for incremental downstream loads."""
     return history.net_changes(order_events(spark, tables_dir), ORDERS_IMAGE, epoch_ms(start), epoch_ms(end))
@@ -275,6 +296,33 @@ SELECT after.id AS id, after.customer_id AS customer_id, after.product_name AS p
        after.status AS status, after.created_at AS created_at, after.coupon_code AS coupon_code FROM at_t
 """
 
+ENRICH_INVOICES_WITH_ORDERS_SQL = f"""
+WITH {ENVELOPE_EVENTS_CTE},
+invoice_raw AS (SELECT "partition", "offset", TRY(decode(value)) AS txt FROM change_records WHERE topic = 'opsdb.billing.invoices'),
+invoice_json AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt::JSON END AS j FROM invoice_raw),
+invoice_rows AS (
+  SELECT "partition", "offset",
+    CASE WHEN json_type(j, '$.invoice_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.invoice_id' AS BIGINT) END AS invoice_id,
+    CASE WHEN json_type(j, '$.order_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.order_id' AS BIGINT) END AS order_id,
+    CASE WHEN json_type(j, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(j->>'$.amount' AS DECIMAL(10,2)) END AS amount,
+    CASE WHEN json_type(j, '$.issued_at') = 'VARCHAR' THEN TRY_CAST(j->>'$.issued_at' AS TIMESTAMPTZ) END AS issued_at
+  FROM invoice_json
+),
+invoices AS (
+  SELECT * FROM invoice_rows WHERE invoice_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY "partition" DESC, "offset" DESC) = 1
+),
+then_current AS (
+  SELECT i.invoice_id, e.op, e.after FROM invoices i
+  JOIN replayable e ON e.id = i.order_id AND make_timestamptz(e.source_ts_ms * 1000) <= i.issued_at
+  QUALIFY row_number() OVER (PARTITION BY i.invoice_id ORDER BY e.source_file DESC, e.source_pos DESC, e.source_row DESC NULLS LAST,
+                             e."partition" DESC, e."offset" DESC) = 1
+)
+SELECT i.invoice_id, i.order_id, i.amount, i.issued_at, t.invoice_id IS NOT NULL AS order_found,
+       t.after.customer_id AS customer_id, t.after.product_name AS product_name, t.after.price AS price, t.after.status AS status
+FROM invoices i LEFT JOIN then_current t ON t.invoice_id = i.invoice_id AND t.op <> 'd'
+"""
+
 NET_CHANGES_BETWEEN_SQL = f"""
 WITH {ENVELOPE_EVENTS_CTE},
 s1 AS ({_state_at_sql(epoch_ms("2026-02-10T00:00:00Z"))}),
