@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.common import cut_lineage, join_checked, keyed_schema, slices, write_out
-from rowtide.llm.shingles import mix, substring_hashes
+from rowtide.llm.shingles import BASE, between, mix, prefix_sums, substring_hashes
 
 GRAM = 8
 BLOCK_BYTES = 3_000_000
@@ -59,14 +59,15 @@ def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
 
 
-def byte_phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the phrases of a text; the last one has no end and is left out."""
+def byte_phrases(data: np.ndarray, sums: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the phrases of a text with these prefix sums; the last one has no end and is left out."""
     n = max(0, len(data) - GRAM + 1)
-    grams = mix(np.ndarray((n,), "<u8", data.tobytes(), strides=(1,)).copy()) if n else np.zeros(0, np.uint64)
+    # A product spreads the grams well enough, as only its high bits are compared.
+    grams = np.ndarray((n,), "<u8", data.tobytes(), strides=(1,)) * BASE if n else np.zeros(0, np.uint64)
     cuts = cut_points(grams, (length - GRAM) // 2 - 4)
     if len(cuts) < 2:
         return cuts[:0], np.zeros(0, np.uint64)
-    return cuts[:-1], substring_hashes(data, LETTERS, cuts[:-1], cuts[1:])
+    return cuts[:-1], between(sums, cuts[:-1], cuts[1:])
 
 
 def word_phrases(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,10 +81,11 @@ def word_phrases(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray
 def phrases(text: bytes, length: int, words: int | None = None) -> np.ndarray:
     """Hashes of all phrases of ``text``, those of whole words included if ``words`` is given."""
     data = np.frombuffer(text, np.uint8)
-    found = byte_phrases(data, length)[1]
+    sums = prefix_sums(data, LETTERS)
+    found = byte_phrases(data, sums, length)[1]
     if words is None:
         return found
-    return np.concatenate([found, word_phrases(substring_hashes(data, LETTERS, *word_places(data)), words)[1]])
+    return np.concatenate([found, word_phrases(between(sums, *word_places(data)), words)[1]])
 
 
 def around(starts: np.ndarray, hashes: np.ndarray, repeated: np.ndarray, units: int, length: int) -> np.ndarray:
@@ -105,12 +107,13 @@ def runs(places: np.ndarray) -> list[tuple[int, int]]:
 def stretches(text: bytes, repeated: np.ndarray, length: int, words: int | None = None) -> list[tuple[int, bool, bytes]]:
     """The parts of ``text`` in which strings can repeat: where each begins, whether its strings are of whole words, and its bytes."""
     data = np.frombuffer(text, np.uint8)
-    places = around(*byte_phrases(data, length), repeated, len(data), length)
+    sums = prefix_sums(data, LETTERS)
+    places = around(*byte_phrases(data, sums, length), repeated, len(data), length)
     found = [(a, False, text[a : b + length]) for a, b in runs(places)]
     if words is None:
         return found
     first, last = word_places(data)
-    places = around(*word_phrases(substring_hashes(data, LETTERS, first, last), words), repeated, len(first), words)
+    places = around(*word_phrases(between(sums, first, last), words), repeated, len(first), words)
     return found + [(int(first[a]), True, text[first[a] : last[b + words - 1]]) for a, b in runs(places)]
 
 

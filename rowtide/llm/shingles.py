@@ -8,6 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = pow(int(BASE), -1, 2**64)
 
 
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -34,17 +35,29 @@ def _tables(base: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(exponents: np.ndarray, inverse: bool = False) -> np.ndarray:
     """Powers of an odd number modulo 2**64, or of its inverse, from two small tables (exponents below 2**28)."""
-    low, high = _tables(pow(int(BASE), -1, 2**64) if inverse else int(BASE))
+    low, high = _tables(INVERSE if inverse else int(BASE))
     return low[exponents % STEP] * high[exponents // STEP]
 
 
-def substring_hashes(data: np.ndarray, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``data[start:end]``; ``letters`` gives each byte's value."""
+def prefix_sums(data: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Sums from which ``between`` takes the hash of any part of ``data``; ``letters`` gives each byte's value."""
+    low, high = _tables(int(BASE))
+    factors = np.multiply.outer(high[: len(data) // STEP + 1], low).ravel()[: len(data)] if len(data) > STEP else low[: len(data)]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(letters[data] * powers(np.arange(len(data))), out=sums[1:])
+    np.cumsum(letters[data] * factors, out=sums[1:])
+    return sums
+
+
+def between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]`` for data with these prefix sums."""
     return mix((sums[ends] - sums[starts]) * powers(starts, inverse=True))
 
 
+def substring_hashes(data: np.ndarray, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]``; ``letters`` gives each byte's value."""
+    return between(prefix_sums(data, letters), starts, ends)
+
+
 @dataclass
 class Shingles:
     """Distinct shingle hashes, sorted by text and value, and how many each text has."""
