@@ -19,7 +19,6 @@ from rowtide.llm.repeats import remove_repeats
 from rowtide.llm.toxicity import learn_toxicity, score_toxicity
 
 SEQUENCE_TOKENS = 2048
-PASSAGE_WORDS = 51
 
 
 def fold_of(key: str, folds: int) -> Column:
@@ -90,20 +89,16 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Remove every passage of 400 bytes or more that occurs more than once; sizes and digests of what is left.
-
-    ``n_passage_bytes`` counts the bytes in repeated passages of over 50 words,
-    which stay unless they are that long.
-    """
-    left = remove_repeats(read_table(spark, tables_dir, "documents"), 400, words=PASSAGE_WORDS, keep_words=True)
-    covered = lambda spans: F.coalesce(F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]), F.lit(0)).cast("long")
+    """Remove every passage of 400 bytes or more that occurs more than once; sizes and digests of what is left."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents"), 400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    removed = F.coalesce(removed, F.lit(0)).cast("long")
     return left.select(
         "doc_id",
-        (F.length("kept") + covered("spans")).cast("long").alias("n_bytes"),
-        covered("spans").alias("n_removed"),
+        (F.length("kept") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
         F.size(F.coalesce("spans", F.array())).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        covered("word_spans").alias("n_passage_bytes"),
     )
 
 
