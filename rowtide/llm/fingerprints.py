@@ -15,25 +15,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import keyed_schema, slices
+from rowtide.llm.common import bounded_sample, keyed_schema, slices
+from rowtide.llm.shingles import mix
 
 BASE_CELLS = 18
 HASHES = 3
 LONGEST_PARAGRAPH = 200
-GRID_CELLS = 65_536
-
-
-def mix(x: np.ndarray, salt: int) -> np.ndarray:
-    """Spread 64-bit values evenly (a splitmix step)."""
-    x = x + np.uint64((salt * 0x9E3779B97F4A7C15) & (2**64 - 1))
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+MOST_GROUPS = 65_536
+SAMPLE_OF_GROUP = 16
+PLACE = np.dtype([("named", np.int64), ("id", np.int64), ("hash", np.int64)])
 
 
 def paragraphs(text: str) -> list[str]:
@@ -183,39 +179,41 @@ def compare_fingerprints(texts: DataFrame, id_col: str, text_col: str, others: l
     return rows.mapInArrow(compare, keyed_schema(rows, ", ".join(kinds)))
 
 
+def choose_edges(rows: DataFrame, groups: int) -> np.ndarray:
+    """Places at which about ``groups`` groups of equally many rows begin, from a sample of 16 rows for each; descending."""
+    sample = bounded_sample(rows.select("place"), "place", groups * SAMPLE_OF_GROUP).distinct().collect()
+    places = np.sort(np.array([tuple(r.place) for r in sample], PLACE))[::-1]
+    return places[SAMPLE_OF_GROUP - 1 :: SAMPLE_OF_GROUP]
+
+
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_rows: int = 4_000) -> DataFrame:
     """Rows ``(id_col, text_col, next_text)``: the text that follows in descending order of integer ids.
 
     After the last row comes the first.  Rows with equal ids follow in the
-    order of their texts, null ids come last.  The ids are counted on a grid of
-    at most 65,536 cells, whose neighbours are joined to groups of similar
-    size; the text of a row moves once, with a copy of each group's first row
-    for the group before it.
+    order of a hash of their texts, null ids come last.  The rows are put into
+    at most 65,536 groups of successive ids and hashes, whose edges come from a
+    sample, so their sizes do not depend on how the ids are spread.  The text of
+    a row moves once, with a copy of each group's first row for the group
+    before it.  Only rows equal in id and text always share a group.
     """
-    spark = docs.sparkSession
-    lo, hi = docs.agg(F.min(id_col), F.max(id_col)).first()
-    lo, hi = (0, 0) if lo is None else (lo - 1, hi)
-    width = max(1, -(-(hi - lo + 1) // GRID_CELLS))
-    rows = docs.select(id_col, text_col, F.coalesce(id_col, F.lit(lo)).cast("long").alias("_key"))
-    rows = rows.withColumn("_cell", ((F.col("_key") - lo) / width).cast("long"))
-    cells = rows.groupBy("_cell").agg(F.count("*").alias("n"), F.max("_key").alias("top")).orderBy(F.desc("_cell")).collect()
-    group, size, tops, group_of = -1, group_rows, [], []
-    for cell in cells:
-        if size >= group_rows:
-            group, size = group + 1, 0
-            tops.append(cell.top)
-        size += cell.n
-        group_of.append((cell._cell, group))
-    # Both tables have at most one row for each cell of the grid.
-    groups = F.broadcast(spark.createDataFrame(group_of, "_cell long, _group int"))
-    copies = F.broadcast(spark.createDataFrame([(top, (g - 1) % len(tops)) for g, top in enumerate(tops)], "_key long, _before int"))
-    placed = rows.join(groups, "_cell").join(copies, "_key", "left")
-    own = F.struct(F.col("_group").alias("_group"), F.lit(False).alias("_copy"))
-    extra = F.struct(F.col("_before").alias("_group"), F.lit(True).alias("_copy"))
-    dealt = placed.select(
-        id_col, text_col, "_key",
-        F.inline(F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, extra))),
-    )
-    order = Window.partitionBy("_group").orderBy("_copy", F.desc("_key"), text_col)
-    following = dealt.withColumn("next_text", F.lead(text_col).over(order))
-    return following.where(~F.col("_copy")).select(id_col, text_col, "next_text")
+    place = F.struct(F.col(id_col).isNotNull().cast("long").alias("named"), F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"), F.xxhash64(text_col).alias("hash"))
+    rows = docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("own_text"), place.alias("place"))
+    first, total = rows.agg(F.max("place"), F.count("*")).first()
+    edges = choose_edges(rows, min(MOST_GROUPS, total // group_rows)) if total > group_rows else np.zeros(0, PLACE)
+    firsts = np.unique(np.append(edges, np.array([tuple(first)] if first else [], PLACE)))
+
+    @F.pandas_udf("group int, before int")
+    def find_groups(places: pd.DataFrame) -> pd.DataFrame:
+        own = np.rec.fromarrays([places[c].to_numpy() for c in PLACE.names], dtype=PLACE)
+        group = np.searchsorted(firsts, own)
+        # The first row of a group also ends the group before it, which is the next in ascending order.
+        before = np.where(firsts[group] == own, (group + 1) % len(firsts), -1)
+        return pd.DataFrame({"group": group, "before": before})
+
+    placed = rows.withColumn("found", find_groups("place"))
+    own = F.struct(F.col("found.group").alias("group"), F.lit(False).alias("copy"))
+    extra = F.struct(F.col("found.before").alias("group"), F.lit(True).alias("copy"))
+    dealt = placed.select("own_id", "own_text", "place", F.inline(F.when(F.col("found.before") < 0, F.array(own)).otherwise(F.array(own, extra))))
+    order = Window.partitionBy("group").orderBy("copy", F.desc("place"))
+    following = dealt.withColumn("next_text", F.lead("own_text").over(order))
+    return following.where(~F.col("copy")).select(F.col("own_id").alias(id_col), F.col("own_text").alias(text_col), "next_text")
