@@ -4,7 +4,8 @@ Texts are folded first: lower case, letters of other scripts that look Latin,
 digits and signs written for letters, invisible characters.  An Aho-Corasick
 automaton then finds all lexicon entries in one pass.  An entry is a word or
 the beginning of words; its weight says how much likelier it is in toxic
-texts.  Hits inside an exception phrase do not count.  The score follows from
+texts.  Hits inside an exception phrase do not count: pairs of words that
+harmless texts hold often and toxic ones never.  The score follows from
 the sum of weights and from that sum for the length of the text.
 """
 
@@ -13,8 +14,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -89,6 +91,18 @@ class ToxicityModel:
         total = sum(best.values())
         return np.array([1.0, math.log1p(total), math.log1p(100 * total / max(folded.count(" ") - 1, 1))])
 
+    def phrases(self, folded: str, automaton: ahocorasick.Automaton) -> set[str]:
+        """Each word with an entry, together with the word before it and with the one after it."""
+        found = set()
+        for end, _ in automaton.iter(folded) if len(automaton) else ():
+            after = folded.index(" ", max(end, 1))
+            start = folded.rindex(" ", 0, after)
+            if start:
+                found.add(folded[folded.rindex(" ", 0, start) : after + 1])
+            if after + 1 < len(folded):
+                found.add(folded[start : folded.index(" ", after + 1) + 1])
+        return found
+
     def score(self, folded: str, automaton: ahocorasick.Automaton) -> float:
         z = float(self.features(folded, automaton) @ np.array(self.coefficients))
         return 1 / (1 + math.exp(-min(max(z, -30.0), 30.0)))
@@ -127,31 +141,36 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """A model from about ``sample_rows`` labelled texts (label 1 is toxic, 0 is not, null is no label).
 
-    ``exceptions`` are phrases in which entries are harmless.  Without toxic
-    texts the lexicon is empty and every score is the share of toxic labels.
+    Pairs of words around an entry that five or more harmless texts and no
+    toxic text hold become exceptions; ``exceptions`` are further phrases in
+    which entries are harmless.  Without toxic texts the lexicon is empty and
+    every score is the share of toxic labels.
     """
     chosen = bounded_sample(labels.where(F.col(label_col).isNotNull()).select(key, label_col), key, sample_rows)
     # The sample is small by its parameter, so the texts stay where they are.
     sample = cut_lineage(docs.select(key, text_col).where(F.length(text_col) > 0).join(F.broadcast(chosen), key).select(text_col, label_col))
 
-    def count(batches: Iterator[pa.RecordBatch], of: int, only: set[str] | None) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch], of: int, parts_of: Callable[[str], set[str]]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in slices(batches):
             for text, label in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if bool(label) == of:
-                    entries = entries_of(fold(text))
-                    found.update(entries if only is None else entries & only)
+                    found.update(parts_of(fold(text)))
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["entry", "n"])
 
-    def counted(of: int, only: set[str] | None, least: int) -> dict[str, int]:
-        parts = sample.mapInArrow(lambda batches: count(batches, of, only), "entry string, n long")
+    def counted(of: int, finder: Callable[[], Callable[[str], set[str]]], least: int) -> dict[str, int]:
+        parts = sample.mapInArrow(lambda batches: count(batches, of, finder()), "entry string, n long")
         return dict(parts.groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect())
 
     sizes = dict(sample.groupBy((F.col(label_col) != 0).cast("int")).count().collect())
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-    toxic = counted(1, None, LEAST_TEXTS)
-    weights = choose_entries(toxic, counted(0, set(toxic), 1), n_toxic, n_clean) if toxic else {}
-    draft = ToxicityModel(weights, tuple(fold(p) for p in exceptions), ())
+    toxic = counted(1, lambda: entries_of, LEAST_TEXTS)
+    known = set(toxic)
+    weights = choose_entries(toxic, counted(0, lambda: lambda t: entries_of(t) & known, 1), n_toxic, n_clean) if toxic else {}
+    lexicon = ToxicityModel(weights, (), ())
+    around = lambda: partial(lexicon.phrases, automaton=lexicon.automaton())
+    harmless = set(counted(0, around, LEAST_TEXTS)) - set(counted(1, around, 1)) if weights else set()
+    draft = ToxicityModel(weights, tuple(sorted(harmless | {fold(p) for p in exceptions})), ())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = draft.automaton()
