@@ -51,16 +51,18 @@ def added_columns(changes: DataFrame, spec: TableSpec) -> DataFrame:
 class WideningTableSink:
     """``foreachBatch`` sink for stamped records of one table's topic and of the schema-change topic."""
 
-    def __init__(self, target: str, checkpoint: str, spec: TableSpec, prefix: str, metrics: str | None = None):
-        self.target = target
+    def __init__(self, target: str, checkpoint: str, spec: TableSpec, prefix: str, metrics: str | None = None, lane: str = ""):
+        self.columns = f"{target}/_columns/{lane}"
         self.spec = spec
         self.prefix = prefix
-        self.rows = BatchTableSink(target, checkpoint, spec.sort_key, metrics)
+        self.rows = BatchTableSink(f"{target}/{lane}", checkpoint, spec.sort_key, metrics)
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            write_batch(added_columns(df.where(df.topic == self.prefix), self.spec), f"{self.target}/_columns", batch_id)
+            changes = df.where(df.topic == self.prefix)
+            if not changes.isEmpty():
+                write_batch(added_columns(changes, self.spec), self.columns, batch_id)
             records = df.where(df.topic == self.spec.topic(self.prefix))
             rows = decode_rows(records, self.spec, keep=("inserted_at", "value"))
             other = F.map_filter(object_fields(message_text("value")), lambda name, _: ~name.isin(self.spec.names))
