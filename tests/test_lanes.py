@@ -41,3 +41,13 @@ def test_streams_keep_few_state_stores(spark, data_root, monkeypatch):
     assert parts and set(parts) == {1}
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert stream_session(spark, 3).conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_folds_get_rarer_as_the_state_grows(spark, tmp_path):
+    target = str(tmp_path / "current")
+    sink = UpsertSink(target, ORDERS_IMAGE, fold_every=1)
+    for n in range(9):
+        value = {"op": "c", "after": {"id": n, "status": "NEW"}, "source": {"file": "f", "pos": n, "row": 0}}
+        sink(change_events(frame(spark, [record(value, offset=n, topic="t")]), ORDERS_IMAGE, "t"), n)
+    assert sorted(r.id for r in current_rows(spark, target, ORDERS_IMAGE).collect()) == list(range(9))
+    assert spark.read.json(f"{target}/base/_versions").count() == 4
