@@ -51,3 +51,13 @@ def test_folds_get_rarer_as_the_state_grows(spark, tmp_path):
         sink(change_events(frame(spark, [record(value, offset=n, topic="t")]), ORDERS_IMAGE, "t"), n)
     assert sorted(r.id for r in current_rows(spark, target, ORDERS_IMAGE).collect()) == list(range(9))
     assert spark.read.json(f"{target}/base/_versions").count() == 4
+
+
+def test_totals_of_a_feed_without_orders(spark, tmp_path):
+    frame(spark, []).write.parquet(str(tmp_path / "envelope_records.parquet"))
+    assert monitoring.live_customer_totals(spark, str(tmp_path)).collect() == []
+    assert monitoring.stream_upsert_current_orders(spark, str(tmp_path)).collect() == []
+    frame(spark, []).write.parquet(str(tmp_path / "change_records.parquet"))
+    found = monitoring.stream_dedup_records(spark, str(tmp_path))
+    assert found.columns == RECORD_SCHEMA.names and found.isEmpty()
+    assert monitoring.change_volume_by_window(spark, str(tmp_path)).isEmpty()
