@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import bounded_sample, keyed_schema, slices
+from rowtide.llm.common import keyed_schema, slices
 
 DIMENSIONS = 512
 SYMBOLS = 32
@@ -76,14 +76,13 @@ class Profiles:
         return self.vectors @ own / max(float(np.linalg.norm(own)), 1e-9)
 
 
-def learn_profiles(labelled: DataFrame, sample_rows: int = 20_000, key: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Profiles:
-    """Profiles from about ``sample_rows`` labelled texts; rows without label or text teach nothing.
+def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Profiles:
+    """Profiles from all labelled texts; rows without label or text teach nothing.
 
     Only one sum for each language and coordinate reaches the driver.  Without
     any labelled text there are no languages, and every text is unknown.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    rows = bounded_sample(rows, key, sample_rows).select(lang_col, text_col)
+    rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(lang_col, text_col)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -108,15 +107,15 @@ def learn_profiles(labelled: DataFrame, sample_rows: int = 20_000, key: str = "d
     return Profiles(languages, centred.astype(np.float32), shared.astype(np.float32))
 
 
-def learn_limits(labelled: DataFrame, quantile: float = 0.01, sample_rows: int = 20_000, key: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
+def learn_limits(labelled: DataFrame, quantile: float = 0.01, text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
     """The likeness that all but a ``quantile`` of a language's texts reach, for each language.
 
-    It is measured on half of the labelled texts with profiles of the other
+    It is measured on one half of all labelled texts with profiles of the other
     half.  A language with fewer than ``LEAST_TEXTS`` texts there has no limit.
     """
-    rows = bounded_sample(labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)), key, sample_rows)
+    rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     half = F.pmod(F.xxhash64(F.lit(29), text_col), F.lit(2))
-    profiles = learn_profiles(rows.where(half == 0), sample_rows, key, text_col, lang_col)
+    profiles = learn_profiles(rows.where(half == 0), text_col, lang_col)
     found = identify_languages(rows.where(half == 1), profiles, lang_col, text_col).where(F.col(lang_col) == F.col("lang_pred"))
     limits = found.groupBy("lang_pred").agg(F.percentile_approx("likeness", quantile), F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
     return {lang: limit for lang, limit, _ in limits.collect()}

@@ -14,7 +14,7 @@ from rowtide.llm.bpe import decode_ids, default_tokenizer, encode_texts
 from rowtide.llm.components import connected_components
 from rowtide.llm.fingerprints import compare_fingerprints, with_next_text
 from rowtide.llm.fixity import audit_replicas
-from rowtide.llm.language import identify_languages, learn_profiles
+from rowtide.llm.language import identify_languages, learn_limits, learn_profiles
 from rowtide.llm.lm_scores import score_texts
 from rowtide.llm.ngram_join import near_duplicate_groups
 from rowtide.llm.packing import cut_pieces, pack_lengths, pack_pieces
@@ -232,3 +232,11 @@ def test_empty_tables_give_empty_results(spark):
         with_next_text(empty), vector_components(spark.createDataFrame([], "vec_id long, embedding array<double>")),
     ):
         assert result.count() == 0
+
+
+def test_limits_are_learned_from_all_labelled_texts(spark):
+    # Made-up texts: 80 of a rare language among 60,000 of a common one.
+    common = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("the cat sat on the mat").alias("text"), F.lit("aa").alias("lang"))
+    endings = [a + b for a in "qxzvjkwy" for b in "qxzvjkwybf"]
+    rare = spark.createDataFrame([(60_000 + n, f"zxqv jkwz qqxz vjkk zzqx {end}", "bb") for n, end in enumerate(endings)], "doc_id long, text string, lang string")
+    assert "bb" in learn_limits(common.unionByName(rare))
