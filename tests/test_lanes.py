@@ -1,10 +1,11 @@
 """Lanes of a log, whose streams run side by side. Records are made up for the tests."""
 
 import threading
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rowtide.plans import monitoring
+from rowtide.plans import monitoring, replication
 from rowtide.session import stream_session
 from rowtide.sources.feed import land_lanes, landed_lanes
 from rowtide.spec import ORDERS_IMAGE, RECORD_SCHEMA
@@ -28,6 +29,21 @@ def test_lanes_hold_every_record_and_run_at_once(spark, tmp_path):
     assert len(set(run_lanes(spark, log, lambda lane: meeting.wait()))) == len(lanes)
 
 
+def test_capped_batches_are_shared_by_streams_and_numbered_in_log_order(spark, tmp_path, monkeypatch):
+    rows = [record({"id": n}, offset=n, partition=p, seconds=n * (p + 1)) for n in range(150) for p in range(2)]
+    frame(spark, rows).repartition(3).write.parquet(str(tmp_path / "change_records.parquet"))
+    lanes = []
+    monkeypatch.setattr(replication, "run_lanes", lambda spark, log, job: lanes.extend(run_lanes(spark, log, lambda lane: job(lane) or lane)))
+    found = replication.capped_micro_batches(spark, str(tmp_path), cap=20).collect()
+    assert len(lanes) == 8
+    assert sorted((r.partition, r.offset) for r in found) == sorted((r[3], r[4]) for r in rows)
+    sizes = Counter(r.batch_id for r in found)
+    assert sorted(sizes) == list(range(len(sizes))) and len(sizes) >= 15 and max(sizes.values()) <= 20
+    for p in range(2):
+        batches = [r.batch_id for r in sorted(found, key=lambda r: r.offset) if r.partition == p]
+        assert batches == sorted(batches)
+
+
 def test_streams_keep_few_state_stores(spark, data_root, monkeypatch):
     parts = []
     start = monitoring.start_volume_monitor
