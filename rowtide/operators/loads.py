@@ -68,7 +68,8 @@ def generate_orders(orders: DataFrame, at: str, factor: int = 10, seed: int = 0)
     source = number_consecutively(orders.select("id", *columns), "id", F.lit(-1).cast("bigint"), "_row")
     total = orders.count()
     drawn = orders.sparkSession.range(1, factor * total + 1)
-    for salt, column in enumerate(columns):
-        pick = F.pmod(F.xxhash64("id", F.lit(seed), F.lit(salt)), F.lit(max(total, 1)))
-        drawn = drawn.withColumn("_row", pick).join(source.select("_row", column), "_row").drop("_row")
+    # Every join moves the columns drawn before it, so numbers come first and text last.
+    for column in ("customer_id", "price", "status", "product_name"):
+        pick = F.pmod(F.xxhash64("id", F.lit(seed), F.lit(columns.index(column))), F.lit(max(total, 1)))
+        drawn = drawn.join(source.select("_row", column), pick == F.col("_row")).drop("_row")
     return drawn.select("id", *columns, F.lit(at).cast("timestamp").alias("created_at"))

@@ -77,3 +77,11 @@ def test_generated_orders_are_repeatable_and_drawn_from_the_source(spark):
     assert {r.status for r in a} == {"NEW", "sent "} and {r.price for r in a} == {None}
     assert 700 < sum(r.status == "NEW" for r in a) < 1300
     assert {r.customer_id for r in a} == {None, 1, 2, 3, 4, 5, 6}
+
+
+def test_later_draws_move_neither_text_nor_row_numbers(spark):
+    orders = spark.range(50).selectExpr("id", "1 AS customer_id", "'text' AS product_name", "1.5BD AS price", "'NEW' AS status")
+    plan = generate_orders(orders, "2026-03-01T00:00:00Z")._jdf.queryExecution().optimizedPlan().toString()
+    _, *joined = [line for line in plan.splitlines() if "Project [id#" in line]
+    assert len(joined) == 3
+    assert not any("product_name" in line or "_row" in line for line in joined)
