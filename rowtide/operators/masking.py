@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,16 @@ def _shuffled(number: Column, secret: str) -> Column:
         mixed = halves["left"].bitwiseXOR(F.conv(F.substring(digest, 1, 4), 16, 10).cast("bigint"))
         return F.struct(halves["right"].alias("left"), mixed.alias("right"))
 
-    made = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda halves: halves["left"] * HALF + halves["right"])
-    return F.when(made >= HALF * HALF // 2, made - HALF * HALF).otherwise(made).cast("int")
+    def signed(halves: Column) -> Column:
+        upper = halves["left"] - F.when(halves["left"] >= HALF // 2, HALF).otherwise(0)
+        return (upper * HALF + halves["right"]).cast("int")
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, signed)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once for each row, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def pseudonym(number: Column, secret: str) -> Column:
@@ -31,9 +41,9 @@ def pseudonym(number: Column, secret: str) -> Column:
     It depends on the number and ``secret`` alone, so copies made at different
     times join, and shows neither the order nor the closeness of numbers.
     """
-    made = _shuffled(number, secret)
     # The number whose pseudonym would be 0 takes the one that 0 leaves free.
-    return F.when(number == 0, number.cast("int")).when(made == 0, _shuffled(F.lit(0), secret)).otherwise(made)
+    free = lambda made: F.when(made == 0, _shuffled(F.lit(0), secret)).otherwise(made)
+    return _once(number.cast("int"), lambda n: F.when(n != 0, _once(_shuffled(n, secret), free)).otherwise(n))
 
 
 def mask_messages(records: DataFrame, field: str, secret: str) -> DataFrame:
@@ -51,7 +61,8 @@ def mask_messages(records: DataFrame, field: str, secret: str) -> DataFrame:
     missing = found.isNull() | F.is_variant_null(found)
     number = F.when(F.schema_of_variant(found) == "BIGINT", F.try_variant_get(found, "$", "int"))
     masked = F.transform_values("_fields", lambda name, value: F.when(name == field, F.parse_json(F.col("_masked").cast("string"))).otherwise(value))
-    known = parsed.withColumn("_masked", pseudonym(number, secret)).where(
+    # As a generated column, the pseudonym is computed once and not again wherever it is used.
+    known = parsed.select("*", F.inline(F.array(F.struct(pseudonym(number, secret).alias("_masked"))))).where(
         F.col("value").isNull() | (F.col("_fields").isNotNull() & (missing | F.col("_masked").isNotNull()))
     )
     value = F.when(F.col("_masked").isNull(), F.col("value")).otherwise(F.to_json(masked).cast("binary"))

@@ -26,6 +26,18 @@ def test_pseudonyms_are_one_to_one_and_hide_order(spark):
     assert names(spark, [5, 7], "a") == {5: found[5], 7: found[7]} != names(spark, [5, 7], "b")
 
 
+def test_a_pseudonym_is_computed_once_for_each_row(spark, data_root):
+    plan = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString()
+    one = plan(spark.range(1).select(pseudonym(F.col("id").cast("int"), "a").alias("p"))).count("sha2(")
+    masked = mask_messages(spark.read.parquet(f"{data_root}/odd/change_records.parquet"), "customer_id", "a")
+    # The second is for the number whose pseudonym would be 0.
+    assert one == plan(masked).count("sha2(") == 2
+
+
+def test_pseudonyms_keep_their_values(spark):
+    assert names(spark, [1, 7, -5, 2**31 - 1], "a") == {1: 1777205856, 7: -1549642679, -5: -194873913, 2**31 - 1: -1035376452}
+
+
 def test_only_the_number_in_a_message_changes(spark):
     good = [
         '{"id":1,"customer_id":7,"price":1.2345678E7,"name":"a\\"customer_id\\":7 ü","x":null,"y":[1,{"customer_id":2.50}],"t":true}',
