@@ -19,6 +19,7 @@ from rowtide.llm.repeats import remove_repeats
 from rowtide.llm.toxicity import learn_toxicity, score_toxicity
 
 SEQUENCE_TOKENS = 2048
+PASSAGE_WORDS = 51
 
 
 def fold_of(key: str, folds: int) -> Column:
@@ -89,8 +90,12 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Remove every passage of 400 bytes or more that occurs more than once; sizes and digests of what is left."""
-    left = remove_repeats(read_table(spark, tables_dir, "documents"), 400)
+    """Remove every passage of 400 bytes or more that occurs more than once; sizes and digests of what is left.
+
+    Shorter passages stay.  ``has_repeats`` is 1 for documents with a repeated
+    passage of 400 bytes or more, or of over 50 words however short these are.
+    """
+    left = remove_repeats(read_table(spark, tables_dir, "documents"), 400, seek_words=PASSAGE_WORDS)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     removed = F.coalesce(removed, F.lit(0)).cast("long")
     return left.select(
@@ -99,6 +104,7 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size(F.coalesce("spans", F.array())).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("spans").isNotNull().cast("int").alias("has_repeats"),
     )
 
 

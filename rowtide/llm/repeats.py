@@ -20,6 +20,7 @@ does not gather in one task, and gets back one bit for each string.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ SPANS = "array<struct<start:bigint,end:bigint>>"
 LETTERS = mix(np.arange(256, dtype=np.uint64), 5)
 
 
-def cut_points(grams: np.ndarray, width: int) -> np.ndarray:
-    """Places that hold the least of some ``width`` successive hashes; ties go to the first."""
+def least_places(grams: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of each ``width`` successive hashes is; ties go to the first."""
     n = len(grams)
     if n < width:
         return np.zeros(0, np.int64)
@@ -49,7 +50,12 @@ def cut_points(grams: np.ndarray, width: int) -> np.ndarray:
     before = np.minimum.accumulate(rows, axis=1).ravel()
     after = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(after[: n - width + 1], before[width - 1 : n])
-    return np.unique(least & low).astype(np.int64)
+    return (least & low).astype(np.int64)
+
+
+def cut_points(grams: np.ndarray, width: int) -> np.ndarray:
+    """Places that hold the least of some ``width`` successive hashes."""
+    return np.unique(least_places(grams, width))
 
 
 def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +94,59 @@ def phrases(text: bytes, length: int, words: int | None = None) -> np.ndarray:
     return np.concatenate([found, word_phrases(between(sums, *word_places(data)), words)[1]])
 
 
+@dataclass
+class MarkedStrings:
+    """All strings of some number of words in several texts.
+
+    Each is marked by the hash of a string of half as many words in it.  Equal
+    strings have equal marks, and successive strings often share theirs.
+    """
+
+    words: int
+    hashes: np.ndarray  # of the words of all texts
+    owner: np.ndarray  # the text that each word belongs to
+    halves: np.ndarray
+    starts: np.ndarray  # the first word of each string
+    places: np.ndarray  # which half marks it
+
+    def by_text(self, values: np.ndarray, at: np.ndarray, texts: int) -> list[np.ndarray]:
+        """``values`` that belong to the words ``at``, in order, for each text."""
+        return np.split(values, np.searchsorted(self.owner[at], np.arange(1, texts)))
+
+    def marks(self, texts: int) -> list[np.ndarray]:
+        """The marks of each text, once for each place that they are taken from."""
+        at = np.unique(self.places)
+        return self.by_text(self.halves[at], at, texts)
+
+    def strings(self, marks: list[np.ndarray]) -> list[np.ndarray]:
+        """Hashes of the strings of each text that have one of the ``marks`` given for any text."""
+        at = self.starts[np.isin(self.halves[self.places], np.concatenate(marks))]
+        return self.by_text(substring_hashes(np.arange(len(self.hashes)), self.hashes, at, at + self.words), at, len(marks))
+
+
+def marked_strings(texts: list[str], words: int) -> MarkedStrings:
+    encoded = [t.encode() for t in texts]
+    data = np.frombuffer(b" ".join(encoded), np.uint8)
+    first, last = word_places(data)
+    hashes = between(prefix_sums(data, LETTERS), first, last)
+    owner = np.searchsorted(np.cumsum([len(e) + 1 for e in encoded]), first, "right")
+    half = (words + 1) // 2
+    starts = np.arange(max(0, len(hashes) - half + 1))
+    halves = substring_hashes(np.arange(len(hashes)), hashes, starts, starts + half)
+    places = least_places(halves, words - half + 1)
+    starts = np.flatnonzero(owner[: len(places)] == owner[words - 1 :][: len(places)])
+    return MarkedStrings(words, hashes, owner, halves, starts, places[starts])
+
+
+def hash_rows(batch: pa.RecordBatch, hashes: list[np.ndarray], name: str) -> pa.RecordBatch:
+    """A row for each distinct hash of each text: the text's two keys, the hash, and how often it occurs there."""
+    found = [np.unique(h, return_counts=True) for h in hashes]
+    at = pa.array(np.repeat(np.arange(batch.num_rows), [len(h) for h, _ in found]))
+    values, counts = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, int) for i in (0, 1))
+    columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(values.astype(np.uint64).view(np.int64)), pa.array(counts, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, names=["key_a", "key_b", name, "n"])
+
+
 def around(starts: np.ndarray, hashes: np.ndarray, repeated: np.ndarray, units: int, length: int) -> np.ndarray:
     """Starts of the strings of ``length`` units whose middle phrase is among the ``repeated`` ones."""
     places = np.arange(max(0, units - length + 1))
@@ -157,13 +216,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text", w
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [np.unique(phrases(t.encode(), length, words), return_counts=True) for t in batch.column(2).to_pylist()]
-            at = np.repeat(np.arange(batch.num_rows), [len(h) for h, _ in found])
-            values, counts = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, int) for i in (0, 1))
-            columns = [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(values.astype(np.uint64).view(np.int64)), pa.array(counts, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*keys, "phrase", "n"])
+            yield hash_rows(batch, [phrases(t.encode(), length, words) for t in batch.column(2).to_pylist()], "phrase")
 
-    found = rows.select(*keys, "text").mapInArrow(cut, "key_a long, key_b long, phrase long, n long")
+    found = write_out(rows.select(*keys, "text").mapInArrow(cut, "key_a long, key_b long, phrase long, n long"), "phrases")
     often = found.groupBy("phrase").agg(F.min("key_a").alias("least"), F.max("key_a").alias("most"), F.max("n").alias("n"))
     often = often.where("least < most or n > 1").select("phrase")
     suspect = cut_lineage(found.join(often, "phrase").groupBy(*keys).agg(F.collect_set("phrase").alias("phrases")))
@@ -232,13 +287,44 @@ def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text", w
     return cut_lineage(found.join(whole, keys, "left_anti").where((F.size("spans") > 0) | (F.size("word_spans") > 0)).unionByName(whole))
 
 
+def texts_sharing_words(docs: DataFrame, words: int, known: DataFrame, text_col: str = "text") -> DataFrame:
+    """Keys of the texts with a string of ``words`` words that also starts elsewhere, but for those in ``known``.
+
+    Strings are compared only where their marks occur more than once, and at
+    least once outside the ``known`` texts.  Those may be many and much alike.
+    """
+    keys = ["key_a", "key_b"]
+    rows = with_keys(docs.select(F.col(text_col).alias("text"))).where(F.octet_length("text") >= 2 * words - 1)
+    known = known.select(*keys)
+    repeated = lambda found, name: found.groupBy(name).agg(F.sum("n").alias("total")).where("total > 1").select(name)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 32):
+            yield hash_rows(batch, marked_strings(batch.column(2).to_pylist(), words).marks(batch.num_rows), "mark")
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 32):
+            wanted = [np.array(m, np.int64).view(np.uint64) for m in batch.column(3).to_pylist()]
+            yield hash_rows(batch, marked_strings(batch.column(2).to_pylist(), words).strings(wanted), "string")
+
+    found = write_out(rows.select(*keys, "text").mapInArrow(mark, "key_a long, key_b long, mark long, n long"), "marks")
+    again = write_out(found.join(repeated(found, "mark"), "mark").select(*keys, "mark"), "repeated_marks")
+    wanted = cut_lineage(join_checked(again, known, keys, "left_anti").select("mark").distinct())
+    suspect = cut_lineage(join_checked(again, wanted, ["mark"], "left_semi").groupBy(*keys).agg(F.collect_set("mark").alias("marks")))
+    taken = join_checked(rows.select(*keys, "text"), suspect, keys).mapInArrow(take, "key_a long, key_b long, string long, n long")
+    strings = write_out(taken, "strings")
+    sharing = strings.join(repeated(strings, "string"), "string").select(*keys).distinct()
+    return join_checked(sharing, known, keys, "left_anti")
+
+
 def with_keys(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with two 64-bit hashes of the text, which stand for equal texts."""
     return docs.select(F.xxhash64(text_col).alias("key_a"), F.xxhash64(F.lit(1), text_col).alias("key_b"), "*")
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", words: int | None = None, keep_words: bool = False
+    docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", words: int | None = None, keep_words: bool = False,
+    seek_words: int | None = None,
 ) -> DataFrame:
     """Rows ``(id_col, spans, word_spans, kept)``, one for each row of ``docs``.
 
@@ -249,9 +335,18 @@ def remove_repeats(
     form without both, or without ``spans`` alone if ``keep_words``.  All
     strings are judged on the input, so every copy of a passage goes.  Null
     texts count as empty.  Strings are compared by 64-bit hashes.
+
+    ``spans`` are null in texts without repeated strings.  With ``seek_words``,
+    they are empty, not null, in texts whose only repeated strings are of so
+    many words; nothing is removed there.  This takes less than ``words``.
     """
+    found = repeated_spans(docs, length, text_col, words)
+    if seek_words is not None:
+        none = F.array().cast(SPANS)
+        sharing = texts_sharing_words(docs, seek_words, found, text_col).withColumns({"spans": none, "word_spans": none})
+        found = cut_lineage(found.unionByName(sharing))
     rows = with_keys(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")))
-    joined = join_checked(rows, repeated_spans(docs, length, text_col, words), ["key_a", "key_b"], "left").select("id", "text", "spans", "word_spans")
+    joined = join_checked(rows, found, ["key_a", "key_b"], "left").select("id", "text", "spans", "word_spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -2,13 +2,15 @@
 
 import hashlib
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from rowtide.llm.fingerprints import PLACE, choose_edges, paragraphs, with_next_text
-from rowtide.llm.jobs import fingerprint_documents, score_document_fluency, score_document_toxicity
+from rowtide.llm.jobs import fingerprint_documents, remove_repeated_passages, score_document_fluency, score_document_toxicity
 from rowtide.llm.toxicity import ToxicityModel, learn_toxicity
 
 
@@ -104,3 +106,24 @@ def test_fluency_is_the_mean_of_each_word(spark, tmp_path):
     found = {r.doc_id: r for r in score_document_fluency(spark, folder_of(spark, tmp_path, documents=(rows, "doc_id long, text string"))).collect()}
     assert found[6].mean_log_score is None and found[6].n_words == 0
     assert found[0].mean_log_score == pytest.approx(found[0].log_score / 8) and found[0].mean_log_score > found[5].mean_log_score
+
+
+def test_documents_with_short_repeated_passages_are_named(spark, tmp_path):
+    rnd = random.Random(31)
+    passages = [words(rnd, n, "abc") for n in (49, 50, 51, 52, 70)]
+    brief = " ".join(rnd.choices("abcdefgh", k=60))
+    texts = [None, "", brief, brief, words(rnd, 200), f"{brief[:99]} {words(rnd, 9)} {brief[:99]}", f"x {brief[:101]} y", "z " * 52]
+    for passage in passages:
+        # White space between the words does not matter.
+        texts += [f"{words(rnd, 20)} {passage} {words(rnd, 20)}", f"{words(rnd, 5)}\n{passage.replace(' ', '  ')}"]
+    long = words(rnd, 150)
+    texts += [long + " end", "begin " + long, f"{words(rnd, 30)} {' '.join(long.split()[40:92])}"]
+    split = [re.findall(r"[^ \t-\r]+", t or "") for t in texts]
+    strings = [[tuple(w[i : i + 51]) for i in range(len(w) - 50)] for w in split]
+    seen = Counter(s for found in strings for s in found)
+    want = {i: int(any(seen[s] > 1 for s in found)) for i, found in enumerate(strings)}
+    folder = folder_of(spark, tmp_path, documents=(list(enumerate(texts)), "doc_id long, text string"))
+    found = remove_repeated_passages(spark, folder).collect()
+    assert {r.doc_id: r.has_repeats for r in found} == want
+    assert 5 < sum(want.values()) < len(texts) - 5
+    assert {r.doc_id for r in found if r.n_removed} == {len(texts) - 3, len(texts) - 2}
